@@ -9,7 +9,6 @@ batch shrinks early) and equi-joins on batch ids.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -65,10 +64,6 @@ def fact_key_conflicts(df: DataFrame) -> DataFrame:
     return per_key.filter(F.col("n_values") >= 2)
 
 
-def _nfc(values: pd.Series) -> pd.Series:
-    return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
-
-
 def text_value_audit(df: DataFrame, column: str = "stat_value") -> DataFrame:
     """Normal forms shared by two or more distinct raw values.
 
@@ -78,7 +73,12 @@ def text_value_audit(df: DataFrame, column: str = "stat_value") -> DataFrame:
     distinct raw values before the one Python step (NFC, which Spark lacks),
     so the UDF sees each raw value once per task, not once per row.
     """
-    nfc = F.pandas_udf(_nfc, "string")
+    def nfc_values(values: pd.Series) -> pd.Series:
+        # Nested so it travels to the Python workers by value.
+        import unicodedata as ud
+        return values.map(lambda s: None if s is None else ud.normalize("NFC", s))
+
+    nfc = F.pandas_udf(nfc_values, "string")
     raw = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_raw")).agg(
         F.count(F.lit(1)).alias("_n"))
     normal = raw.withColumn("normal_value", F.lower(F.trim(nfc(F.col("_raw")))))

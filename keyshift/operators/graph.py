@@ -1,12 +1,13 @@
 """Reachability over batch-to-batch links.
 
 Consolidation moves values from an atomic batch into later batches; those
-moves form a directed graph of batch ids.  The reachable set of every batch
-is built by semi-naive iteration (each round extends only the pairs found
-in the previous round) and the longest path by propagating node heights,
-both as joins and aggregations with each round's result checkpointed to cut
-the lineage.  The loop runs on the driver, one round per path length; no
-graph data passes through it.
+moves form a directed graph of batch ids.  The reachable pairs and the
+longest path between them are found by repeated squaring: a table of
+``(src, dst, len)`` pairs, with ``len`` the longest known path, is joined
+with itself on the middle node and merged by ``max(len)``.  After round k
+every path of up to 2^k edges is counted, so the loop runs about log2 of the
+longest path times.  Each round's table is checkpointed to cut the lineage;
+the driver only reads one row of counts per round, no graph data.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 class CycleError(ValueError):
-    """The link graph has a cycle, so longest paths are not defined by iteration."""
+    """The link graph has a cycle, so longest paths are not defined."""
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -24,59 +25,34 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
-                       max_rounds: int = 10_000) -> DataFrame:
-    """All (src, dst) pairs joined by a path of one or more edges.
-
-    Raises :class:`CycleError` when some node reaches itself.
-    """
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
-    e = _cut(e)
-    reach = e
-    delta = e
+def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst",
+                  max_rounds: int = 64) -> DataFrame:
+    """Every pair joined by a path of one or more edges, with ``len``, the
+    edge count of the longest such path.  Raises :class:`CycleError` when a
+    node reaches itself."""
+    pairs = _cut(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().withColumn("len", F.lit(1)))
+    seen = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("len"), F.lit(0))).first()
     for _ in range(max_rounds):
-        step = delta.alias("d").join(e.alias("e"), F.col("d.dst") == F.col("e.src")).select(
-            F.col("d.src").alias("src"), F.col("e.dst").alias("dst")).distinct()
-        new = _cut(step.join(reach, ["src", "dst"], "left_anti"))
-        if new.isEmpty():
-            break
-        if not new.filter(F.col("src") == F.col("dst")).isEmpty():
+        if not pairs.filter(F.col("src") == F.col("dst")).isEmpty():
             raise CycleError("a batch reaches itself through consolidation links")
-        reach = _cut(reach.unionByName(new))
-        delta = new
-    if not reach.filter(F.col("src") == F.col("dst")).isEmpty():
-        raise CycleError("a batch reaches itself through consolidation links")
-    return reach
-
-
-def longest_path_heights(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Per node with an outgoing edge: ``height``, the edge count of its longest path.
-
-    Heights start at 1 and grow by propagation ``h(a) = 1 + max h(b)`` over
-    edges a -> b until nothing changes; on an acyclic graph that takes as
-    many rounds as the longest path.
-    """
-    e = _cut(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct())
-    heights = _cut(e.select("src").distinct().withColumn("height", F.lit(1)))
-    for _ in range(max_rounds):
-        via = e.join(heights.withColumnRenamed("src", "dst").withColumnRenamed("height", "_h"),
-                     "dst", "left")
-        new = _cut(via.groupBy("src").agg(
-            (F.max(F.coalesce(F.col("_h"), F.lit(0))) + F.lit(1)).cast("int").alias("height")))
-        changed = new.join(heights.withColumnRenamed("height", "_old"), "src").filter(
-            F.col("height") != F.col("_old"))
-        if changed.isEmpty():
-            return new
-        heights = new
-    raise CycleError("heights did not settle; the graph has a cycle")
+        tail = pairs.select(F.col("src").alias("_mid"), F.col("dst").alias("_end"),
+                            F.col("len").alias("_tail"))
+        longer = pairs.join(tail, F.col("dst") == F.col("_mid")).select(
+            "src", F.col("_end").alias("dst"), (F.col("len") + F.col("_tail")).alias("len"))
+        merged = _cut(pairs.unionByName(longer).groupBy("src", "dst").agg(F.max("len").alias("len")))
+        now = merged.agg(F.count(F.lit(1)), F.coalesce(F.sum("len"), F.lit(0))).first()
+        pairs = merged
+        # Pairs are only added and lengths only grow: equal totals mean no change.
+        if tuple(now) == tuple(seen):
+            return pairs
+        seen = now
+    raise CycleError("path lengths did not settle; the graph has a cycle")
 
 
 def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Per source node: n_reachable, depth (longest path) and last (largest reachable id)."""
-    closure = transitive_closure(edges, src, dst)
-    per_src = closure.groupBy("src").agg(
+    """Per source node: n_reachable, height (longest path) and last (largest reachable id)."""
+    return longest_paths(edges, src, dst).groupBy("src").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reachable"),
+        F.max("len").cast("int").alias("height"),
         F.max("dst").alias("last"))
-    heights = longest_path_heights(edges, src, dst)
-    return per_src.join(heights, "src", "inner")

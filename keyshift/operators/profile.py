@@ -75,9 +75,9 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
         F.lit(0).alias("step"), F.lit(None).cast(df.schema[column].dataType).alias("upper_bound"),
         F.col("_n").cast("bigint").alias("n_rows"), F.lit(1).cast("bigint").alias("n_distinct"))
     values = counts.filter(F.col("_v").isNotNull())
-    running = ordered_positions(values, ["_v"], weight="_n", pos="_c", total="_N")
+    running = ordered_positions(values, ["_v"], weight="_n", pos="_cum", total="_nonnull")
     stepped = running.withColumn(
-        "step", F.ceil(F.col("_c") * F.lit(steps) / F.col("_N")).cast("int"))
+        "step", F.ceil(F.col("_cum") * F.lit(steps) / F.col("_nonnull")).cast("int"))
     hist = stepped.groupBy("step").agg(
         F.max("_v").alias("upper_bound"),
         F.sum("_n").cast("bigint").alias("n_rows"),
@@ -198,3 +198,24 @@ def distinct_entities_approx(facts: Mapping[str, DataFrame], rsd: float = 0.02,
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.approx_count_distinct(key, rsd).cast("bigint").alias("n_entities_approx"),
     )
+
+
+def partition_id_audit(facts: Mapping[str, DataFrame], key: str = "key_element_id",
+                       partition_col: str = "partition_id", n: int = 256) -> DataFrame:
+    """Rows whose stored partition id disagrees with ``key mod n`` (non-negative).
+
+    One row per table, entity and stored partition id: table_name, key,
+    partition_id, expected_partition_id, n_rows.  A filter then a grouped
+    count, combined on every task.
+    """
+    parts = []
+    for name, df in facts.items():
+        expected = modulus_partition(F.col(key), n)
+        bad = df.filter(~F.col(partition_col).eqNullSafe(expected)).groupBy(key, partition_col).agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        parts.append(bad.select(F.lit(name).alias("table_name"), key, partition_col,
+                                modulus_partition(F.col(key), n).alias("expected_partition_id"), "n_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

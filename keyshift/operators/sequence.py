@@ -28,16 +28,6 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _local_cumsum(batches):
-    run = 0
-    for pdf in batches:
-        cs = pdf["_w"].cumsum() + run
-        if len(cs):
-            run = int(cs.iloc[-1])
-        pdf["_local"] = cs.astype("int64")
-        yield pdf
-
-
 def ordered_positions(df: DataFrame, order: Sequence[Column | str], weight: str | None = None,
                       pos: str = "_pos", total: str | None = None) -> DataFrame:
     """Add the inclusive running total of ``weight`` (1 per row by default) in ``order``.
@@ -56,9 +46,19 @@ def ordered_positions(df: DataFrame, order: Sequence[Column | str], weight: str
         # Rows reach this projection in sorted order; the id's low bits
         # count rows within the partition.
         local = sorted_df.withColumn(
-            "_local", F.bitwise_and(F.monotonically_increasing_id(), F.lit(_LOW_BITS)) + F.lit(1)
+            "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
         )
     else:
+        # Defined here so it travels to the Python workers by value.
+        def _local_cumsum(batches):
+            run = 0
+            for pdf in batches:
+                cs = pdf["_w"].cumsum() + run
+                if len(cs):
+                    run = int(cs.iloc[-1])
+                pdf["_local"] = cs.astype("int64")
+                yield pdf
+
         with_w = sorted_df.withColumn("_w", F.col(weight).cast("bigint"))
         schema = T.StructType(with_w.schema.fields + [T.StructField("_local", T.LongType())])
         local = with_w.mapInPandas(_local_cumsum, schema).drop("_w")

@@ -25,16 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.operators.batchlog import latest_feed_rows, merge_latest, missing_required, split_feed
-from keyshift.session import path_exists, read_marker, write_marker
+from keyshift.session import is_file, path_exists, write_marker
 
 BatchStep = Callable[[DataFrame], dict[str, DataFrame]]
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving under ``path`` read as a stream with a fixed schema."""
+    """Parquet files arriving under ``path`` read as a stream with a fixed schema.
+
+    ``path`` is a folder that receives files; a table stored as one file is
+    watched through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "false").parquet(folder)
     return reader.parquet(path)
 
 
