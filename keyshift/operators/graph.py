@@ -1,20 +1,38 @@
 """Reachability over batch-to-batch links.
 
 Consolidation moves values from an atomic batch into later batches; those
-moves form a directed graph of batch ids.  The reachable pairs and the
-longest path between them are found by repeated squaring: a table of
-``(src, dst, len)`` pairs, with ``len`` the longest known path, is joined
-with itself on the middle node and merged by ``max(len)``.  After round k
-every path of up to 2^k edges is counted, so the loop runs about log2 of the
-longest path times.  Each round's table is checkpointed to cut the lineage;
-the driver only reads one row of counts per round, no graph data.
+moves form a directed graph of batch ids, far smaller than the rows that
+define it (one edge per distinct pair of batches).
+
+Two exact strategies, chosen by the size of that edge list:
+
+* ``sharded``: up to ``max_local_edges`` edges, the edge list is copied to a
+  few shards (``explode``, no join) and cogrouped with the source nodes
+  hashed to each shard.  Each shard task finds every node's longest path
+  once (a topological pass) and runs a breadth-first search per source
+  node it owns, with numpy over a compressed adjacency list.  Work is the
+  size of the reachable set times the out-degree, spread over the shards;
+  memory per task is the edge list plus one flag per node.
+* ``squaring``: beyond that, a table of ``(src, dst, len)`` pairs, ``len``
+  the longest known path, is joined with itself on the middle node and
+  merged by ``max(len)``.  After round k every path of up to 2^k edges is
+  counted.  It needs no task to hold the graph, but its join grows with the
+  cube of the node count on deep graphs, so it is the fallback.
+
+Each squaring round is checkpointed to cut the lineage; the driver reads one
+row of counts per round, no graph data.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest edge list a shard task may hold (two int64 columns, ~16 bytes an edge).
+MAX_LOCAL_EDGES = 20_000_000
+
 
 class CycleError(ValueError):
     """The link graph has a cycle, so longest paths are not defined."""
@@ -50,9 +68,109 @@ def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise CycleError("path lengths did not settle; the graph has a cycle")
 
 
-def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Per source node: n_reachable, height (longest path) and last (largest reachable id)."""
-    return longest_paths(edges, src, dst).groupBy("src").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_reachable"),
-        F.max("len").cast("int").alias("height"),
-        F.max("dst").alias("last"))
+def _shard_task():
+    """The per-shard search; nested so it travels to the Python workers by value."""
+
+    def _csr(src: np.ndarray, dst: np.ndarray):
+        """Node ids, and the edges as a compressed adjacency list over node indexes."""
+        nodes, inv = np.unique(np.concatenate([src, dst]), return_inverse=True)
+        s, d = inv[: len(src)], inv[len(src):]
+        order = np.argsort(s, kind="stable")
+        starts = np.searchsorted(s[order], np.arange(len(nodes) + 1))
+        return nodes, s, d, d[order], starts
+
+    def _heights(n: int, s: np.ndarray, d: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Edges on the longest path out of every node, peeling sinks level by level."""
+        out_deg = np.diff(starts)
+        height = np.zeros(n, dtype=np.int64)
+        # Reverse adjacency, to find the parents of each finished level.
+        rorder = np.argsort(d, kind="stable")
+        rparents = s[rorder]
+        rstarts = np.searchsorted(d[rorder], np.arange(n + 1))
+        remaining = out_deg.copy()
+        level = np.flatnonzero(remaining == 0)
+        done = len(level)
+        depth = 0
+        while len(level):
+            lo, hi = rstarts[level], rstarts[level + 1]
+            counts = hi - lo
+            if counts.sum() == 0:
+                break
+            idx = np.repeat(hi - counts.cumsum(), counts) + np.arange(counts.sum())
+            parents = rparents[idx]
+            np.subtract.at(remaining, parents, 1)
+            depth += 1
+            cand = np.unique(parents)
+            level = cand[remaining[cand] == 0]
+            height[level] = depth
+            done += len(level)
+        if done < n:
+            raise ValueError("a batch reaches itself through consolidation links")
+        return height
+
+    def _reach_from(start: int, targets: np.ndarray, starts: np.ndarray, seen: np.ndarray):
+        """(count, largest node index) of the nodes reachable from ``start`` by one or more edges."""
+        seen[:] = False
+        frontier = np.array([start])
+        found = []
+        while len(frontier):
+            lo, hi = starts[frontier], starts[frontier + 1]
+            counts = hi - lo
+            total = int(counts.sum())
+            if total == 0:
+                break
+            idx = np.repeat(hi - counts.cumsum(), counts) + np.arange(total)
+            nxt = np.unique(targets[idx])
+            nxt = nxt[~seen[nxt]]
+            seen[nxt] = True
+            found.append(nxt)
+            frontier = nxt
+        if not found:
+            return 0, -1
+        reached = np.concatenate(found)
+        return len(reached), int(reached.max())
+
+    def _shard_summary(owned: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        if owned.empty:
+            return pd.DataFrame({"src": [], "n_reachable": [], "height": [], "last": []})
+        nodes, s, d, targets, starts = _csr(edges["_from"].to_numpy(np.int64), edges["_to"].to_numpy(np.int64))
+        height = _heights(len(nodes), s, d, targets, starts)
+        seen = np.zeros(len(nodes), dtype=bool)
+        rows = []
+        for node in owned["src"].to_numpy(np.int64):
+            i = int(np.searchsorted(nodes, node))
+            n_reach, last = _reach_from(i, targets, starts, seen)
+            rows.append((node, n_reach, int(height[i]), int(nodes[last])))
+        return pd.DataFrame(rows, columns=["src", "n_reachable", "height", "last"])
+
+    return _shard_summary
+
+
+def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst",
+                  max_local_edges: int = MAX_LOCAL_EDGES, shards: int | None = None) -> DataFrame:
+    """Per source node: n_reachable, height (longest path) and last (largest reachable id).
+
+    Fails when a node reaches itself (:class:`CycleError` from squaring,
+    an error of the shard task otherwise).  Uses the sharded search when
+    the distinct edge list has at most ``max_local_edges`` edges (a count
+    taken before choosing), repeated squaring otherwise.
+    """
+    pairs = _cut(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst")).distinct())
+    n_edges = pairs.count()
+    if n_edges > max_local_edges:
+        return longest_paths(pairs).groupBy("src").agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_reachable"),
+            F.max("len").cast("int").alias("height"),
+            F.max("dst").alias("last"))
+    n_shards = shards or max(1, pairs.sparkSession.sparkContext.defaultParallelism)
+    # Both shard keys are int: equal keys of different types hash apart.
+    owned = pairs.select("src").distinct().withColumn(
+        "_shard", F.pmod(F.xxhash64("src"), F.lit(n_shards)).cast("int"))
+    # New column names: both cogroup sides come from ``pairs``, and shared
+    # attribute ids would let the planner drop one side's column.
+    copies = pairs.select(F.col("src").alias("_from"), F.col("dst").alias("_to"),
+                          F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("int"))).alias("_shard"))
+    return owned.groupBy("_shard").cogroup(copies.groupBy("_shard")).applyInPandas(
+        _shard_task(),
+        "src bigint, n_reachable bigint, height int, last bigint")
