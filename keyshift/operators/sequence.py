@@ -9,8 +9,11 @@ with one row per partition), and express "previous row in the group" or
 unique, so those joins spread evenly whatever the group sizes.
 
 The order columns passed to :func:`ordered_positions` must form a total
-order (end them with a unique column); positions are then the same on every
-execution, whatever partition boundaries the sampler picks.
+order (end them with a unique column).  The range-partitioned, numbered rows
+are checkpointed before they are used twice (for the per-partition totals
+and for the rows themselves): a shuffle delivers rows in varying order, so a
+second evaluation, or the recomputation of a lost partition, could sample
+other range boundaries and number the rows differently.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyshift.session import scratch_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -62,6 +67,10 @@ def ordered_positions(df: DataFrame, order: Sequence[Column | str], weight: str
         with_w = sorted_df.withColumn("_w", F.col(weight).cast("bigint"))
         schema = T.StructType(with_w.schema.fields + [T.StructField("_local", T.LongType())])
         local = with_w.mapInPandas(_local_cumsum, schema).drop("_w")
+    # Materialise once in the shared checkpoint folder; both uses below
+    # then see the same partitions and numbers.
+    scratch_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     per_part = local.groupBy("_part").agg(F.max("_local").alias("_ptotal"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
