@@ -120,17 +120,17 @@ def fact_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Each fact table rewritten without exact repeats, clustered by batch;
     returns the money table read back."""
     out = work_path(spark, "fact_dedup_compaction")
-    result = None
-    removed = []
-    for table, df in read_facts(spark, root).items():
-        path = f"{out}/{table}"
-        back = layout.write_clustered(fact_ops.dedup_facts(df), path, ["batch_log_id"],
+    facts = read_facts(spark, root)
+
+    def one(table: str) -> int:
+        back = layout.write_clustered(fact_ops.dedup_facts(facts[table]), f"{out}/{table}", ["batch_log_id"],
                                       spread=["stat_id", "key_element_id"])
-        removed.append((table, df.count() - back.count()))
-        if table == "stat_decimal1602":
-            result = back.select(*FACT_COLUMNS)
-    spark.createDataFrame(removed, "table_name string, n_removed bigint").write.parquet(f"{out}/_removed")
-    return result
+        return facts[table].count() - back.count()
+
+    removed = plans.each_table(one, facts)
+    spark.createDataFrame(list(removed.items()), "table_name string, n_removed bigint") \
+        .write.parquet(f"{out}/_removed")
+    return spark.read.parquet(f"{out}/stat_decimal1602").select(*FACT_COLUMNS)
 
 
 DEDUP_MONEY_SQL = "select distinct * from stat_decimal1602"

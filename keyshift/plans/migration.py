@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,27 @@ from keyshift.session import read_marker, write_marker
 from keyshift.sources.layout import write_clustered, write_covering, write_modulus_partitioned
 
 
+# Tables whose jobs may run side by side.  Each table's jobs are independent,
+# so Spark schedules their tasks together and small tables do not leave the
+# cluster idle while a large one finishes.
+TABLE_PARALLELISM = 4
+
+
+def each_table(fn: Callable[[str], object], names: Iterable[str],
+               parallel: int = TABLE_PARALLELISM) -> dict[str, object]:
+    """``{name: fn(name)}``, with up to ``parallel`` tables' jobs submitted at once.
+
+    The first failure is raised once the running tables have finished;
+    tables that finished keep their results (and, in migrations, markers).
+    """
+    names = list(names)
+    if parallel <= 1 or len(names) <= 1:
+        return {n: fn(n) for n in names}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(names))) as pool:
+        futures = {n: pool.submit(fn, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
 class MigrationCheckFailed(RuntimeError):
     """A written table differs from its source, or a key check failed."""
 
@@ -98,15 +120,14 @@ def migrate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], changes
                 raise NarrowingError(
                     f"{table}.{ch.column}: {integer_type_name(types[ch.column])} -> "
                     f"{integer_type_name(ch.target)} is not a {direction}")
-    locations: dict[str, str] = {}
-    for table in sorted(grouped):
+
+    def one(table: str) -> str:
         chs = grouped[table]
         sig = _signature(direction, chs)
         marker = f"{out}/_committed/{table}.json"
         done = read_marker(spark, marker)
         if done is not None and json.loads(done)["signature"] == sig:
-            locations[table] = json.loads(done)["location"]
-            continue
+            return json.loads(done)["location"]
         source = tables[table]
         target = f"{out}/{table}/attempt-{uuid.uuid4().hex[:12]}"
         migrate_table(source, chs, direction).write.parquet(target)
@@ -114,8 +135,9 @@ def migrate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], changes
         if not reconcile(source, written).isEmpty():
             raise MigrationCheckFailed(f"{table}: written rows differ from the source")
         write_marker(spark, marker, json.dumps({"signature": sig, "location": target}))
-        locations[table] = target
-    return locations
+        return target
+
+    return each_table(one, sorted(grouped))
 
 
 def migration_report(spark: SparkSession, tables: Mapping[str, DataFrame], changes: Sequence[ColumnChange],
@@ -254,8 +276,9 @@ def rebuild_fact_layouts(spark: SparkSession, facts: Mapping[str, DataFrame], ou
     partition ids recomputed, sorted by entity) and a batch-keyed copy
     (batch id and statistic, sorted by batch).  Returns table_name, layout,
     n_rows and n_partition_fixed (stored partition ids that were wrong)."""
-    rows = []
-    for table, df in facts.items():
+
+    def one(table: str) -> list[tuple[str, str, int, int]]:
+        df = facts[table]
         counts = df.agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(~F.col("partition_id").eqNullSafe(
@@ -263,8 +286,10 @@ def rebuild_fact_layouts(spark: SparkSession, facts: Mapping[str, DataFrame], ou
         ).first()
         entity = write_modulus_partitioned(df, f"{out}/{table}/entity", n=n)
         batch = write_covering(df, f"{out}/{table}/batch", ["batch_log_id"], ["stat_id"])
-        rows.append((table, "entity", entity.count(), int(counts["fixed"])))
-        rows.append((table, "batch", batch.count(), 0))
+        return [(table, "entity", entity.count(), int(counts["fixed"])),
+                (table, "batch", batch.count(), 0)]
+
+    rows = [row for table_rows in each_table(one, facts).values() for row in table_rows]
     return spark.createDataFrame(
         rows, "table_name string, layout string, n_rows bigint, n_partition_fixed bigint")
 
