@@ -127,3 +127,16 @@ select f.batch_log_id, f.stat_id, b.org_id, b.batch_end_date, count(*)::bigint a
 from stat_decimal1602 f left join batch_log b on f.batch_log_id = b.batch_log_id
 group by f.batch_log_id, f.stat_id, b.org_id, b.batch_end_date
 """
+
+
+def stat_group_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of every value type whose statistic's group is not their batch's group."""
+    return fact_ops.stat_group_mismatch(read_facts(spark, root), read_table(spark, root, "batch_log"))
+
+
+STAT_GROUP_MISMATCH_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, f.batch_log_id, f.stat_id, b.stat_group_id as batch_group_id, "
+    f"(f.stat_id // 1000)::integer as stat_group_id, count(*)::bigint as n_rows "
+    f"from {t} f join batch_log b on f.batch_log_id = b.batch_log_id "
+    f"where b.stat_group_id is distinct from f.stat_id // 1000 group by all"
+    for t in ["stat_decimal1602", "stat_bigint", "stat_nchar100", "stat_date", "stat_bit"])

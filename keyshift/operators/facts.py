@@ -224,3 +224,28 @@ def money_by_batch(facts: DataFrame, log: DataFrame) -> DataFrame:
     return agg.join(attrs, "batch_log_id", "left").select(
         "batch_log_id", "stat_id", "org_id", "batch_end_date", "n_rows", "n_null", "total",
         "min_value", "max_value")
+
+
+def stat_group_mismatch(facts: Mapping[str, DataFrame], log: DataFrame,
+                        group_width: int = 1000) -> DataFrame:
+    """Fact rows whose statistic belongs to another group than their batch.
+
+    A statistic id carries its group (``stat_id div group_width``); a batch
+    loads one statistic group.  One row per fact table, batch and statistic
+    that disagree: table_name, batch_log_id, stat_id, batch_group_id (the
+    batch's group), stat_group_id (the statistic's), n_rows.  Facts whose
+    batch is null or not in the log are left to the orphan checks.  Facts
+    are counted per (table, batch, statistic) before the join with the log.
+    """
+    parts = [df.filter(F.col("batch_log_id").isNotNull()).select(
+        F.lit(name).alias("table_name"), "batch_log_id", "stat_id") for name, df in facts.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = union.groupBy("table_name", "batch_log_id", "stat_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    groups = log.select("batch_log_id", F.col("stat_group_id").alias("batch_group_id"))
+    stat_group = F.floor(F.col("stat_id") / F.lit(group_width)).cast("int")
+    return counts.join(groups, "batch_log_id", "inner").filter(
+        ~F.col("batch_group_id").eqNullSafe(stat_group)).select(
+        "table_name", "batch_log_id", "stat_id", "batch_group_id", stat_group.alias("stat_group_id"), "n_rows")

@@ -76,6 +76,7 @@ CASES = {
     "batch_overlap": (batchlog.batch_overlap, batchlog.BATCH_OVERLAP_SQL),
     "late_activation_report": (batchlog.late_activation_report, batchlog.LATE_ACTIVATION_SQL),
     "group_batch_cadence": (batchlog.group_batch_cadence, batchlog.CADENCE_SQL),
+    "stat_group_mismatch": (facts.stat_group_mismatch, facts.STAT_GROUP_MISMATCH_SQL),
 }
 
 SETS = ["sf0.001", "odd"]
