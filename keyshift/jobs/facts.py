@@ -1,11 +1,13 @@
-"""Fact jobs: current and point-in-time values, pivots, value changes and
-per-batch counts and money totals."""
+"""Fact jobs: current and point-in-time values of entities and accounts,
+pivots, value changes, per-batch counts and money totals, and statistics
+loaded by a batch of another group."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyshift.operators import facts as fact_ops
 from keyshift.sources.store import read_facts, read_table, value_type
@@ -140,3 +142,26 @@ STAT_GROUP_MISMATCH_SQL = "\nunion all\n".join(
     f"from {t} f join batch_log b on f.batch_log_id = b.batch_log_id "
     f"where b.stat_group_id is distinct from f.stat_id // 1000 group by all"
     for t in ["stat_decimal1602", "stat_bigint", "stat_nchar100", "stat_date", "stat_bit"])
+
+
+def account_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's current value of each statistic: the value consolidated by
+    its latest activated batch (ties to the higher batch id), as for entities."""
+    accounts = read_table(spark, root, "account_stat_value").select(
+        F.col("account_id").alias("key_element_id"), "stat_id", "stat_value", "batch_log_id")
+    latest = fact_ops.entity_latest_values(accounts, read_table(spark, root, "batch_log"))
+    return latest.withColumnRenamed("key_element_id", "account_id")
+
+
+ACCOUNT_LATEST_VALUES_SQL = """
+with pb as (
+  select a.account_id, a.stat_id, a.batch_log_id, b.date_activated,
+         max(a.stat_value) as stat_value,
+         (count(distinct a.stat_value) + max(case when a.stat_value is null then 1 else 0 end))::bigint as n_values
+  from account_stat_value a join batch_log b on a.batch_log_id = b.batch_log_id
+  where b.date_activated is not null
+  group by all),
+r as (select *, row_number() over (partition by account_id, stat_id
+                                   order by date_activated desc, batch_log_id desc) as rn from pb)
+select account_id, stat_id, batch_log_id, date_activated, stat_value, n_values from r where rn = 1
+"""

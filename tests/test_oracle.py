@@ -77,6 +77,7 @@ CASES = {
     "late_activation_report": (batchlog.late_activation_report, batchlog.LATE_ACTIVATION_SQL),
     "group_batch_cadence": (batchlog.group_batch_cadence, batchlog.CADENCE_SQL),
     "stat_group_mismatch": (facts.stat_group_mismatch, facts.STAT_GROUP_MISMATCH_SQL),
+    "account_latest_values": (facts.account_latest_values, facts.ACCOUNT_LATEST_VALUES_SQL),
 }
 
 SETS = ["sf0.001", "odd"]
