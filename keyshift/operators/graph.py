@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 
 # Largest edge list a shard task may hold (two int64 columns, ~16 bytes an edge).
 MAX_LOCAL_EDGES = 20_000_000
+# Largest node count for which a shard keeps one reach bitset per node
+# (nodes^2 / 8 bytes: 512 MB at this bound); beyond it, one search per source.
+MAX_BITSET_NODES = 65_536
 
 
 class CycleError(ValueError):
@@ -130,18 +133,60 @@ def _shard_task():
         reached = np.concatenate(found)
         return len(reached), int(reached.max())
 
+    def _reach_bits(n: int, s: np.ndarray, d: np.ndarray, height: np.ndarray) -> np.ndarray:
+        """One bitset per node of the nodes it reaches, built level by level from
+        the sinks: a node's set is the union of its children and their sets."""
+        bits = np.zeros((n, (n + 63) // 64), dtype=np.uint64)
+        order = np.argsort(height[s], kind="stable")
+        es, ed = s[order], d[order]
+        bounds = np.searchsorted(height[es], np.arange(int(height.max()) + 2))
+        for h in range(1, int(height.max()) + 1):
+            lo, hi = bounds[h], bounds[h + 1]
+            if lo == hi:
+                continue
+            parents, children = es[lo:hi], ed[lo:hi]
+            step = np.argsort(parents, kind="stable")
+            parents, children = parents[step], children[step]
+            # About 32 MB of copied rows at a time; a parent split over two
+            # chunks is completed by the second |=.
+            chunk = max(1, (4 << 20) // bits.shape[1])
+            for c in range(0, len(parents), chunk):
+                ps, cs = parents[c:c + chunk], children[c:c + chunk]
+                contrib = bits[cs]
+                contrib[np.arange(len(cs)), cs // 64] |= np.uint64(1) << (cs % 64).astype(np.uint64)
+                first = np.flatnonzero(np.r_[True, ps[1:] != ps[:-1]])
+                bits[ps[first]] |= np.bitwise_or.reduceat(contrib, first, axis=0)
+        return bits
+
+    def _count_and_last(rows: np.ndarray, n: int):
+        """Set-bit count and highest set bit (or -1) of each bitset row."""
+        flags = np.unpackbits(rows.view(np.uint8), axis=1, bitorder="little")[:, :n]
+        counts = flags.sum(axis=1).astype(np.int64)
+        last = np.where(counts > 0, n - 1 - np.argmax(flags[:, ::-1], axis=1), -1)
+        return counts, last
+
     def _shard_summary(owned: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         if owned.empty:
             return pd.DataFrame({"src": [], "n_reachable": [], "height": [], "last": []})
         nodes, s, d, targets, starts = _csr(edges["_from"].to_numpy(np.int64), edges["_to"].to_numpy(np.int64))
-        height = _heights(len(nodes), s, d, targets, starts)
-        seen = np.zeros(len(nodes), dtype=bool)
-        rows = []
-        for node in owned["src"].to_numpy(np.int64):
-            i = int(np.searchsorted(nodes, node))
-            n_reach, last = _reach_from(i, targets, starts, seen)
-            rows.append((node, n_reach, int(height[i]), int(nodes[last])))
-        return pd.DataFrame(rows, columns=["src", "n_reachable", "height", "last"])
+        n = len(nodes)
+        height = _heights(n, s, d, targets, starts)
+        mine = np.searchsorted(nodes, owned["src"].to_numpy(np.int64))
+        if n <= MAX_BITSET_NODES:
+            bits = _reach_bits(n, s, d, height)
+            counts, last = [], []
+            for lo in range(0, len(mine), 1024):
+                c, l = _count_and_last(bits[mine[lo:lo + 1024]], n)
+                counts.append(c)
+                last.append(l)
+            counts, last = np.concatenate(counts), np.concatenate(last)
+        else:
+            seen = np.zeros(n, dtype=bool)
+            pairs = [_reach_from(int(i), targets, starts, seen) for i in mine]
+            counts = np.array([c for c, _ in pairs], dtype=np.int64)
+            last = np.array([l for _, l in pairs], dtype=np.int64)
+        return pd.DataFrame({"src": nodes[mine], "n_reachable": counts,
+                             "height": height[mine].astype(np.int32), "last": nodes[last]})
 
     return _shard_summary
 
