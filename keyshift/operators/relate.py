@@ -14,23 +14,24 @@ from keyshift.functions.columns import INTEGER_TYPES, integer_type_name, type_wi
 
 
 def attach_batch(facts: DataFrame, log: DataFrame, columns=("org_id", "batch_end_date"),
-                 on: str = "batch_log_id") -> DataFrame:
+                 on: str = "batch_log_id", null_spread: int = 1024) -> DataFrame:
     """Each fact row plus the given batch-log columns; facts with a null or
     unknown batch are kept with nulls.
 
-    Rows with a null batch id never match, so they bypass the join rather
-    than all landing in the shuffle partition of the null key.  Spark picks
-    broadcast or sort-merge for the rest from the batch log's size, and
-    adaptive execution splits a batch that holds a large share of facts.
+    One scan of the facts.  The join key is (batch id, salt): the salt is 0
+    for rows with a batch id, and for rows without one a hash of the row
+    spread over ``null_spread`` values, so under a sort-merge join the
+    null-batch rows (which never match) are spread over many partitions
+    instead of all hashing to the partition of the null key.  Spark picks
+    broadcast or sort-merge from the batch log's size, and adaptive
+    execution splits a batch that holds a large share of the facts.
     """
     cols = list(columns)
-    attrs = log.select(on, *cols)
-    matched = facts.filter(F.col(on).isNotNull()).join(attrs, on=on, how="left")
-    types = {f.name: f.dataType for f in attrs.schema.fields}
-    unmatched = facts.filter(F.col(on).isNull()).withColumns(
-        {c: F.lit(None).cast(types[c]) for c in cols})
-    order = [*facts.columns, *cols]
-    return matched.select(*order).unionByName(unmatched.select(*order))
+    salt = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(null_spread)) + 1) \
+        .otherwise(F.lit(0)).cast("int")
+    attrs = log.select(on, *cols).withColumn("_salt", F.lit(0))
+    joined = facts.withColumn("_salt", salt).join(attrs, on=[on, "_salt"], how="left")
+    return joined.select(*facts.columns, *cols)
 
 
 def group_high_water(marks: DataFrame, as_of: datetime | None = None) -> DataFrame:
