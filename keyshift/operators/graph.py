@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 # Largest edge list a shard task may hold (two int64 columns, ~16 bytes an edge).
 MAX_LOCAL_EDGES = 20_000_000
 # Largest node count for which a shard keeps one reach bitset per node
-# (nodes^2 / 8 bytes: 512 MB at this bound); beyond it, one search per source.
-MAX_BITSET_NODES = 65_536
+# (nodes^2 / 8 bytes: 128 MB at this bound, per task, and an executor runs
+# several tasks at once); beyond it, one search per source.
+MAX_BITSET_NODES = 32_768
 
 
 class CycleError(ValueError):
