@@ -61,7 +61,8 @@ def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
     )
 
 
-def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
+def column_histogram(df: DataFrame, column: str, steps: int = 200, approx: bool = False,
+                     accuracy: int = 10000) -> DataFrame:
     """Equal-depth histogram: step, upper_bound, n_rows, n_distinct.
 
     With N non-null rows and c(v) the non-null rows at or below v, value v
@@ -69,7 +70,15 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
     bound.  Values are counted per distinct value first, and the running
     count over the sorted distinct values is computed without gathering
     them in one task.
+
+    ``approx=True`` suits columns with very many distinct values: the step
+    bounds are the column's approximate quantiles (one mergeable summary,
+    rank error ``N / accuracy``), each row goes to the first step whose
+    bound is at or above it, and ``n_distinct`` is a HyperLogLog++ estimate.
+    Steps whose bounds coincide merge, so fewer than ``steps`` may appear.
     """
+    if approx:
+        return _approx_histogram(df, column, steps, accuracy)
     counts = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     nulls = counts.filter(F.col("_v").isNull()).select(
         F.lit(0).alias("step"), F.lit(None).cast(df.schema[column].dataType).alias("upper_bound"),
@@ -86,14 +95,41 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
     return hist.unionByName(nulls)
 
 
-def stats_by_batch(facts: Mapping[str, DataFrame]) -> DataFrame:
+def _approx_histogram(df: DataFrame, column: str, steps: int, accuracy: int) -> DataFrame:
+    dtype = df.schema[column].dataType
+    probs = [i / steps for i in range(1, steps + 1)]
+    # One row holding ``steps`` bounds: a list the size of the step count.
+    row = df.agg(F.percentile_approx(F.col(column), probs, accuracy).alias("b")).first()
+    nulls = df.filter(F.col(column).isNull()).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")) \
+        .filter(F.col("n_rows") > 0).select(
+            F.lit(0).alias("step"), F.lit(None).cast(dtype).alias("upper_bound"), "n_rows",
+            F.lit(1).cast("bigint").alias("n_distinct"))
+    if row is None or row["b"] is None:
+        return nulls
+    bounds = F.array(*[F.lit(b).cast(dtype) for b in row["b"]])
+    # Step = 1 + number of bounds strictly below the value, capped at steps.
+    step = F.least(F.size(F.filter(bounds, lambda b: b < F.col(column))) + 1, F.lit(steps)).cast("int")
+    hist = df.filter(F.col(column).isNotNull()).groupBy(step.alias("step")).agg(
+        F.max(column).alias("upper_bound"),
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.approx_count_distinct(column).cast("bigint").alias("n_distinct"),
+    )
+    return hist.unionByName(nulls)
+
+
+def stats_by_batch(facts: Mapping[str, DataFrame], batch_ids=None) -> DataFrame:
     """value_type, batch_log_id, stat_id, n_rows over every typed fact table.
 
     ``facts`` maps a value-type tag to its table.  The tables are projected
-    to the two keys, unioned, and counted in one aggregation.
+    to the two keys, unioned, and counted in one aggregation.  ``batch_ids``
+    (a list, or a DataFrame whose first column holds ids) limits the report
+    to those batches; the filter reaches each table's scan.
     """
-    parts = [df.select(F.lit(vt).alias("value_type"), "batch_log_id", "stat_id")
-             for vt, df in facts.items()]
+    parts = []
+    for vt, df in facts.items():
+        if batch_ids is not None:
+            df = _only_batches(df, batch_ids)
+        parts.append(df.select(F.lit(vt).alias("value_type"), "batch_log_id", "stat_id"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -101,6 +137,14 @@ def stats_by_batch(facts: Mapping[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
+def _only_batches(df: DataFrame, batch_ids) -> DataFrame:
+    if isinstance(batch_ids, DataFrame):
+        ids = batch_ids.select(F.col(batch_ids.columns[0]).alias("batch_log_id")).filter(
+            F.col("batch_log_id").isNotNull())
+        return df.join(ids, "batch_log_id", "left_semi")
+    return df.filter(F.col("batch_log_id").isin([b for b in batch_ids if b is not None]))
+
+
 def hot_entities_topk(facts: Mapping[str, DataFrame], k: int = 10,
                       key: str = "key_element_id") -> DataFrame:
     """Per table, the k entities with most rows: table_name, rank, key, n_rows, share.

@@ -20,7 +20,7 @@ from keyshift.operators import graph
 from keyshift.operators.keys import append_unique, check_primary_key, check_unique
 from keyshift.operators.lookups import entity_lookup
 from keyshift.operators.migrate import NarrowingError, enforce_not_null, narrow_columns, widen_columns
-from keyshift.operators.profile import column_histogram, prefix_density
+from keyshift.operators.profile import column_histogram, prefix_density, stats_by_batch
 from keyshift.operators.relate import reconcile
 from keyshift.sources.layout import write_clustered, write_covering, write_modulus_partitioned
 from keyshift.sources.widened import SchemaNarrowerThanFiles, read_widened
@@ -186,6 +186,29 @@ def test_histogram_counts_add_up(spark, values):
     assert sum(r.n_distinct for r in rows if r.upper_bound is not None) == len({v for v in values if v is not None})
 
 
+def test_approximate_histogram_is_close_to_exact(spark):
+    # 20,000 values with repeats and a null share: bounds of the two modes
+    # lie within one step's width of each other.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise((F.col("id") * 7) % 9973).alias("v"))
+    exact = {r.step: r for r in column_histogram(df, "v", steps=20).collect()}
+    approx = {r.step: r for r in column_histogram(df, "v", steps=20, approx=True).collect()}
+    assert sum(r.n_rows for r in approx.values()) == 20000
+    assert approx[0].n_rows == exact[0].n_rows == 400 and approx[0].upper_bound is None
+    assert set(approx) <= set(range(0, 21))
+    for step in range(1, 21):
+        assert abs(approx[step].upper_bound - exact[step].upper_bound) <= 9973 / 20
+        assert abs(approx[step].n_rows - exact[step].n_rows) <= 0.1 * exact[step].n_rows
+
+
+def test_stats_by_batch_limits_to_given_batches(spark):
+    facts = {"decimal1602": _facts(spark), "other": _facts(spark).limit(2)}
+    whole = {(r.value_type, r.batch_log_id, r.stat_id): r.n_rows for r in stats_by_batch(facts).collect()}
+    for ids in ([1, 40000, None], spark.createDataFrame([(1,), (40000,), (None,)], "b bigint")):
+        got = {(r.value_type, r.batch_log_id, r.stat_id): r.n_rows for r in stats_by_batch(facts, ids).collect()}
+        assert got == {k: v for k, v in whole.items() if k[1] in (1, 40000)}
+
+
 def test_density_counts_null_as_a_value(spark):
     rows = {r.prefix: r for r in prefix_density(_facts(spark), ["batch_log_id", "stat_id"]).collect()}
     assert rows["batch_log_id"].n_distinct == 4   # 1, null, 40000, 32767
