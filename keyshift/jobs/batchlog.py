@@ -241,6 +241,22 @@ def late_activation_report(spark: SparkSession, root: str) -> DataFrame:
     return batchlog.late_activations(_log(spark, root))
 
 
+def open_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose data window never closed or whose processing never
+    finished, with their age at the newest batch start in the log."""
+    return batchlog.open_batches(_log(spark, root))
+
+
+OPEN_BATCHES_SQL = """
+select batch_log_id, stat_group_id, batch_process_id, batch_start_date, process_begin_date,
+       batch_end_date is null as open_window, processing_end_date is null as unfinished,
+       ((epoch_us((select max(batch_start_date) from batch_log)) - epoch_us(batch_start_date)) / 3.6e9)::double
+         as age_h
+from batch_log
+where batch_end_date is null or processing_end_date is null
+"""
+
+
 LATE_ACTIVATION_SQL = """
 select batch_log_id, stat_group_id, batch_process_id, processing_end_date, date_activated,
        ((epoch_us(date_activated) - epoch_us(processing_end_date)) / 3.6e9)::double as delay_h,

@@ -294,6 +294,25 @@ def late_activations(log: DataFrame, max_delay_hours: float = 24.0) -> DataFrame
         F.when(F.col("date_activated").isNull(), F.lit("never")).otherwise(F.lit("late")).alias("status"))
 
 
+def open_batches(log: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Batches still open: no end to their data window, or processing that never
+    finished.  Output: batch_log_id, stat_group_id, batch_process_id,
+    batch_start_date, process_begin_date, open_window, unfinished, age_h
+    (hours from batch_start_date to ``as_of``; by default the newest batch
+    start in the log, one aggregated value).
+    """
+    if as_of is None:
+        as_of = log.agg(F.max("batch_start_date")).first()[0]
+    ref = F.lit(as_of).cast("timestamp_ntz")
+    rows = log.filter(F.col("batch_end_date").isNull() | F.col("processing_end_date").isNull())
+    return rows.select(
+        "batch_log_id", "stat_group_id", "batch_process_id", "batch_start_date", "process_begin_date",
+        F.col("batch_end_date").isNull().alias("open_window"),
+        F.col("processing_end_date").isNull().alias("unfinished"),
+        hours_between(F.col("batch_start_date"), ref).alias("age_h"),
+    )
+
+
 def batch_overlap(log: DataFrame, bin_hours: int = 24) -> DataFrame:
     """Pairs of batches of one process and group whose data windows overlap.
 

@@ -78,6 +78,7 @@ CASES = {
     "group_batch_cadence": (batchlog.group_batch_cadence, batchlog.CADENCE_SQL),
     "stat_group_mismatch": (facts.stat_group_mismatch, facts.STAT_GROUP_MISMATCH_SQL),
     "account_latest_values": (facts.account_latest_values, facts.ACCOUNT_LATEST_VALUES_SQL),
+    "open_batch_report": (batchlog.open_batch_report, batchlog.OPEN_BATCHES_SQL),
 }
 
 SETS = ["sf0.001", "odd"]
