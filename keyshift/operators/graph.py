@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 
 # Largest edge list a shard task may hold (two int64 columns, ~16 bytes an edge).
 MAX_LOCAL_EDGES = 20_000_000
+# Shards of the sharded search, each with its own copy of the edge list.
+MAX_SHARDS = 32
+SOURCES_PER_SHARD = 500
 # Largest node count for which a shard keeps one reach bitset per node
 # (nodes^2 / 8 bytes: 128 MB at this bound, per task, and an executor runs
 # several tasks at once); beyond it, one search per source.
@@ -209,9 +212,15 @@ def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst",
             F.count(F.lit(1)).cast("bigint").alias("n_reachable"),
             F.max("len").cast("int").alias("height"),
             F.max("dst").alias("last"))
-    n_shards = shards or max(1, pairs.sparkSession.sparkContext.defaultParallelism)
+    sources = pairs.select("src").distinct()
+    if shards is None:
+        # Every shard holds a copy of the edge list, so their number follows
+        # the work (one per SOURCES_PER_SHARD sources), not the cluster size.
+        cores = pairs.sparkSession.sparkContext.defaultParallelism
+        shards = max(1, min(cores, MAX_SHARDS, -(-sources.count() // SOURCES_PER_SHARD)))
+    n_shards = shards
     # Both shard keys are int: equal keys of different types hash apart.
-    owned = pairs.select("src").distinct().withColumn(
+    owned = sources.withColumn(
         "_shard", F.pmod(F.xxhash64("src"), F.lit(n_shards)).cast("int"))
     # New column names: both cogroup sides come from ``pairs``, and shared
     # attribute ids would let the planner drop one side's column.
