@@ -214,12 +214,13 @@ def stat_value_summary(df: DataFrame) -> DataFrame:
 
 def value_quantiles_approx(df: DataFrame, group: str = "stat_id", value: str = "stat_value",
                            probs: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99),
-                           accuracy: int = 10000) -> DataFrame:
+                           accuracy: int = 1000) -> DataFrame:
     """Per group: n_values and approximate quantiles ``q01``... of non-null values.
 
     The quantile summary is mergeable, so each task summarises its rows and
     only summaries cross the shuffle.  Rank error is at most
-    ``n_values / accuracy``.
+    ``n_values / accuracy``: 0.1% by default, a tenth of a 1% tolerance,
+    with summaries small enough for thousands of groups per task.
     """
     names = [f"q{int(round(p * 100)):02d}" for p in probs]
     v = F.col(value).cast("double")
