@@ -86,7 +86,12 @@ def _shard_task():
         starts = np.searchsorted(s[order], np.arange(len(nodes) + 1))
         return nodes, s, d, d[order], starts
 
-    def _heights(n: int, s: np.ndarray, d: np.ndarray, targets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _ranges(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """The concatenated index ranges ``lo[i]:hi[i]``."""
+        counts = hi - lo
+        return np.repeat(hi - counts.cumsum(), counts) + np.arange(int(counts.sum()))
+
+    def _heights(n: int, s: np.ndarray, d: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Edges on the longest path out of every node, peeling sinks level by level."""
         out_deg = np.diff(starts)
         height = np.zeros(n, dtype=np.int64)
@@ -99,11 +104,9 @@ def _shard_task():
         done = len(level)
         depth = 0
         while len(level):
-            lo, hi = rstarts[level], rstarts[level + 1]
-            counts = hi - lo
-            if counts.sum() == 0:
+            idx = _ranges(rstarts[level], rstarts[level + 1])
+            if len(idx) == 0:
                 break
-            idx = np.repeat(hi - counts.cumsum(), counts) + np.arange(counts.sum())
             parents = rparents[idx]
             np.subtract.at(remaining, parents, 1)
             depth += 1
@@ -121,12 +124,9 @@ def _shard_task():
         frontier = np.array([start])
         found = []
         while len(frontier):
-            lo, hi = starts[frontier], starts[frontier + 1]
-            counts = hi - lo
-            total = int(counts.sum())
-            if total == 0:
+            idx = _ranges(starts[frontier], starts[frontier + 1])
+            if len(idx) == 0:
                 break
-            idx = np.repeat(hi - counts.cumsum(), counts) + np.arange(total)
             nxt = np.unique(targets[idx])
             nxt = nxt[~seen[nxt]]
             seen[nxt] = True
@@ -174,7 +174,7 @@ def _shard_task():
             return pd.DataFrame({"src": [], "n_reachable": [], "height": [], "last": []})
         nodes, s, d, targets, starts = _csr(edges["_from"].to_numpy(np.int64), edges["_to"].to_numpy(np.int64))
         n = len(nodes)
-        height = _heights(n, s, d, targets, starts)
+        height = _heights(n, s, d, starts)
         mine = np.searchsorted(nodes, owned["src"].to_numpy(np.int64))
         if n <= MAX_BITSET_NODES:
             bits = _reach_bits(n, s, d, height)

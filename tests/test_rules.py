@@ -240,14 +240,16 @@ def _brute_reach(edges):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["sharded", "squaring"])
-def test_reach_matches_brute_force(spark, strategy):
+@pytest.mark.parametrize("strategy", ["bitsets", "searches", "squaring"])
+def test_reach_matches_brute_force(spark, monkeypatch, strategy):
     # A diamond, a long chain, repeated and null links, and a node with a
     # lower id downstream.
     edges = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (6, 7), (7, 8), (1, 8), (1, 2),
              (10, 4), (20, 9), (9, 3), (30, None), (None, 31)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
     limit = 0 if strategy == "squaring" else graph.MAX_LOCAL_EDGES
+    if strategy == "searches":
+        monkeypatch.setattr(graph, "MAX_BITSET_NODES", 0)
     got = {r.src: (r.n_reachable, r.height, r.last)
            for r in graph.reach_summary(df, max_local_edges=limit, shards=3).collect()}
     assert got == _brute_reach([(a, b) for a, b in edges if a is not None and b is not None])
