@@ -209,6 +209,18 @@ def test_stats_by_batch_limits_to_given_batches(spark):
         assert got == {k: v for k, v in whole.items() if k[1] in (1, 40000)}
 
 
+def test_approximate_density_is_close_to_exact(spark):
+    df = spark.range(0, 30000).select(
+        (F.col("id") % 997).alias("a"),
+        F.when(F.col("id") % 13 == 0, F.lit(None)).otherwise(F.col("id") % 7).alias("b"))
+    exact = {r.prefix: r for r in prefix_density(df, ["a", "b"]).collect()}
+    approx = {r.prefix: r for r in prefix_density(df, ["a", "b"], approx=True).collect()}
+    assert set(approx) == set(exact) == {"a", "a,b"}
+    for prefix, row in exact.items():
+        assert approx[prefix].n_rows == row.n_rows == 30000
+        assert abs(approx[prefix].n_distinct - row.n_distinct) <= 0.05 * row.n_distinct
+
+
 def test_density_counts_null_as_a_value(spark):
     rows = {r.prefix: r for r in prefix_density(_facts(spark), ["batch_log_id", "stat_id"]).collect()}
     assert rows["batch_log_id"].n_distinct == 4   # 1, null, 40000, 32767
