@@ -20,7 +20,7 @@ def feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     equals the one-off merge."""
     out = work_path(spark, "feed_stream_upsert")
     streams.run_partials(_stream(spark, root, "batch_log_feed"), streams.feed_upsert_step,
-                         f"{out}/state", f"{out}/checkpoint")
+                         f"{out}/state", f"{out}/checkpoint", merges=streams.FEED_MERGES)
     return streams.feed_stream_result(spark, read_table(spark, root, "batch_log"), f"{out}/state")
 
 
@@ -28,7 +28,7 @@ def feed_arrival_windows(spark: SparkSession, root: str) -> DataFrame:
     """Streaming count of feed rows per hour of arrival, late rows included."""
     out = work_path(spark, "feed_arrival_windows")
     streams.run_partials(_stream(spark, root, "batch_log_feed"), streams.arrival_window_step,
-                         f"{out}/state", f"{out}/checkpoint")
+                         f"{out}/state", f"{out}/checkpoint", merges=streams.ARRIVAL_MERGES)
     return streams.arrival_windows_result(spark, f"{out}/state")
 
 
@@ -44,7 +44,7 @@ def fact_stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming tally of money facts per batch and statistic."""
     out = work_path(spark, "fact_stream_batch_counts")
     streams.run_partials(_stream(spark, root, "stat_decimal1602"), streams.fact_count_step,
-                         f"{out}/state", f"{out}/checkpoint")
+                         f"{out}/state", f"{out}/checkpoint", merges=streams.FACT_COUNT_MERGES)
     return streams.fact_counts_result(spark, f"{out}/state")
 
 

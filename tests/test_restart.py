@@ -54,7 +54,8 @@ class Stop(RuntimeError):
     pass
 
 
-def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch):
+@pytest.mark.parametrize("compact_every", [100, 2])
+def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch, compact_every):
     source = os.path.join(scratch, "feed")
     feed = _feed_files(spark, source)
     expected = rows_of(upsert_feed(_log(spark), feed))
@@ -72,19 +73,31 @@ def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch):
         return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1) \
             .option("recursiveFileLookup", "true").parquet(source)
 
+    def run(step):
+        streams.run_partials(stream(), step, state, checkpoint, merges=streams.FEED_MERGES,
+                             compact_every=compact_every)
+
     with pytest.raises(Exception):
-        streams.run_partials(stream(), stopping_step, state, checkpoint)
+        run(stopping_step)
     assert rows_of(streams.feed_stream_result(spark, _log(spark), state)) != expected
-    streams.run_partials(stream(), streams.feed_upsert_step, state, checkpoint)
+    run(streams.feed_upsert_step)
     assert rows_of(streams.feed_stream_result(spark, _log(spark), state)) == expected
     # A further run finds nothing new and changes nothing.
-    streams.run_partials(stream(), streams.feed_upsert_step, state, checkpoint)
+    run(streams.feed_upsert_step)
     assert rows_of(streams.feed_stream_result(spark, _log(spark), state)) == expected
+    compactions = os.path.join(state, "_compactions")
+    names = sorted(f for f in os.listdir(compactions) if not f.startswith(".")) if os.path.exists(compactions) else []
+    if compact_every == 2:
+        assert any(n.startswith("latest-upto-") for n in names)
+        assert any(n.startswith("quarantine-upto-") for n in names)
+    else:
+        assert names == []
     quarantined = streams.feed_quarantine(spark, state, feed.schema).collect()
     assert [(r.batch_log_id, r.reason) for r in quarantined] == [(4, "missing_required:org_id")]
 
 
-def test_fact_stream_counts_survive_a_restart(spark, scratch):
+@pytest.mark.parametrize("compact_every", [100, 3])
+def test_fact_stream_counts_survive_a_restart(spark, scratch, compact_every):
     source = os.path.join(scratch, "facts")
     rows = [(1, 10, 100, 1.5, 1), (1, 11, 100, None, 1), (2, 10, 100, 2.0, None), (2, 10, 100, 2.0, None)]
     schema = "partition_id int, key_element_id bigint, stat_id int, stat_value double, batch_log_id bigint"
@@ -108,8 +121,10 @@ def test_fact_stream_counts_survive_a_restart(spark, scratch):
         return streams.fact_count_step(batch)
 
     with pytest.raises(Exception):
-        streams.run_partials(stream(), stopping_step, state, checkpoint)
-    streams.run_partials(stream(), streams.fact_count_step, state, checkpoint)
+        streams.run_partials(stream(), stopping_step, state, checkpoint, merges=streams.FACT_COUNT_MERGES,
+                             compact_every=compact_every)
+    streams.run_partials(stream(), streams.fact_count_step, state, checkpoint, merges=streams.FACT_COUNT_MERGES,
+                         compact_every=compact_every)
     got = {(r.batch_log_id, r.stat_id): (r.n_rows, r.n_null, r.total)
            for r in streams.fact_counts_result(spark, state).collect()}
     want = {(r.batch_log_id, r.stat_id): (r.n_rows, r.n_null, r.total) for r in df.groupBy(
