@@ -232,31 +232,25 @@ def value_quantiles_approx(df: DataFrame, group: str = "stat_id", value: str = "
                       *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def distinct_entities_approx(facts: Mapping[str, DataFrame], rsd: float = 0.01,
-                             key: str = "key_element_id", exact_below: int = 1000) -> DataFrame:
+def distinct_entities_approx(facts: Mapping[str, DataFrame], lg_config_k: int = 14,
+                             key: str = "key_element_id") -> DataFrame:
     """Per stat_id over all fact tables: n_rows and n_entities_approx.
 
-    HyperLogLog++ with ``rsd`` 0.01 (16,384 registers, about 12 KB per
-    statistic and task) has a standard error near 0.6% from a thousand
-    values up.  On a handful of values a single register collision is
-    already a large relative error, so statistics whose estimate is at most
-    ``exact_below`` are counted exactly: their distinct (statistic, entity)
-    pairs, at most ``exact_below`` per statistic, are aggregated after a
-    semi-join on those statistics.
+    One pass with a DataSketches HLL sketch per statistic (mergeable, so
+    each task sketches its rows and only sketches cross the shuffle).  While
+    a statistic has few entities the sketch keeps their hash coupons, so
+    small counts come out exact; from there on the standard error is
+    1.04 / sqrt(2^lg_config_k), 0.8% at the default 14 (at most 16 KB per
+    statistic and task).
     """
     parts = [df.select("stat_id", key) for df in facts.values()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    approx = union.groupBy("stat_id").agg(
+    return union.groupBy("stat_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.approx_count_distinct(key, rsd).cast("bigint").alias("_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("bigint").alias("n_entities_approx"),
     )
-    small = approx.filter(F.col("_approx") <= F.lit(exact_below)).select("stat_id")
-    exact = union.join(small, "stat_id", "left_semi").select("stat_id", key).distinct() \
-        .groupBy("stat_id").agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-    return approx.join(exact, "stat_id", "left").select(
-        "stat_id", "n_rows", F.coalesce("_exact", "_approx").alias("n_entities_approx"))
 
 
 def partition_id_audit(facts: Mapping[str, DataFrame], key: str = "key_element_id",
