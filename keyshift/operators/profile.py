@@ -17,22 +17,24 @@ from keyshift.operators.sequence import ordered_positions
 
 
 def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
-                   rsd: float = 0.02) -> DataFrame:
+                   lg_config_k: int = 14) -> DataFrame:
     """For each leading prefix of ``columns``: prefix, n_rows, n_distinct, density.
 
     A null is a value equal to other nulls.  density = 1 / n_distinct, null
     on an empty table.  Exact mode groups by ``rollup(columns)`` and counts
     the groups of each grouping level, so every prefix comes out of one
-    aggregation with partial aggregation before the shuffle.
+    aggregation with partial aggregation before the shuffle.  Approximate
+    mode sketches a hash of each prefix tuple (DataSketches HLL, exact while
+    small, standard error 1.04 / sqrt(2^lg_config_k) beyond) in one pass.
     """
     columns = list(columns)
     names = [",".join(columns[: i + 1]) for i in range(len(columns))]
     if approx:
         aggs = [F.count(F.lit(1)).alias("n_rows")]
         for i in range(len(columns)):
-            aggs.append(F.approx_count_distinct(
-                F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null"))
-                             for c in columns[: i + 1]]), rsd).alias(f"d{i}"))
+            tuple_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null"))
+                                      for c in columns[: i + 1]])
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(tuple_hash, lg_config_k)).alias(f"d{i}"))
         one = df.agg(*aggs)
         rows = F.array(*[F.struct(F.lit(n).alias("prefix"), F.col(f"d{i}").cast("bigint").alias("n_distinct"))
                          for i, n in enumerate(names)])
