@@ -76,7 +76,8 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200, approx: bool
     ``approx=True`` suits columns with very many distinct values: the step
     bounds are the column's approximate quantiles (one mergeable summary,
     rank error ``N / accuracy``), each row goes to the first step whose
-    bound is at or above it, and ``n_distinct`` is a HyperLogLog++ estimate.
+    bound is at or above it, and ``n_distinct`` is a DataSketches HLL estimate
+    (exact while a step holds few values).
     Steps whose bounds coincide merge, so fewer than ``steps`` may appear.
     """
     if approx:
@@ -114,7 +115,7 @@ def _approx_histogram(df: DataFrame, column: str, steps: int, accuracy: int) ->
     hist = df.filter(F.col(column).isNotNull()).groupBy(step.alias("step")).agg(
         F.max(column).alias("upper_bound"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.approx_count_distinct(column).cast("bigint").alias("n_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), 14)).cast("bigint").alias("n_distinct"),
     )
     return hist.unionByName(nulls)
 
