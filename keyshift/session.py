@@ -62,6 +62,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under the folder ``path`` (none if it is missing)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small text file, used to record finished steps."""
     fs, hpath = _fs_path(spark, path)

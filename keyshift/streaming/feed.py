@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.operators.batchlog import latest_feed_rows, merge_latest, missing_required, split_feed
-from keyshift.session import is_file, path_exists, write_marker
+from keyshift.session import is_file, list_names, path_exists, write_marker
 
 BatchStep = Callable[[DataFrame], dict[str, DataFrame]]
 
@@ -49,8 +49,13 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
+# Epoch markers are filed in folders of this many epochs, so readers can skip
+# the folders a compaction already covers.
+EPOCHS_PER_FOLDER = 1000
+
+
 def _commit_path(state_dir: str, epoch: int) -> str:
-    return f"{state_dir}/_commits/epoch-{epoch:012d}.json"
+    return f"{state_dir}/_commits/{epoch // EPOCHS_PER_FOLDER:09d}/epoch-{epoch:012d}.json"
 
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -116,8 +121,11 @@ def _committed_parts(spark: SparkSession, state_dir: str, name: str) -> tuple[li
             folders.append(folder)
     last = covered
     commits = f"{state_dir}/_commits"
-    if path_exists(spark, commits):
-        for r in spark.read.text(commits).select("value", "_metadata.file_name").collect():
+    # Only marker folders that can hold epochs after the compaction.
+    recent = [f"{commits}/{d}" for d in list_names(spark, commits)
+              if d.isdigit() and int(d) >= max(covered, 0) // EPOCHS_PER_FOLDER]
+    if recent:
+        for r in spark.read.text(recent).select("value", "_metadata.file_name").collect():
             epoch = _epoch_of(r.file_name)
             loc = json.loads(r.value).get(name)
             if epoch > covered and loc:

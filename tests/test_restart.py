@@ -55,7 +55,10 @@ class Stop(RuntimeError):
 
 
 @pytest.mark.parametrize("compact_every", [100, 2])
-def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch, compact_every):
+def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch, monkeypatch, compact_every):
+    if compact_every == 2:
+        # Small marker folders, so readers skip folders a compaction covers.
+        monkeypatch.setattr(streams, "EPOCHS_PER_FOLDER", 2)
     source = os.path.join(scratch, "feed")
     feed = _feed_files(spark, source)
     expected = rows_of(upsert_feed(_log(spark), feed))
@@ -90,6 +93,7 @@ def test_feed_stream_restart_neither_loses_nor_doubles(spark, scratch, compact_e
     if compact_every == 2:
         assert any(n.startswith("latest-upto-") for n in names)
         assert any(n.startswith("quarantine-upto-") for n in names)
+        assert len([d for d in os.listdir(os.path.join(state, "_commits")) if not d.startswith(".")]) > 1
     else:
         assert names == []
     quarantined = streams.feed_quarantine(spark, state, feed.schema).collect()
