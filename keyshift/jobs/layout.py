@@ -123,8 +123,8 @@ def fact_dedup_compaction(spark: SparkSession, root: str) -> DataFrame:
     facts = read_facts(spark, root)
 
     def one(table: str) -> int:
-        back = layout.write_clustered(fact_ops.dedup_facts(facts[table]), f"{out}/{table}", ["batch_log_id"],
-                                      spread=["stat_id", "key_element_id"])
+        back = layout.write_clustered_distinct(facts[table], f"{out}/{table}",
+                                               ["batch_log_id", "stat_id", "key_element_id"])
         return facts[table].count() - back.count()
 
     removed = plans.each_table(one, facts)

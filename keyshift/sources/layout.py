@@ -39,6 +39,22 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], compression:
     return df.sparkSession.read.parquet(path)
 
 
+def write_clustered_distinct(df: DataFrame, path: str, keys: Sequence[str],
+                             compression: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Write one copy of each distinct row, clustered like :func:`write_clustered`.
+
+    The range key is ``keys`` followed by every other column, so identical
+    rows (nulls equal) always share a partition.  That range partitioning
+    already satisfies the distribution the deduplication needs, so the
+    table crosses the network once, not once to deduplicate and once more
+    to sort.  Returns the table read back from ``path``.
+    """
+    order = [*keys, *[c for c in df.columns if c not in keys]]
+    distinct = df.repartitionByRange(*order).dropDuplicates()
+    _writer(distinct.sortWithinPartitions(*order), compression, mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_covering(df: DataFrame, path: str, keys: Sequence[str], include: Sequence[str] = (),
                    partition_by: str | None = None, compression: str | None = None,
                    mode: str = "errorifexists") -> DataFrame:

@@ -22,7 +22,12 @@ from keyshift.operators.lookups import entity_lookup
 from keyshift.operators.migrate import NarrowingError, enforce_not_null, narrow_columns, widen_columns
 from keyshift.operators.profile import column_histogram, prefix_density, stats_by_batch
 from keyshift.operators.relate import reconcile
-from keyshift.sources.layout import write_clustered, write_covering, write_modulus_partitioned
+from keyshift.sources.layout import (
+    write_clustered,
+    write_clustered_distinct,
+    write_covering,
+    write_modulus_partitioned,
+)
 from keyshift.sources.widened import SchemaNarrowerThanFiles, read_widened
 
 FACTS = "partition_id int, key_element_id bigint, stat_id int, stat_value decimal(16,2), batch_log_id bigint"
@@ -147,6 +152,26 @@ def test_clustered_files_hold_disjoint_sorted_ranges(spark, scratch):
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_clustered_distinct_keeps_one_copy_in_sorted_files(spark, scratch):
+    base = spark.range(0, 3000).select((F.col("id") % 700).alias("k"), (F.col("id") % 3).alias("v"))
+    with_nulls = base.unionByName(spark.createDataFrame([(None, 1), (None, 1), (5, None)], "k bigint, v bigint"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = write_clustered_distinct(with_nulls, os.path.join(scratch, "distinct"), ["k"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert back.count() == with_nulls.distinct().count()
+    assert reconcile(with_nulls.distinct(), back).isEmpty()
+    ranges = []
+    for f in glob.glob(os.path.join(scratch, "distinct", "*.parquet")):
+        keys = [k for k in pq.read_table(f, columns=["k"]).column("k").to_pylist() if k is not None]
+        if keys:
+            assert keys == sorted(keys)
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_covering_copy_is_compressed_and_keeps_every_row(spark, scratch):
     df = _facts(spark)
     path = os.path.join(scratch, "covering")
