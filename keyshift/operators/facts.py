@@ -41,11 +41,6 @@ def duplicate_fact_rows(facts: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def dedup_facts(df: DataFrame) -> DataFrame:
-    """One row per distinct row (null equal to null), values unchanged."""
-    return df.dropDuplicates()
-
-
 def fact_key_conflicts(df: DataFrame) -> DataFrame:
     """(entity, statistic, batch) groups holding two or more distinct values.
 
