@@ -93,7 +93,7 @@ def unpad_text(df: DataFrame, column: str = "stat_value") -> DataFrame:
 
     An all-space value becomes the empty string and null stays null.
     """
-    return df.withColumn(column, F.regexp_replace(F.col(column), " +$", ""))
+    return df.withColumn(column, F.rtrim(F.col(column)))
 
 
 def activated_batches(log: DataFrame, as_of: datetime | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ def attach_batch(facts: DataFrame, log: DataFrame, columns=("org_id", "batch_end
     """Each fact row plus the given batch-log columns; facts with a null or
     unknown batch are kept with nulls.
 
-    One scan of the facts.  The join key is (batch id, salt): the salt is 0
+    One scan of the facts.  The join key is one struct (batch id, salt), so
+    the optimizer cannot drop the salt from the shuffle key: the salt is 0
     for rows with a batch id, and for rows without one a hash of the row
     spread over ``null_spread`` values, so under a sort-merge join the
     null-batch rows (which never match) are spread over many partitions
@@ -29,8 +30,10 @@ def attach_batch(facts: DataFrame, log: DataFrame, columns=("org_id", "batch_end
     cols = list(columns)
     salt = F.when(F.col(on).isNull(), F.pmod(F.xxhash64(*facts.columns), F.lit(null_spread)) + 1) \
         .otherwise(F.lit(0)).cast("int")
-    attrs = log.select(on, *cols).withColumn("_salt", F.lit(0))
-    joined = facts.withColumn("_salt", salt).join(attrs, on=[on, "_salt"], how="left")
+    keyed = facts.withColumn("_batch_key", F.struct(F.col(on).cast("bigint").alias("id"), salt.alias("salt")))
+    attrs = log.filter(F.col(on).isNotNull()).select(
+        F.struct(F.col(on).cast("bigint").alias("id"), F.lit(0).alias("salt")).alias("_batch_key"), *cols)
+    joined = keyed.join(attrs, on="_batch_key", how="left")
     return joined.select(*facts.columns, *cols)
 
 

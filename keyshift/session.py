@@ -19,20 +19,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, as a URI or path.
 
-    Reads ``spark.checkpoint.dir``; when it is unset and the session runs in
+    Reads ``spark.checkpoint.dir``, or else the folder set with
+    ``setCheckpointDir``; when neither is there and the session runs in
     local mode, creates a new folder, registers it as the checkpoint
     directory and returns it.  A cluster session without the setting is an
     error, since a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    root = (spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+            or sc.getCheckpointDir())
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a shared folder before running jobs that write"
             )
         root = tempfile.mkdtemp(prefix="keyshift-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyshift.operators import graph
+from keyshift.operators import facts, graph, relate
 from keyshift.operators.keys import append_unique, check_primary_key, check_unique
 from keyshift.operators.lookups import entity_lookup
 from keyshift.operators.migrate import NarrowingError, enforce_not_null, narrow_columns, widen_columns
@@ -298,3 +298,22 @@ def test_reach_refuses_a_cycle(spark, strategy):
     limit = 0 if strategy == "squaring" else graph.MAX_LOCAL_EDGES
     with pytest.raises(Exception, match="reaches itself|cycle"):
         graph.reach_summary(df, max_local_edges=limit, shards=2).collect()
+
+
+def test_unpad_keeps_spaces_before_a_final_line_break(spark):
+    df = spark.createDataFrame([("abc  \n",), ("abc  ",), ("  ",), (None,)], "stat_value string")
+    assert [r[0] for r in facts.unpad_text(df).collect()] == ["abc  \n", "abc", "", None]
+
+
+def test_attach_batch_keeps_the_salt_in_the_shuffle_key(spark):
+    joined = relate.attach_batch(
+        spark.createDataFrame([(1, 5), (2, None)], "row_id bigint, batch_log_id bigint"),
+        spark.createDataFrame([(5, 9, None)], "batch_log_id bigint, org_id int, batch_end_date timestamp_ntz"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(_batch_key" in plan
+        assert sorted(tuple(r)[:3] for r in joined.collect()) == [(1, 5, 9), (2, None, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
