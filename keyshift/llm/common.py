@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import keyshift
 from keyshift.session import scratch_root
 
 # Rows a table may have to be sent to every executor; beyond it, joins shuffle.
@@ -55,3 +59,18 @@ def join_spread(left: DataFrame, right: DataFrame, on: list[str], spread_by: Col
     dealt = left.withColumn("_spread", F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int"))
     copies = right.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return dealt.join(copies, [*on, "_spread"], how).drop("_spread")
+
+
+def with_library(spark: SparkSession) -> SparkSession:
+    """The session, its Python workers able to import this library: its sources go to
+    them once per Spark application, so they need no installation of their own."""
+    context = spark.sparkContext
+    package = Path(keyshift.__file__).parent
+    if not getattr(context, "_has_keyshift", False):
+        archive = Path(tempfile.mkdtemp(prefix="keyshift-library-"), "keyshift_library.zip")
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in sorted(package.rglob("*.py")):
+                files.write(source, source.relative_to(package.parent))
+        context.addPyFile(str(archive))
+        context._has_keyshift = True
+    return spark
