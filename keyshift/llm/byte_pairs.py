@@ -43,7 +43,8 @@ def _byte_letters() -> list[str]:
 
 
 class BytePairs:
-    """A vocabulary: ``encode`` gives a text's ids, ``decode`` the text of ids."""
+    """A vocabulary: ``encode`` gives a text's ids, ``decode`` the text of ids, ``tokens``
+    the bytes of each id."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -54,9 +55,9 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._merges[ids[left], ids[right]] = (rank, ids[left + right])
         of_letter = {letter: b for b, letter in enumerate(letters)}
-        self._bytes = {i: bytes(of_letter[c] for c in token) for token, i in ids.items()}
+        self.tokens = {i: bytes(of_letter[c] for c in token) for token, i in ids.items()}
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._bytes |= {i: token.encode() for token, i in self._added.items()}
+        self.tokens |= {i: token.encode() for token, i in self._added.items()}
         self._added_pattern = regex.compile("|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))) \
             if self._added else None
         self._known: dict[str, tuple[int, ...]] = {}
@@ -131,11 +132,11 @@ class BytePairs:
 
     def decode(self, ids) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
-def _loaded(vocabulary: str) -> BytePairs:
+def loaded_pairs(vocabulary: str) -> BytePairs:
     return BytePairs(vocabulary)
 
 
@@ -151,7 +152,7 @@ def encode(documents: DataFrame, path: str | None = None, text: str = "text", id
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        pairs = _loaded(vocabulary.value)
+        pairs = loaded_pairs(vocabulary.value)
         return pd.Series([np.array(pairs.encode(t), dtype=np.int32) for t in texts])
 
     return documents.withColumn(ids, encoded(text_or_empty(F.col(text))))
@@ -164,7 +165,7 @@ def decode(encoded: DataFrame, path: str | None = None, ids: str = "ids", text:
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        pairs = _loaded(vocabulary.value)
+        pairs = loaded_pairs(vocabulary.value)
         return pd.Series([pairs.decode(r.tolist()) if r is not None else "" for r in rows], dtype=object)
 
     return encoded.withColumn(text, decoded(F.col(ids)))
