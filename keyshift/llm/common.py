@@ -44,21 +44,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_spread(left: DataFrame, right: DataFrame, on: list[str], spread_by: Column,
-                how: str = "left", spread: int = 64) -> DataFrame:
-    """Join a large table with a small-keyed one, whatever the skew of the keys.
-
-    ``right`` (at most one row per key) is counted: up to BROADCAST_ROWS rows
-    it is broadcast.  Beyond that, each of its rows is repeated ``spread``
-    times and the left rows of a key are dealt over the copies by
-    ``spread_by``, so no partition gets all rows of a frequent key.
+def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    """Join a large table with one that is usually small and has few rows per key.
+
+    ``right`` is computed and counted: up to BROADCAST_ROWS rows it is sent to every
+    executor.  Beyond that both sides are shuffled.  As ``right`` is read from where it
+    was kept, adaptive execution can then split the rows of a frequent key over tasks.
     """
     right = settled(right)
-    if right.count() <= BROADCAST_ROWS:
-        return left.join(F.broadcast(right), on, how)
-    dealt = left.withColumn("_spread", F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int"))
-    copies = right.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return dealt.join(copies, [*on, "_spread"], how).drop("_spread")
+    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, on, how)
 
 
 def with_library(spark: SparkSession) -> SparkSession:

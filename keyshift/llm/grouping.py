@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import join_spread, settled
+from keyshift.llm.common import join_small, settled
 
 # Members of a group that one task compares with each other, or with as many others.
 BLOCK_ROWS = 512
@@ -20,7 +20,7 @@ TASK_ROWS = 20_000
 def shared_keys(rows: DataFrame, key: str, member: str) -> DataFrame:
     """The rows (``key``, ``member``) whose key has several members, with n, their number."""
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return join_spread(rows, sizes, [key], F.col(member), "inner")
+    return join_small(rows, sizes, [key], "inner")
 
 
 def compare_groups(rows: DataFrame, key: str, member: str, schema: str,
@@ -67,7 +67,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     def with_least(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        return join_spread(edges, least, ["a"], F.col("b"), "inner")
+        return join_small(edges, least, ["a"], "inner")
 
     edges = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .filter("a > b").distinct())

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import BROADCAST_ROWS, join_spread, settled, text_or_empty, with_library
+from keyshift.llm.common import BROADCAST_ROWS, join_small, settled, text_or_empty, with_library
 from keyshift.llm.grouping import compare_groups, components, shared_keys
 from keyshift.sources.store import read_table
 
@@ -209,7 +209,7 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
     texts = settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
                                    & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
-        "content", sequence(documents["text"]).alias("kmers")))
+        near["content"], sequence(documents["text"]).alias("kmers")))
     one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
     links = pairs.join(one, "a").join(other, "b").filter(similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b")
 
@@ -217,8 +217,8 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     named = contents.select("content", "first_id").join(groups, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     classes = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    of_content = join_spread(named, classes, ["component"], F.col("content"), "inner").select("content", "class_id")
-    return join_spread(docs.select("doc_id", "text_hash", "content"), of_content, ["content"], F.col("doc_id")).select(
+    of_content = join_small(named, classes, ["component"], "inner").select("content", "class_id")
+    return join_small(docs.select("doc_id", "text_hash", "content"), of_content, ["content"]).select(
         "doc_id", "text_hash", "content", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 

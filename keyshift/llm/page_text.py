@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyshift.llm.common import join_spread, text_or_empty, with_library
+from keyshift.llm.common import join_small, text_or_empty, with_library
 from keyshift.llm.url_rules import host_of
 from keyshift.sources.store import read_table
 
@@ -143,7 +143,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     counts = counted.groupBy("_host", "subtree").agg(F.count(F.lit(1)).alias("n"))
     # The subtree -1 stands for the page itself.
     totals = counts.filter("subtree = -1").select("_host", F.col("n").alias("pages"))
-    common = join_spread(counts.filter(f"subtree >= 0 and n >= {MIN_PAGES}"), totals, ["_host"], F.col("subtree"), "inner")
+    common = join_small(counts.filter(f"subtree >= 0 and n >= {MIN_PAGES}"), totals, ["_host"], "inner")
     return common.filter(F.col("n") >= MIN_SHARE * F.col("pages")).groupBy("_host").agg(
         F.collect_list("subtree").alias("_template"))
 
@@ -156,7 +156,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     without text, gives the empty string.  Markup that the page's end cuts off is dropped.
     """
     rows = pages.select("page_id", "url", text_or_empty(F.col("html")).alias("html"), host_of(F.col("url")).alias("_host"))
-    return join_spread(rows, site_templates(pages), ["_host"], F.col("page_id")).select(
+    return join_small(rows, site_templates(pages), ["_host"]).select(
         "page_id", "url", _main_text("html", "_template").alias("text"))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import BROADCAST_ROWS, join_spread, let, settled, sha256_of, text_or_empty
+from keyshift.llm.common import BROADCAST_ROWS, join_small, let, settled, sha256_of, text_or_empty
 from keyshift.sources.store import read_table
 
 # The kinds, in the order of their spans at one position, with their patterns.
@@ -138,7 +138,7 @@ def _discovered(found: DataFrame) -> DataFrame:
             break
         # A token in several trusted contexts is doubted only if all of them are wrong.
         doubt = F.exp(F.sum(F.log(1 - F.col("precision"))))
-        learnt = settled(join_spread(edges, trusted, ["context"], F.col("value"), "inner").groupBy("value", "kind").agg(
+        learnt = settled(join_small(edges, trusted, ["context"], "inner").groupBy("value", "kind").agg(
             (1 - doubt).alias("score")).filter(F.col("score") >= MIN_SCORE).join(
             seeds.select("value"), "value", "left_anti"))
     return learnt.groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
@@ -158,7 +158,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
         "doc_id", "text_hash", _known(F.col("text")).alias("known"), _unknown(F.col("text")).alias("unknown")))
     places = found.select("doc_id", "text_hash", F.explode_outer("unknown").alias("t")).filter("t is not null").select(
         "doc_id", "text_hash", "t.start", "t.end", "t.value")
-    learnt = join_spread(places, _discovered(found), ["value"], F.struct("doc_id", "start"), "inner").groupBy(
+    learnt = join_small(places, _discovered(found), ["value"], "inner").groupBy(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("start", "kind", "end")).cast(_SPANS).alias("learnt"))
     known = F.array_sort(F.transform("known", lambda t: F.struct(t["start"], t["kind"], t["end"])).cast(_SPANS))

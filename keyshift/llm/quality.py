@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import join_spread, settled, text_or_empty, with_library
+from keyshift.llm.common import join_small, settled, text_or_empty, with_library
 from keyshift.sources.store import read_table
 
 MAX_TRAINING = 20_000
@@ -151,13 +151,13 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     overall = min(max(overall, 1e-4), 1 - 1e-4)
     sites = _shrunk(sections.groupBy("_site").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn(
         "overall", F.lit(overall)), "overall").select("_site", F.col("share").alias("site_share"))
-    levels = _shrunk(settled(join_spread(sections, sites, ["_site"], F.col("_section"), "inner")), "site_share")
+    levels = _shrunk(settled(join_small(sections, sites, ["_site"], "inner")), "site_share")
     bound = F.lit(MAX_SITE_WEIGHT)
     shift = F.greatest(-bound, F.least(bound, _logit(F.col("share")) - float(np.log(overall / (1 - overall)))))
     prior = levels.select("_site", "_section", shift.alias("_shift"))
     kept = [c for c in documents.columns if c not in ("log_odds", "rejected")]
     scored = documents.select(*kept, site.alias("_site"), section.alias("_section"), text_odds.alias("_odds"))
-    return join_spread(scored, prior, ["_site", "_section"], F.xxhash64("text")).select(
+    return join_small(scored, prior, ["_site", "_section"]).select(
         *kept, (F.col("_odds") + F.col("_shift")).alias("log_odds"), (F.col("_odds") + F.col("_shift") > 0).alias("rejected"))
 
 

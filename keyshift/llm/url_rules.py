@@ -7,7 +7,7 @@ segments in which segments with digits are wildcards.  Branches below one
 parent whose blocked share does not differ from that of all its branches
 merge into a wildcard as well.  A template is then rejected when nearly all
 its rule-labelled pages are blocked, after smoothing with the host's share,
-itself smoothed with that of all hosts.
+itself smoothed with that of all hosts.  Templates without a blocked page stay.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import ascii_lower, join_spread, settled
+from keyshift.llm.common import ascii_lower, join_small, settled
 from keyshift.sources.store import read_table
 
 
@@ -82,7 +82,7 @@ def _merged(tree: DataFrame) -> DataFrame:
         parents = branches.groupBy(*above).agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("share"))
         spread = F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share")))
         alike = F.abs(F.col("k") - F.col("n") * F.col("share")) <= MERGE_ERRORS * spread
-        named = join_spread(branches, parents, above, F.col(level), "inner").select(
+        named = join_small(branches, parents, above, "inner").select(
             *above, level, F.when(alike & (F.col(level) != ""), "*").otherwise(F.col(level)).alias(merged))
         tree = tree.join(named, [*above, level])
         above.append(merged)
@@ -102,7 +102,7 @@ def _rejected(pages: DataFrame) -> DataFrame:
     hosts = tree.groupBy("_host").agg(share(F.lit(overall)).alias("host_share"))
     templates = tree.groupBy(*merged).agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     purity = (F.col("blocked") + PRIOR_PAGES * F.col("host_share")) / (F.col("labelled") + PRIOR_PAGES)
-    pure = join_spread(templates, hosts, ["_host"], F.struct(*merged), "inner").filter(purity >= REJECT_SHARE)
+    pure = join_small(templates, hosts, ["_host"], "inner").filter((F.col("blocked") > 0) & (purity >= REJECT_SHARE))
     return tree.join(pure.select(*merged), merged).select("_host", *LEVELS).distinct()
 
 
@@ -121,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         _fitting(F.col("_host"), F.col("path"), rules, "verdict").alias("_verdict"), segments.alias("_segments"),
     ).select("*", *[F.coalesce(F.get("_segments", F.lit(i)), F.lit("")).alias(level) for i, level in enumerate(LEVELS)])
     rejected = _rejected(judged).withColumn("_rejected", F.lit(True))
-    return join_spread(judged, rejected, ["_host", *LEVELS], F.col("page_id")).select(
+    return join_small(judged, rejected, ["_host", *LEVELS]).select(
         "page_id", F.col("_host").alias("host"), "path", "rule",
         F.coalesce("_verdict", F.when(F.col("_rejected"), "block"), F.lit("allow")).alias("verdict"))
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshift.llm.common import join_spread, settled, with_library
+from keyshift.llm.common import join_small, settled, with_library
 from keyshift.llm.grouping import compare_groups, components, shared_keys
 from keyshift.sources.store import read_table
 
@@ -131,9 +131,9 @@ def linked_vectors(embeddings: DataFrame, cosine: float = MIN_COSINE) -> DataFra
         F.coalesce("component", "node").alias("component"))
     counted = settled(counted)
     least = counted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = join_spread(counted, least, ["component"], F.col("node"), "inner").select("node", "n_links", "component_id")
+    named = join_small(counted, least, ["component"], "inner").select("node", "n_links", "component_id")
     vectors = embeddings.select("vec_id", F.when(usable, F.xxhash64("label", "embedding")).alias("node"))
-    return join_spread(vectors, named, ["node"], F.col("vec_id")).select(
+    return join_small(vectors, named, ["node"]).select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"))
 
