@@ -5,6 +5,8 @@ merged in the order of the vocabulary's merge list.  The ranks of all
 neighbouring pairs are the leaves of a segment tree whose nodes keep the
 smallest (rank, position), so the root names the next merge and each merge
 updates three leaves: a word of n bytes costs n log n, however long it is.
+The trees of many short words are kept side by side in arrays, which merge one pair
+of each word at a time; each distinct word is merged once while a worker remembers it.
 
 The vocabulary file (JSON of the tokenizers library, byte-level BPE) is read
 once by the driver and sent to the executors; its size does not depend on the data.
@@ -14,8 +16,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # How the byte-level scheme cuts a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
+# Words of texts that are encoded together, new words whose trees are held side by side,
+# and bytes from which a word has a tree of its own.
+BATCH_WORDS, TREES, LONG_WORD = 200_000, 5_000, 64
 _NONE = 1 << 62
 
 
@@ -54,19 +60,25 @@ class BytePairs:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._merges[ids[left], ids[right]] = (rank, ids[left + right])
+        # The same merges by (left << 32 | right), ascending, for many pairs at a time.
+        ordered = sorted((left << 32 | right, rank) for (left, right), (rank, _) in self._merges.items())
+        self._pairs, self._ranks = np.array([*ordered, (_NONE, 0)], np.int64).T.copy()
+        self._results = np.zeros(len(spec["model"]["merges"]), np.int64)
+        for rank, result in self._merges.values():
+            self._results[rank] = result
         of_letter = {letter: b for b, letter in enumerate(letters)}
         self.tokens = {i: bytes(of_letter[c] for c in token) for token, i in ids.items()}
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens |= {i: token.encode() for token, i in self._added.items()}
         self._added_pattern = regex.compile("|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))) \
             if self._added else None
-        self._known: dict[str, tuple[int, ...]] = {}
+        # The ids of words met so far, four bytes each.
+        self._known: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        symbols = [self._byte_ids[b] for b in word.encode("utf-8", "replace")]
+    def _long_word(self, word: bytes) -> bytes:
+        """The ids of a word of two bytes or more."""
+        symbols = [self._byte_ids[b] for b in word]
         n = len(symbols)
-        if n < 2:
-            return tuple(symbols)
         merges, leaves = self._merges, 1 << (n - 1).bit_length()
         after, before = [*range(1, n), -1], [-1, *range(n - 1)]
         tree = [_NONE] * (2 * leaves)
@@ -104,31 +116,99 @@ class BytePairs:
                 put(i, _NONE)
             if before[i] >= 0:
                 put(before[i], key(before[i], i))
-        return tuple(s for s in symbols if s >= 0)
-
-    def _plain(self, text: str) -> list[int]:
-        known, parts = self._known, []
-        for word in WORDS.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = self._word(word)
-                if len(word) < 64:
-                    known[word] = ids
-            parts.append(ids)
-        return list(chain.from_iterable(parts))
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text; strings of added tokens become their own id."""
-        if self._added_pattern is None or not self._added_pattern.search(text):
-            return self._plain(text)
-        ids, at = [], 0
+        return np.array([s for s in symbols if s >= 0], np.int32).tobytes()
+
+    def _short_words(self, words: list[bytes], leaves: int) -> Iterator[bytes]:
+        """The ids of words of fewer than ``leaves`` bytes, a power of two.  The last place
+        of each row stays without a symbol and stands before the first and after the last."""
+        rows, places = np.arange(len(words)), np.arange(leaves)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        symbols = np.full((len(words), leaves), -1, np.int64)
+        symbols[places < sizes[:, None]] = np.array(self._byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        after = np.tile(np.r_[places[1:], leaves - 1], (len(words), 1))
+        before = np.tile(np.r_[leaves - 1, places[:-1]], (len(words), 1))
+
+        def keys(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+            pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+            at = np.searchsorted(self._pairs, pair)
+            return np.where(self._pairs[at] == pair, self._ranks[at] << 32 | place, _NONE)
+
+        tree = np.full((len(words), 2 * leaves), _NONE)
+        tree[:, leaves:-1] = keys(symbols[:, :-1], symbols[:, 1:], places[:-1])
+        width = leaves
+        while width > 1:
+            tree[:, width // 2:width] = np.minimum(tree[:, width:2 * width:2], tree[:, width + 1:2 * width:2])
+            width //= 2
+        while len(rows := rows[tree[rows, 1] != _NONE]):
+            root = tree[rows, 1]
+            i = root & 0xFFFFFFFF
+            j = after[rows, i]
+            following, previous = after[rows, j], before[rows, i]
+            symbols[rows, i] = merged = self._results[root >> 32]
+            symbols[rows, j] = -1
+            after[rows, i], before[rows, following] = following, i
+            node = leaves + np.stack([j, i, previous])
+            tree[rows, node[0]] = _NONE
+            tree[rows, node[1]] = keys(merged, symbols[rows, following], i)
+            tree[rows, node[2]] = keys(symbols[rows, previous], merged, previous)
+            for _ in range(leaves.bit_length() - 1):
+                node >>= 1
+                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        left = symbols >= 0
+        ids = symbols[left].astype(np.int32).tobytes()
+        return (ids[start:end] for start, end in pairwise([0, *(4 * np.cumsum(left.sum(1))).tolist()]))
+
+    def _learn(self, words: Iterable[str]) -> None:
+        by_leaves: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            raw = word.encode("utf-8", "replace")
+            if len(raw) < LONG_WORD:
+                by_leaves.setdefault(1 << len(raw).bit_length(), []).append((word, raw))
+            else:
+                self._known[word] = self._long_word(raw)
+        for leaves, group in by_leaves.items():
+            for part in batched(group, TREES):
+                self._known.update(zip((w for w, _ in part), self._short_words([raw for _, raw in part], leaves)))
+
+    def _cut(self, text: str) -> list[str]:
+        """The text's words; strings of added tokens are words of their own."""
+        if self._added_pattern is None:
+            return WORDS.findall(text)
+        words, at = [], 0
         for found in self._added_pattern.finditer(text):
-            ids += self._plain(text[at:found.start()])
-            ids.append(self._added[found[0]])
+            words += [*WORDS.findall(text[at:found.start()]), found[0]]
             at = found.end()
-        return ids + self._plain(text[at:])
+        return words + WORDS.findall(text[at:])
+
+    def _encode_cut(self, texts: list[list[str]]) -> list[np.ndarray]:
+        known = self._known
+        new = set().union(*texts).difference(known)
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = set().union(*texts)
+        known.update((content, np.int32(i).tobytes()) for content, i in self._added.items())
+        new.difference_update(self._added)
+        self._learn(new)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in texts]
+        for word in new:
+            if len(word) >= LONG_WORD:
+                del known[word]
+        return ids
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; strings of added tokens become their own id."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self._cut(text))
+            size += len(held[-1])
+            if size >= BATCH_WORDS:
+                yield from self._encode_cut(held)
+                held, size = [], 0
+        yield from self._encode_cut(held)
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of one text."""
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids) -> str:
         """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
@@ -152,8 +232,7 @@ def encode(documents: DataFrame, path: str | None = None, text: str = "text", id
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        pairs = loaded_pairs(vocabulary.value)
-        return pd.Series([np.array(pairs.encode(t), dtype=np.int32) for t in texts])
+        return pd.Series([*loaded_pairs(vocabulary.value).encode_all(texts)], dtype=object)
 
     return documents.withColumn(ids, encoded(text_or_empty(F.col(text))))
 

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from keyshift.llm import byte_pairs, chat_format, language_model, page_text, quality, url_rules
 
-ODD_TEXTS = ["<|endoftext|>a <|endoftext|> b", "  x  \n\n y\t z", "don't you'll I'D", "é😀日本語 ½", "a" * 3000, "", None, "\x00\x7f\xa0"]
+ODD_TEXTS = ["<|endoftext|>a <|endoftext|> b", "  x  \n\n y\t z", "don't you'll I'D", "é😀日本語 ½", "a" * 3000, "", None, "\x00\x7f\xa0",
+             " ".join(("there" * 15)[:n] for n in range(75))]
 
 
 def test_byte_pairs_equal_the_library_and_round_trip(spark):
