@@ -12,7 +12,7 @@ from keyshift.streaming import feed as streams
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = read_table(spark, root, name).schema
-    return streams.file_stream(spark, table_path(root, name), schema, max_files=1)
+    return streams.file_stream(spark, table_path(root, name), schema)
 
 
 def feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
