@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyshift.operators.sequence import ordered_positions, with_previous
@@ -128,16 +128,17 @@ def entity_latest_values(facts: DataFrame, log: DataFrame, as_of: datetime | Non
 
     Latest by date_activated, ties to the higher batch id.  Output:
     key_element_id, stat_id, batch_log_id, date_activated, stat_value,
-    n_values.  With ``as_of``, the value as it stood then.  The winner is
-    an aggregation (``max_by``), so a hot entity is reduced per task.
+    n_values (as in :func:`values_per_batch`).  With ``as_of``, the value as
+    it stood then.  Each task drops rows of batches that a later one replaces
+    before the facts are shuffled, once, by entity and statistic.
     """
-    per_batch = values_per_batch(facts, log, as_of)
-    best = per_batch.groupBy("key_element_id", "stat_id").agg(F.max_by(
-        F.struct("batch_log_id", "date_activated", "stat_value", "n_values"),
-        F.struct("date_activated", "batch_log_id"),
-    ).alias("_w"))
-    return best.select("key_element_id", "stat_id", "_w.batch_log_id", "_w.date_activated",
-                       "_w.stat_value", "_w.n_values")
+    pair = ["key_element_id", "stat_id"]
+    newest_first = Window.partitionBy(*pair).orderBy(F.desc("date_activated"), F.desc("batch_log_id"))
+    latest = facts.select(*FACT_KEYS, "stat_value").join(activated_batches(log, as_of), "batch_log_id").withColumn(
+        "_rank", F.rank().over(newest_first)).filter("_rank = 1")
+    batch = [*pair, "batch_log_id", "date_activated"]
+    return latest.groupBy(*batch, "stat_value").agg(F.count(F.lit(1)).alias("_n")).groupBy(*batch).agg(
+        F.max("stat_value").alias("stat_value"), F.count(F.lit(1)).cast("bigint").alias("n_values"))
 
 
 def entity_profile_pivot(latest: DataFrame, stat_ids: Sequence[int], prefix: str = "s") -> DataFrame:

@@ -4,228 +4,105 @@ Consolidation moves values from an atomic batch into later batches; those
 moves form a directed graph of batch ids, far smaller than the rows that
 define it (one edge per distinct pair of batches).
 
-Two exact strategies, chosen by the size of that edge list:
-
-* ``sharded``: up to ``max_local_edges`` edges, the edge list is copied to a
-  few shards (``explode``, no join) and cogrouped with the source nodes
-  hashed to each shard.  Each shard task finds every node's longest path
-  once (a topological pass) and runs a breadth-first search per source
-  node it owns, with numpy over a compressed adjacency list.  Work is the
-  size of the reachable set times the out-degree, spread over the shards;
-  memory per task is the edge list plus one flag per node.
-* ``squaring``: beyond that, a table of ``(src, dst, len)`` pairs, ``len``
-  the longest known path, is joined with itself on the middle node and
-  merged by ``max(len)``.  After round k every path of up to 2^k edges is
-  counted.  It needs no task to hold the graph, but its join grows with the
-  cube of the node count on deep graphs, so it is the fallback.
-
-Each squaring round is checkpointed to cut the lineage; the driver reads one
-row of counts per round, no graph data.
+One pass finds every node's longest path.  Then each task takes a fixed number
+of target nodes and keeps one small bitset per node: which of these targets it
+reaches.  So the number of tasks grows with the graph, and the results of the
+tasks add up.  A task holds the distinct edges and ``block / 8`` bytes a node.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest edge list a shard task may hold (two int64 columns, ~16 bytes an edge).
-MAX_LOCAL_EDGES = 20_000_000
-# Shards of the sharded search, each with its own copy of the edge list.
-MAX_SHARDS = 32
-SOURCES_PER_SHARD = 500
-# Largest node count for which a shard keeps one reach bitset per node
-# (nodes^2 / 8 bytes: 128 MB at this bound, per task, and an executor runs
-# several tasks at once); beyond it, one search per source.
-MAX_BITSET_NODES = 32_768
-
-
-class CycleError(ValueError):
-    """The link graph has a cycle, so longest paths are not defined."""
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    # Reliable checkpoint into the session's checkpoint folder.
-    return df.checkpoint(eager=True)
-
-
-def longest_paths(edges: DataFrame, src: str = "src", dst: str = "dst",
-                  max_rounds: int = 64) -> DataFrame:
-    """Every pair joined by a path of one or more edges, with ``len``, the
-    edge count of the longest such path.  Raises :class:`CycleError` when a
-    node reaches itself."""
-    pairs = _cut(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
-        F.col(src).alias("src"), F.col(dst).alias("dst")).distinct().withColumn("len", F.lit(1)))
-    seen = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("len"), F.lit(0))).first()
-    for _ in range(max_rounds):
-        if not pairs.filter(F.col("src") == F.col("dst")).isEmpty():
-            raise CycleError("a batch reaches itself through consolidation links")
-        tail = pairs.select(F.col("src").alias("_mid"), F.col("dst").alias("_end"),
-                            F.col("len").alias("_tail"))
-        longer = pairs.join(tail, F.col("dst") == F.col("_mid")).select(
-            "src", F.col("_end").alias("dst"), (F.col("len") + F.col("_tail")).alias("len"))
-        merged = _cut(pairs.unionByName(longer).groupBy("src", "dst").agg(F.max("len").alias("len")))
-        now = merged.agg(F.count(F.lit(1)), F.coalesce(F.sum("len"), F.lit(0))).first()
-        pairs = merged
-        # Pairs are only added and lengths only grow: equal totals mean no change.
-        if tuple(now) == tuple(seen):
-            return pairs
-        seen = now
-    raise CycleError("path lengths did not settle; the graph has a cycle")
-
-
-def _shard_task():
-    """The per-shard search; nested so it travels to the Python workers by value."""
-
-    def _csr(src: np.ndarray, dst: np.ndarray):
-        """Node ids, and the edges as a compressed adjacency list over node indexes."""
-        nodes, inv = np.unique(np.concatenate([src, dst]), return_inverse=True)
-        s, d = inv[: len(src)], inv[len(src):]
-        order = np.argsort(s, kind="stable")
-        starts = np.searchsorted(s[order], np.arange(len(nodes) + 1))
-        return nodes, s, d, d[order], starts
-
-    def _ranges(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-        """The concatenated index ranges ``lo[i]:hi[i]``."""
-        counts = hi - lo
-        return np.repeat(hi - counts.cumsum(), counts) + np.arange(int(counts.sum()))
-
-    def _heights(n: int, s: np.ndarray, d: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Edges on the longest path out of every node, peeling sinks level by level."""
-        out_deg = np.diff(starts)
-        height = np.zeros(n, dtype=np.int64)
-        # Reverse adjacency, to find the parents of each finished level.
-        rorder = np.argsort(d, kind="stable")
-        rparents = s[rorder]
-        rstarts = np.searchsorted(d[rorder], np.arange(n + 1))
-        remaining = out_deg.copy()
-        level = np.flatnonzero(remaining == 0)
-        done = len(level)
-        depth = 0
+from keyshift.session import scratch_root
+
+# Target nodes per task: a multiple of 64.
+TARGETS_PER_TASK = 1024
+# Edges whose bitsets a task combines at a time.
+EDGES_AT_A_TIME = 65_536
+
+
+def _tasks(block: int):
+    """The two Python steps; nested so they travel to the workers by value."""
+
+    def numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct node ids, and the edges' ends as places among them."""
+        nodes, ends = np.unique(edges[["src", "dst"]].to_numpy(np.int64).ravel(), return_inverse=True)
+        return nodes, ends[::2], ends[1::2]
+
+    def with_height(edges: pd.DataFrame) -> pd.DataFrame:
+        """The edges with the length of the longest path out of their source."""
+        nodes, src, dst = numbered(edges)
+        by_dst = np.argsort(dst, kind="stable")
+        parents, starts = src[by_dst], np.searchsorted(dst[by_dst], np.arange(len(nodes) + 1))
+        pending = np.bincount(src, minlength=len(nodes))
+        height = np.full(len(nodes), -1, np.int32)
+        level, depth = np.flatnonzero(pending == 0), 0
         while len(level):
-            idx = _ranges(rstarts[level], rstarts[level + 1])
-            if len(idx) == 0:
-                break
-            parents = rparents[idx]
-            np.subtract.at(remaining, parents, 1)
-            depth += 1
-            cand = np.unique(parents)
-            level = cand[remaining[cand] == 0]
             height[level] = depth
-            done += len(level)
-        if done < n:
+            depth += 1
+            counts = starts[level + 1] - starts[level]
+            above = parents[np.repeat(starts[level + 1] - counts.cumsum(), counts) + np.arange(counts.sum())]
+            np.subtract.at(pending, above, 1)
+            above = np.unique(above)
+            level = above[pending[above] == 0]
+        if (height < 0).any():
             raise ValueError("a batch reaches itself through consolidation links")
-        return height
-
-    def _reach_from(start: int, targets: np.ndarray, starts: np.ndarray, seen: np.ndarray):
-        """(count, largest node index) of the nodes reachable from ``start`` by one or more edges."""
-        seen[:] = False
-        frontier = np.array([start])
-        found = []
-        while len(frontier):
-            idx = _ranges(starts[frontier], starts[frontier + 1])
-            if len(idx) == 0:
-                break
-            nxt = np.unique(targets[idx])
-            nxt = nxt[~seen[nxt]]
-            seen[nxt] = True
-            found.append(nxt)
-            frontier = nxt
-        if not found:
-            return 0, -1
-        reached = np.concatenate(found)
-        return len(reached), int(reached.max())
-
-    def _reach_bits(n: int, s: np.ndarray, d: np.ndarray, height: np.ndarray) -> np.ndarray:
-        """One bitset per node of the nodes it reaches, built level by level from
-        the sinks: a node's set is the union of its children and their sets."""
-        bits = np.zeros((n, (n + 63) // 64), dtype=np.uint64)
-        order = np.argsort(height[s], kind="stable")
-        es, ed = s[order], d[order]
-        bounds = np.searchsorted(height[es], np.arange(int(height.max()) + 2))
-        for h in range(1, int(height.max()) + 1):
-            lo, hi = bounds[h], bounds[h + 1]
-            if lo == hi:
-                continue
-            parents, children = es[lo:hi], ed[lo:hi]
-            step = np.argsort(parents, kind="stable")
-            parents, children = parents[step], children[step]
-            # About 32 MB of copied rows at a time; a parent split over two
-            # chunks is completed by the second |=.
-            chunk = max(1, (4 << 20) // bits.shape[1])
-            for c in range(0, len(parents), chunk):
-                ps, cs = parents[c:c + chunk], children[c:c + chunk]
-                contrib = bits[cs]
-                contrib[np.arange(len(cs)), cs // 64] |= np.uint64(1) << (cs % 64).astype(np.uint64)
-                first = np.flatnonzero(np.r_[True, ps[1:] != ps[:-1]])
-                bits[ps[first]] |= np.bitwise_or.reduceat(contrib, first, axis=0)
-        return bits
-
-    def _count_and_last(rows: np.ndarray, n: int):
-        """Set-bit count and highest set bit (or -1) of each bitset row."""
-        flags = np.unpackbits(rows.view(np.uint8), axis=1, bitorder="little")[:, :n]
-        counts = flags.sum(axis=1).astype(np.int64)
-        last = np.where(counts > 0, n - 1 - np.argmax(flags[:, ::-1], axis=1), -1)
-        return counts, last
-
-    def _shard_summary(owned: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        if owned.empty:
-            return pd.DataFrame({"src": [], "n_reachable": [], "height": [], "last": []})
-        nodes, s, d, targets, starts = _csr(edges["_from"].to_numpy(np.int64), edges["_to"].to_numpy(np.int64))
-        n = len(nodes)
-        height = _heights(n, s, d, starts)
-        mine = np.searchsorted(nodes, owned["src"].to_numpy(np.int64))
-        if n <= MAX_BITSET_NODES:
-            bits = _reach_bits(n, s, d, height)
-            counts, last = [], []
-            for lo in range(0, len(mine), 1024):
-                c, l = _count_and_last(bits[mine[lo:lo + 1024]], n)
-                counts.append(c)
-                last.append(l)
-            counts, last = np.concatenate(counts), np.concatenate(last)
-        else:
-            seen = np.zeros(n, dtype=bool)
-            pairs = [_reach_from(int(i), targets, starts, seen) for i in mine]
-            counts = np.array([c for c, _ in pairs], dtype=np.int64)
-            last = np.array([l for _, l in pairs], dtype=np.int64)
-        return pd.DataFrame({"src": nodes[mine], "n_reachable": counts,
-                             "height": height[mine].astype(np.int32), "last": nodes[last]})
-
-    return _shard_summary
+        return edges[["src", "dst"]].assign(height=height[src])
+
+    def reached_targets(edges: pd.DataFrame) -> pd.DataFrame:
+        """Per source, how many of the block's targets it reaches, and the largest."""
+        edges = edges.sort_values(["height", "src"], ignore_index=True)
+        nodes, src, dst = numbered(edges)
+        at = int(edges["block"].iat[0]) * block
+        targets = np.unique(dst)[at:at + block]
+        word, bit = np.divmod(np.arange(len(targets)), 64)
+        own = np.uint64(1) << bit.astype(np.uint64)
+        # A node's own bit is set at first, so that its parents inherit it.
+        bits = np.zeros((len(nodes), block // 64), np.uint64)
+        bits[targets, word] = own
+        heights = edges["height"].to_numpy()
+        levels = np.flatnonzero(heights[1:] != heights[:-1]) + 1
+        for start, end in pairwise(np.union1d(np.r_[levels, len(src)], np.arange(0, len(src), EDGES_AT_A_TIME))):
+            sources = src[start:end]
+            first = np.flatnonzero(np.r_[True, sources[1:] != sources[:-1]])
+            bits[sources[first]] |= np.bitwise_or.reduceat(bits[dst[start:end]], first, axis=0)
+        bits[targets, word] ^= own
+        height = np.zeros(len(nodes), np.int32)
+        height[src] = heights
+        hits = np.flatnonzero(bits.any(axis=1))
+        bits = bits[hits]
+        last_word = bits.shape[1] - 1 - np.argmax(bits[:, ::-1] != 0, axis=1)
+        top = bits[np.arange(len(hits)), last_word]
+        for shift in (1, 2, 4, 8, 16, 32):  # sets every bit below the highest
+            top |= top >> np.uint64(shift)
+        last = targets[last_word * 64 + np.bitwise_count(top).astype(np.int64) - 1]
+        return pd.DataFrame({"src": nodes[hits], "n_reachable": np.bitwise_count(bits).sum(axis=1).astype(np.int64),
+                             "height": height[hits], "last": nodes[last]})
+
+    return with_height, reached_targets
 
 
 def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst",
-                  max_local_edges: int = MAX_LOCAL_EDGES, shards: int | None = None) -> DataFrame:
+                  block: int = TARGETS_PER_TASK) -> DataFrame:
     """Per source node: n_reachable, height (longest path) and last (largest reachable id).
 
-    Fails when a node reaches itself (:class:`CycleError` from squaring,
-    an error of the shard task otherwise).  Uses the sharded search when
-    the distinct edge list has at most ``max_local_edges`` edges (a count
-    taken before choosing), repeated squaring otherwise.
+    Edges with a null end are ignored.  Fails when a node reaches itself, since
+    longest paths are then not defined.  ``block``, a multiple of 64, is the number
+    of targets per task.
     """
-    pairs = _cut(edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
-        F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst")).distinct())
-    n_edges = pairs.count()
-    if n_edges > max_local_edges:
-        return longest_paths(pairs).groupBy("src").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_reachable"),
-            F.max("len").cast("int").alias("height"),
-            F.max("dst").alias("last"))
-    sources = pairs.select("src").distinct()
-    if shards is None:
-        # Every shard holds a copy of the edge list, so their number follows
-        # the work (one per SOURCES_PER_SHARD sources), not the cluster size.
-        cores = pairs.sparkSession.sparkContext.defaultParallelism
-        shards = max(1, min(cores, MAX_SHARDS, -(-sources.count() // SOURCES_PER_SHARD)))
-    n_shards = shards
-    # Both shard keys are int: equal keys of different types hash apart.
-    owned = sources.withColumn(
-        "_shard", F.pmod(F.xxhash64("src"), F.lit(n_shards)).cast("int"))
-    # New column names: both cogroup sides come from ``pairs``, and shared
-    # attribute ids would let the planner drop one side's column.
-    copies = pairs.select(F.col("src").alias("_from"), F.col("dst").alias("_to"),
-                          F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("int"))).alias("_shard"))
-    return owned.groupBy("_shard").cogroup(copies.groupBy("_shard")).applyInPandas(
-        _shard_task(),
-        "src bigint, n_reachable bigint, height int, last bigint")
+    scratch_root(edges.sparkSession)
+    with_height, reached_targets = _tasks(block)
+    links = edges.select(F.col(src).cast("bigint").alias("src"), F.col(dst).cast("bigint").alias("dst")).dropna().distinct()
+    links = links.withColumn("graph", F.lit(0)).groupBy("graph").applyInPandas(
+        with_height, "src bigint, dst bigint, height int").checkpoint()
+    blocks = -(-links.select("dst").distinct().count() // block)
+    copies = links.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
+    return copies.groupBy("block").applyInPandas(
+        reached_targets, "src bigint, n_reachable bigint, height int, last bigint").groupBy("src").agg(
+        F.sum("n_reachable").alias("n_reachable"), F.max("height").alias("height"), F.max("last").alias("last"))

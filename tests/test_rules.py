@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -277,27 +279,50 @@ def _brute_reach(edges):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["bitsets", "searches", "squaring"])
-def test_reach_matches_brute_force(spark, monkeypatch, strategy):
+def _reach(df, **options):
+    return {r.src: (r.n_reachable, r.height, r.last) for r in graph.reach_summary(df, **options).collect()}
+
+
+def test_reach_matches_brute_force(spark):
     # A diamond, a long chain, repeated and null links, and a node with a
     # lower id downstream.
     edges = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (6, 7), (7, 8), (1, 8), (1, 2),
              (10, 4), (20, 9), (9, 3), (30, None), (None, 31)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    limit = 0 if strategy == "squaring" else graph.MAX_LOCAL_EDGES
-    if strategy == "searches":
-        monkeypatch.setattr(graph, "MAX_BITSET_NODES", 0)
-    got = {r.src: (r.n_reachable, r.height, r.last)
-           for r in graph.reach_summary(df, max_local_edges=limit, shards=3).collect()}
-    assert got == _brute_reach([(a, b) for a, b in edges if a is not None and b is not None])
+    assert _reach(df) == _brute_reach([(a, b) for a, b in edges if a is not None and b is not None])
+    assert _reach(df.limit(0)) == {}
+
+
+def test_reach_adds_up_over_blocks_of_targets(spark):
+    random = Random(1)
+    edges = [(a, random.randrange(a + 1, min(a + 40, 301))) for a in range(300) for _ in range(2)]
+    ids = {n: n * 7919 % 1009 for n in range(301)}  # ids in no order along the paths
+    edges = [(ids[a], ids[b]) for a, b in edges]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = _reach(df, block=64)
+    assert got == _reach(df)
+    succ = {}
+    for a, b in edges:
+        succ.setdefault(a, set()).add(b)
+    for start in list(succ)[::29]:
+        reach, todo = set(), [start]
+        while todo:
+            new = succ.get(todo.pop(), set()) - reach
+            reach |= new
+            todo += new
+        assert got[start][0] == len(reach) and got[start][2] == max(reach)
 
 
-@pytest.mark.parametrize("strategy", ["sharded", "squaring"])
-def test_reach_refuses_a_cycle(spark, strategy):
+def test_reach_of_many_nodes(spark):
+    # Every node links to its half, so it reaches one node per binary digit after the first.
+    df = spark.range(2, 40_001).select(F.col("id").alias("src"), F.expr("id div 2").alias("dst"))
+    assert _reach(df) == {n: (n.bit_length() - 1, n.bit_length() - 1, n // 2) for n in range(2, 40_001)}
+
+
+def test_reach_refuses_a_cycle(spark):
     df = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")
-    limit = 0 if strategy == "squaring" else graph.MAX_LOCAL_EDGES
-    with pytest.raises(Exception, match="reaches itself|cycle"):
-        graph.reach_summary(df, max_local_edges=limit, shards=2).collect()
+    with pytest.raises(Exception, match="reaches itself"):
+        graph.reach_summary(df).collect()
 
 
 def test_unpad_keeps_spaces_before_a_final_line_break(spark):
@@ -317,3 +342,17 @@ def test_attach_batch_keeps_the_salt_in_the_shuffle_key(spark):
         assert sorted(tuple(r)[:3] for r in joined.collect()) == [(1, 5, 9), (2, None, None)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_latest_values_shuffle_the_facts_once_after_the_join(spark):
+    money = spark.createDataFrame([(1, 1, 1, Decimal("2.00"))],
+                                  "key_element_id bigint, stat_id int, batch_log_id int, stat_value decimal(16,2)")
+    log = spark.createDataFrame([(1, datetime(2020, 1, 1))], "batch_log_id int, date_activated timestamp_ntz")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = facts.entity_latest_values(money, log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 3  # the join's two sides, then the facts
+    assert "WindowGroupLimit" in plan
