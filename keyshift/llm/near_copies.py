@@ -7,11 +7,12 @@ sketch when they are similar in content and in sequence.  Documents that share
 one are candidates.
 
 Within a group of candidates, similarities are estimated from small
-signatures, and only the pairs of a maximum spanning tree and each document's
-closest partners go on: whatever the threshold, the tree connects what all
-pairs would connect, and the number of pairs stays in proportion to that of
-documents.  Each pair is then aligned k-mer by k-mer within a band.  The
-similarity is the share of aligned k-mers among all k-mers of both.
+signatures.  The likeliest pairs are aligned first, k-mer by k-mer within a
+band: those of a maximum spanning tree and each document's closest partners.
+They usually connect all that belongs together.  Estimates err and ignore the
+order of the text, so further rounds align candidates that are still apart,
+the last one all of them.  The similarity is the share of aligned k-mers among
+all k-mers of both.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ SKETCHES = 12
 SLOTS = 256
 # Estimates below this are no candidates: six standard errors under the threshold.
 MIN_ESTIMATE = 0.65
-# Closest partners aligned besides the spanning tree.
-PARTNERS = 2
+# Closest partners that each document is aligned with besides the spanning tree, by round.
+# From the second round on only those that are still apart count; the last takes them all.
+PARTNERS = (2, 8, None)
 
 
 class _WordHashes(dict):
@@ -100,21 +102,32 @@ def sketch(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(keys, np.uint64).view(np.int64), signature
 
 
-def _chosen_pairs(signatures: np.ndarray, first: np.ndarray | None) -> set[tuple[int, int]]:
-    """Pairs worth aligning: a maximum spanning forest of the estimated similarities and each
-    member's closest partners.  With ``first``, only pairs across the two parts count."""
+def _estimates(signatures: np.ndarray, component: np.ndarray) -> np.ndarray:
+    """Estimated similarities of all members in different components; -1 within one."""
     n = len(signatures)
-    used = signatures > 0
-    alike = np.empty((n, n), np.float32)
-    for i in range(n):
-        same = ((signatures == signatures[i]) & used[i]).sum(1)
-        alike[i] = same / np.maximum((used | used[i]).sum(1), 1)
-    if first is not None:
-        alike[first[:, None] == first[None, :]] = -1
-    np.fill_diagonal(alike, -1)
+    used = (signatures > 0).astype(np.float32)
+    counts = used.sum(1)
+    alike = np.full((n, n), -1, np.float32)
+    # Members of the largest component only meet those of others.
+    names, sizes = np.unique(component, return_counts=True)
+    for i in np.flatnonzero(component != names[np.argmax(sizes)]):
+        # Used slots are odd, so 2 equals none.
+        same = np.packbits(signatures == np.where(signatures[i] > 0, signatures[i], np.uint16(2)), axis=1)
+        either = counts + counts[i] - used @ used[i]
+        alike[i] = alike[:, i] = np.bitwise_count(same).sum(1) / np.maximum(either, 1)
+    alike[component[:, None] == component[None, :]] = -1
+    return alike
+
+
+def _chosen_pairs(alike: np.ndarray, partners: int | None) -> np.ndarray:
+    """Pairs worth aligning: a maximum spanning forest of the estimated similarities and each
+    member's closest ``partners``, or all candidates."""
+    n = len(alike)
+    if partners is None or partners >= n - 1:
+        return np.argwhere(np.triu(alike >= MIN_ESTIMATE))
     pairs = set()
-    for i, partners in enumerate(np.argpartition(-alike, min(PARTNERS, n - 1), axis=1)[:, :PARTNERS]):
-        pairs.update((min(i, j), max(i, j)) for j in partners.tolist() if alike[i, j] >= MIN_ESTIMATE)
+    for i, closest in enumerate(np.argpartition(-alike, partners, axis=1)[:, :partners]):
+        pairs.update((min(i, j), max(i, j)) for j in closest.tolist() if alike[i, j] >= MIN_ESTIMATE)
     left = np.ones(n, bool)
     best, source = np.full(n, -1, np.float32), np.zeros(n, int)
     for _ in range(n):
@@ -124,14 +137,22 @@ def _chosen_pairs(signatures: np.ndarray, first: np.ndarray | None) -> set[tuple
         left[i] = False
         closer = alike[i] > best
         best[closer], source[closer] = alike[i][closer], i
-    return pairs
+    return np.array(sorted(pairs), int).reshape(-1, 2)
 
 
-def _compare(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
-    nodes = group["node"].to_numpy()
-    signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SLOTS)
-    pairs = np.array(sorted(_chosen_pairs(signatures, first)), int).reshape(-1, 2)
-    return pd.DataFrame({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
+def _comparison(partners: int | None):
+    def compare(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
+        nodes, component = group["node"].to_numpy(), group["component"].to_numpy()
+        signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SLOTS)
+        if (component == component[0]).all():
+            return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
+        alike = _estimates(signatures, component)
+        if first is not None:
+            alike[first[:, None] == first[None, :]] = -1
+        pairs = _chosen_pairs(alike, partners)
+        ends = np.sort(nodes[pairs], axis=1)
+        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
+    return compare
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = MIN_SIMILARITY) -> float:
@@ -201,19 +222,41 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
         F.first("keys").alias("keys"), F.first("signature").alias("signature")))
     keyed = contents.select(F.col("content").alias("node"), F.explode("keys").alias("key"))
     members = shared_keys(keyed, "key", "node").join(contents.select(F.col("content").alias("node"), "signature"), "node")
-    pairs = settled(compare_groups(members, "key", "node", "a bigint, b bigint", _compare).distinct())
-
-    # Texts are read again for the documents in pairs only, one per content.
-    sources = settled(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(
-        contents.select("content", "source"), "content").select("content", "source.*"))
-    near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
-    texts = settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
-                                   & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
-        near["content"], sequence(documents["text"]).alias("kmers")))
-    one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
-    links = pairs.join(one, "a").join(other, "b").filter(similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b")
-
-    groups = components(links).withColumnRenamed("node", "content")
+    members = settled(members.withColumn("component", F.col("node")))
+
+    def aligned(pairs: DataFrame) -> DataFrame:
+        """The pairs that are near copies.  Texts are read again for their documents only, one per content."""
+        sources = settled(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(
+            contents.select("content", "source"), "content").select("content", "source.*"))
+        near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
+        texts = settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
+                                       & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
+            near["content"], sequence(documents["text"]).alias("kmers")).dropDuplicates(["content"]))
+        one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
+        return settled(pairs.join(one, "a").join(other, "b").filter(
+            similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b"))
+
+    links = tried = groups = None
+    for partners in PARTNERS:
+        pairs = compare_groups(members, "key", "node", "a bigint, b bigint", _comparison(partners)).distinct()
+        pairs = settled(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        found = aligned(pairs)
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        if groups is None or not found.isEmpty():
+            groups = settled(components(links))
+        if partners is None:
+            break
+        # Groups whose members are all connected, or were all aligned with each other, are done.
+        members = join_small(members.drop("component"), groups, ["node"]).withColumn(
+            "component", F.coalesce("component", "node"))
+        is_open = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
+            "least < most").select("key")
+        members = settled(join_small(members.filter(F.col("n") > partners + 1), is_open, ["key"], "inner"))
+        if members.isEmpty():
+            break
+
+    groups = groups.withColumnRenamed("node", "content")
     named = contents.select("content", "first_id").join(groups, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     classes = named.groupBy("component").agg(F.min("first_id").alias("class_id"))

@@ -71,6 +71,15 @@ def test_near_copies_match_brute_force(spark, monkeypatch, broadcast_rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in sets if root(i) == i)
 
 
+def test_near_copies_among_reordered_texts(spark):
+    # Rotations of a text hold the same words and look closer than its real near copy does.
+    words = [f"w{i}" for i in range(400)]
+    copy = ["changed" if i % 57 == 20 else w for i, w in enumerate(words)]
+    texts = [" ".join(t[cut:] + t[:cut]) for t in (words, copy) for cut in range(0, 400, 50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(df).collect()} == {i: i % 8 for i in range(16)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((15, 24))
