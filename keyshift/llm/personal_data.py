@@ -37,12 +37,11 @@ _MARK = "\u0001"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 _TOKENS = "array<struct<value:string,context:string,kind:int,start:int,end:int>>"
 
-# Bootstrapping: distinct known identifiers a context needs, the share of a context's
-# tokens that must be of the kind, the score a token needs, and the rounds of scoring.
+# Bootstrapping: distinct identifiers, known or learnt, that a context needs, the share of
+# a context's tokens that must be of the kind, and the score a token needs.
 MIN_SUPPORT = 5
 MIN_PRECISION = 0.8
 MIN_SCORE = 0.8
-ROUNDS = 3
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -126,12 +125,13 @@ def _discovered(found: DataFrame) -> DataFrame:
     seeds = graph.filter("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
     sizes = graph.groupBy("context").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SUPPORT)
     edges = graph.select("context", "value")
-    learnt = seeds.limit(0)
-    for _ in range(ROUNDS):
+    learnt, before, now = seeds.limit(0), None, ()
+    # Scores only rise, in steps of a thousandth, so this ends once nothing more is learnt.
+    while now != before:
         scores = seeds.unionByName(learnt)
         support = edges.join(scores, "value").groupBy("context", "kind").agg(
-            F.sum("score").alias("mass"), F.sum((F.col("score") == 1.0).cast("int")).alias("seeds"))
-        trusted = settled(support.filter(F.col("seeds") >= MIN_SUPPORT).join(sizes, "context").select(
+            F.sum("score").alias("mass"), F.count(F.lit(1)).alias("found"))
+        trusted = settled(support.filter(F.col("found") >= MIN_SUPPORT).join(sizes, "context").select(
             "context", "kind", F.least(F.col("mass") / F.col("n"), F.lit(0.999)).alias("precision"),
         ).filter(F.col("precision") >= MIN_PRECISION))
         if trusted.isEmpty():
@@ -139,8 +139,9 @@ def _discovered(found: DataFrame) -> DataFrame:
         # A token in several trusted contexts is doubted only if all of them are wrong.
         doubt = F.exp(F.sum(F.log(1 - F.col("precision"))))
         learnt = settled(join_small(edges, trusted, ["context"], "inner").groupBy("value", "kind").agg(
-            (1 - doubt).alias("score")).filter(F.col("score") >= MIN_SCORE).join(
+            F.round(1 - doubt, 3).alias("score")).filter(F.col("score") >= MIN_SCORE).join(
             seeds.select("value"), "value", "left_anti"))
+        before, now = now, tuple(learnt.agg(F.count(F.lit(1)), F.sum(F.round(F.col("score") * 1000).cast("bigint"))).first())
     return learnt.groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
 
 

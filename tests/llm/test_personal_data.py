@@ -58,6 +58,17 @@ def test_learns_identifiers_from_contexts(spark):
     assert clean[0] == "Please call him. His email is [EMAIL] thanks"
 
 
+def test_learnt_identifiers_support_further_contexts(spark):
+    # Made-up addresses.  Only the first context has regular ones; each other adds one local address.
+    texts = [f"please write to user{i}@example.com now" for i in range(60)]
+    texts += [f"please write to local{i}@intern now" for i in range(10)]
+    texts += [f"please {verb} as local{i}@intern now" for k, verb in enumerate(["enter", "reply", "sign", "post", "vote", "call"], 1)
+              for i in range(k, k + 10)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["learnt"] for r in personal_data.personal_data(df).collect()}
+    assert [i for i, spans in sorted(got.items()) if len(spans) != 1] == list(range(60))
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     df = spark.createDataFrame([(1, "a@example.com b@example.com", 27), (1, "a@example.com b@example.com", 27), (None, None, None)],
                                "doc_id bigint, text string, n_chars bigint")
