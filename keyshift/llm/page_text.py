@@ -1,11 +1,11 @@
 """Extract the main text of web pages.
 
 Menus, footers, forms, scripts, adverts, notices and reader comments go by
-their element or class name.  Where a page marks its article (``article`` or
-``main``), the rest of that element is the text.  Where it doesn't, what the
-site repeats goes as well: every element's subtree is hashed bottom-up, the
-hashes are counted per host, and subtrees that recur on many pages of a host
-are its template.
+their element or class name.  What the site repeats goes as well, inside an
+article too: every element's subtree is hashed bottom-up, the hashes are
+counted per host, and subtrees that recur on many pages of a host are its
+template.  Where a page marks its article (``article`` or ``main``), the rest
+of that element is the text, elsewhere the rest of the page.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class _Element:
 
 def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page without the subtrees in ``template``, and the hashes of all
-    subtrees with text that lie outside an article."""
+    subtrees with text."""
     articles: list[str] = []
     others: list[str] = []
     seen: set[int] = set()
@@ -67,12 +67,12 @@ def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str
     def close() -> None:
         element = stack.pop()
         opened[element.tag] -= 1
-        if element.dropped or element.article or not element.children:
+        if element.dropped or not element.children:
             return
         digest = xxhash.xxh64_intdigest(repr((element.tag, element.children))) >> 1
         seen.add(digest)
         if digest in template:
-            del others[element.start:]
+            del (articles if element.article else others)[element.start:]
         else:
             stack[-1].children.append(digest)
 
@@ -81,7 +81,7 @@ def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str
         if top.dropped or not text:
             return
         (articles if top.article else others).append(text)
-        if not top.article and (words := text.strip()):
+        if words := text.strip():
             top.children.append(xxhash.xxh64_intdigest(words) >> 1)
 
     at, size = 0, len(source)
@@ -116,7 +116,7 @@ def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str
         dropped = top.dropped or tag in _NO_TEXT or tag == "header" and not article \
             or bool(named) and tag not in ("html", "body", *_ARTICLE)
         has_article |= article and not dropped
-        stack.append(_Element(tag, len(others), dropped, article))
+        stack.append(_Element(tag, len(articles if article else others), dropped, article))
         opened[tag] = opened.get(tag, 0) + 1
     while len(stack) > 1:
         close()
@@ -139,8 +139,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
     most as many as 1 / MIN_SHARE pages have subtrees."""
     with_library(pages.sparkSession)
     counted = pages.select(host_of(F.col("url")).alias("_host"), text_or_empty(F.col("html")).alias("html")).select(
-        "_host", F.explode_outer(F.concat(F.array(F.lit(-1)), _subtrees("html"))).alias("subtree"))
-    counts = counted.groupBy("_host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+        "_host", F.xxhash64("html").alias("page"), F.explode_outer(F.concat(F.array(F.lit(-1)), _subtrees("html"))).alias("subtree"))
+    # Copies of a page count once, or their text would be taken for a template.
+    counts = counted.groupBy("_host", "subtree").agg(F.count_distinct("page").alias("n"))
     # The subtree -1 stands for the page itself.
     totals = counts.filter("subtree = -1").select("_host", F.col("n").alias("pages"))
     common = join_small(counts.filter(f"subtree >= 0 and n >= {MIN_PAGES}"), totals, ["_host"], "inner")

@@ -55,6 +55,15 @@ def test_main_text(spark):
     assert got == {0: "T&t foo bar x", 1: "", 2: "", 3: "cut off", 4: "text <b>"} | {10 + i: f"Own text {i}" for i in range(8)}
 
 
+def test_main_text_without_what_articles_repeat(spark):
+    page = "<article><p>Own text {}</p><div class='zq'>Read our other pieces</div></article>"
+    pages = [(i, f"http://a.org/{i}", page.format(i)) for i in range(8)]
+    pages += [(10 + i, f"http://b.org/{i}", "<article><p>Copied page</p></article>") for i in range(8)]
+    df = spark.createDataFrame(pages, "page_id int, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(df).collect()}
+    assert got == {i: f"Own text {i}" for i in range(8)} | {10 + i: "Copied page" for i in range(8)}
+
+
 def test_url_verdicts(spark):
     rules = [url_rules.Rule("org", "/", "allow"), url_rules.Rule("a.org", "/x/", "block"), url_rules.Rule("b.com", "/spam/1", "block")]
     urls = ["https://WWW.A.org/x/1?q#f", "http://ba.org/x/1", "http://a.org", None, "no scheme/x", "http://c.net/x/"]
