@@ -3,7 +3,7 @@
 Menus, footers, forms, scripts, adverts, notices and reader comments go by
 their element or class name.  What the site repeats goes as well, inside an
 article too: every element's subtree is hashed bottom-up, the hashes are
-counted per host, and subtrees that recur on many pages of a host are its
+counted per host, and blocks that recur on many pages of a host are its
 template.  Where a page marks its article (``article`` or ``main``), the rest
 of that element is the text, elsewhere the rest of the page.
 """
@@ -56,7 +56,7 @@ class _Element:
 
 def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page without the subtrees in ``template``, and the hashes of all
-    subtrees with text."""
+    blocks with text."""
     articles: list[str] = []
     others: list[str] = []
     seen: set[int] = set()
@@ -70,11 +70,13 @@ def parse_page(source: str, template: frozenset[int] = frozenset()) -> tuple[str
         if element.dropped or not element.children:
             return
         digest = xxhash.xxh64_intdigest(repr((element.tag, element.children))) >> 1
+        # The parent's hash covers all its children, whether they stay or not.
+        stack[-1].children.append(digest)
+        if element.tag in _INLINE:
+            return
         seen.add(digest)
         if digest in template:
             del (articles if element.article else others)[element.start:]
-        else:
-            stack[-1].children.append(digest)
 
     def add(text: str) -> None:
         top = stack[-1]

@@ -64,6 +64,12 @@ def test_main_text_without_what_articles_repeat(spark):
     assert got == {i: f"Own text {i}" for i in range(8)} | {10 + i: "Copied page" for i in range(8)}
 
 
+def test_main_text_without_nested_templates(spark):
+    page = "<div><p>Own text {} <b>Note</b></p></div><div><p>Copyright <a>Firm</a></p><p>Imprint</p> 2020</div>"
+    df = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i)) for i in range(8)], "page_id int, url string, html string")
+    assert {r["page_id"]: r["text"] for r in page_text.main_text(df).collect()} == {i: f"Own text {i} Note" for i in range(8)}
+
+
 def test_url_verdicts(spark):
     rules = [url_rules.Rule("org", "/", "allow"), url_rules.Rule("a.org", "/x/", "block"), url_rules.Rule("b.com", "/spam/1", "block")]
     urls = ["https://WWW.A.org/x/1?q#f", "http://ba.org/x/1", "http://a.org", None, "no scheme/x", "http://c.net/x/"]
