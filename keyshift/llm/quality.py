@@ -130,12 +130,12 @@ def _shrunk(groups: DataFrame, above: str) -> DataFrame:
     return groups.withColumn("share", (F.col("total") + weight * F.col(above)) / (F.col("n") + weight))
 
 
-def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judged(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
     """The documents with log_odds (of being bad, by text and site) and rejected.
 
-    Needs doc_id, text, source and lang, and labels with doc_id, quality and toxic (0 or 1;
-    null says nothing).  Null texts are empty; null sources and languages form groups of
-    their own.  Columns of ``documents`` named like the new ones are replaced.
+    Needs doc_id, text and two columns for a document's site and its section there, such as
+    host and path, and labels with doc_id, quality and toxic (0 or 1; null says nothing).
+    Null texts are empty; null sites and sections form groups of their own.  Columns of ``documents`` named like the new ones are replaced.
     """
     model = with_library(documents.sparkSession).sparkContext.broadcast(_fitted(documents, labels))
 
@@ -143,7 +143,7 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def own(texts: pd.Series) -> pd.Series:
         return pd.Series(model.value.log_odds(texts.tolist()), dtype=float)
 
-    site, section = F.coalesce("source", F.lit("")), F.coalesce("lang", F.lit(""))
+    site, section = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (site_column, section_column))
     text_odds = own(text_or_empty(F.col("text")))
     sections = settled(documents.select(site.alias("_site"), section.alias("_section"), text_odds.alias("odds")).groupBy(
         "_site", "_section").agg(F.count(F.lit(1)).alias("n"), F.sum(1 / (1 + F.exp(-F.col("odds")))).alias("total")))
@@ -161,9 +161,9 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
         *kept, (F.col("_odds") + F.col("_shift")).alias("log_odds"), (F.col("_odds") + F.col("_shift") > 0).alias("rejected"))
 
 
-def drop_rejected(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_rejected(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
     """The documents that are not rejected, with all their columns."""
-    return judged(documents, labels).filter(~F.col("rejected")).select(*documents.columns)
+    return judged(documents, labels, site_column, section_column).filter(~F.col("rejected")).select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,8 @@ def test_quality_on_held_out_documents(spark):
     got = {r["doc_id"]: r["rejected"] for r in quality.judged(docs, labels).collect()}
     assert sum(got[i] == (kinds[i] > 0) for i in range(150, 300)) >= 147
     assert quality.drop_rejected(docs, labels.limit(0)).count() == 301
+    by_path = docs.withColumnsRenamed({"source": "host", "lang": "path"})
+    assert {r["doc_id"]: r["rejected"] for r in quality.judged(by_path, labels, "host", "path").collect()} == got
 
 
 def test_scores_count_words_and_every_subword_once(spark):
