@@ -38,8 +38,8 @@ RULES = [
     Rule("com", "/fr/", "allow"),
     Rule("com", "/de/", "block"),
 ]
-# Path segments a template tells apart; those below belong to the last one.
-LEVELS = ["_s1", "_s2", "_s3"]
+# Path segments a template tells apart at least; those below the last belong to it.
+MIN_LEVELS = 3
 # Standard errors by which a branch may differ from its parent and still merge.
 MERGE_ERRORS = 2.0
 # Labelled pages that the share above a node counts for, and the share that rejects.
@@ -57,6 +57,12 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
+def _levels(rules: list[Rule]) -> list[str]:
+    """A column per path segment that templates tell apart: one more than the deepest rule has."""
+    deepest = max((len([s for s in rule.path.split("/") if s]) for rule in rules), default=0)
+    return [f"_s{i + 1}" for i in range(max(MIN_LEVELS, deepest + 1))]
+
+
 def _fitting(host: Column, path: Column, rules: list[Rule], field: str) -> Column:
     """``field`` of the longest rule that fits, or null."""
     chosen = F.lit(None).cast("string")
@@ -66,17 +72,17 @@ def _fitting(host: Column, path: Column, rules: list[Rule], field: str) -> Colum
     return chosen
 
 
-def _templates(pages: DataFrame) -> DataFrame:
+def _templates(pages: DataFrame, levels: list[str]) -> DataFrame:
     """Pages counted by host and segments, digits as wildcards: labelled and blocked pages."""
-    return pages.groupBy("_host", *LEVELS).agg(
+    return pages.groupBy("_host", *levels).agg(
         F.count("_verdict").cast("double").alias("labelled"),
         F.sum((F.coalesce("_verdict", F.lit("")) == "block").cast("double")).alias("blocked"))
 
 
-def _merged(tree: DataFrame) -> DataFrame:
+def _merged(tree: DataFrame, levels: list[str]) -> DataFrame:
     """The templates with similar branches as wildcards (columns m_<level>), top level first."""
     above = ["_host"]
-    for level in LEVELS:
+    for level in levels:
         merged = f"m{level}"
         branches = settled(tree.groupBy(*above, level).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k")))
         parents = branches.groupBy(*above).agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("share"))
@@ -89,21 +95,21 @@ def _merged(tree: DataFrame) -> DataFrame:
     return tree
 
 
-def _rejected(pages: DataFrame) -> DataFrame:
+def _rejected(pages: DataFrame, levels: list[str]) -> DataFrame:
     """Host and segments of the paths whose template is rejected."""
-    tree = settled(_merged(settled(_templates(pages))))
+    tree = settled(_merged(settled(_templates(pages, levels)), levels))
     total = tree.agg(F.sum("blocked"), F.sum("labelled")).first()  # two numbers
     overall = (total[0] or 0.0) / max(total[1] or 0.0, 1.0)
 
     def share(above: Column) -> Column:
         return (F.sum("blocked") + PRIOR_PAGES * above) / (F.sum("labelled") + PRIOR_PAGES)
 
-    merged = ["_host", *[f"m{level}" for level in LEVELS]]
+    merged = ["_host", *[f"m{level}" for level in levels]]
     hosts = tree.groupBy("_host").agg(share(F.lit(overall)).alias("host_share"))
     templates = tree.groupBy(*merged).agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
     purity = (F.col("blocked") + PRIOR_PAGES * F.col("host_share")) / (F.col("labelled") + PRIOR_PAGES)
     pure = join_small(templates, hosts, ["_host"], "inner").filter((F.col("blocked") > 0) & (purity >= REJECT_SHARE))
-    return tree.join(pure.select(*merged), merged).select("_host", *LEVELS).distinct()
+    return tree.join(pure.select(*merged), merged).select("_host", *levels).distinct()
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -113,15 +119,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``://``, has an empty host and path, which no rule fits, and is allowed unless
     its template is rejected.
     """
+    levels = _levels(rules)
     parts = pages.select("page_id", host_of(F.col("url")).alias("_host"), path_of(F.col("url")).alias("path"))
     segments = F.transform(F.array_remove(F.split("path", "/"), ""),
                            lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     judged = parts.select(
         "page_id", "_host", "path", _fitting(F.col("_host"), F.col("path"), rules, "text").alias("rule"),
         _fitting(F.col("_host"), F.col("path"), rules, "verdict").alias("_verdict"), segments.alias("_segments"),
-    ).select("*", *[F.coalesce(F.get("_segments", F.lit(i)), F.lit("")).alias(level) for i, level in enumerate(LEVELS)])
-    rejected = _rejected(judged).withColumn("_rejected", F.lit(True))
-    return join_small(judged, rejected, ["_host", *LEVELS]).select(
+    ).select("*", *[F.coalesce(F.get("_segments", F.lit(i)), F.lit("")).alias(level) for i, level in enumerate(levels)])
+    rejected = _rejected(judged, levels).withColumn("_rejected", F.lit(True))
+    return join_small(judged, rejected, ["_host", *levels]).select(
         "page_id", F.col("_host").alias("host"), "path", "rule",
         F.coalesce("_verdict", F.when(F.col("_rejected"), "block"), F.lit("allow")).alias("verdict"))
 

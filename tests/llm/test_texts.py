@@ -81,6 +81,11 @@ def test_url_verdicts(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("c.net", "/x/", None, "allow")]
     assert got[66] == ("b.com", "/spam/22", None, "block")  # its template is nearly always blocked
     assert url_rules.judge_urls(df.limit(0), rules).count() == 0
+    deep = [url_rules.Rule("d.com", "/a/b/c/bad/1", "block"), url_rules.Rule("d.com", "/a/b/c/good/1", "allow")]
+    urls = [f"http://d.com/a/b/c/{s}" for s in ["good/22", "bad/22", *[f"bad/1{i}" for i in range(150)], *[f"good/1{i}" for i in range(5)]]]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(df, deep).collect()}
+    assert (got[0], got[1]) == ("allow", "block")
 
 
 def test_quality_on_held_out_documents(spark):
