@@ -1,12 +1,13 @@
 """Run one job of the store from the command line and write its result.
 
     python -m keyshift --list
-    python -m keyshift JOB STORE_ROOT OUTPUT_PATH [--mode errorifexists|overwrite]
+    python -m keyshift JOB STORE_ROOT OUTPUT_PATH [--mode errorifexists|overwrite] [--run NAME]
     spark-submit --py-files keyshift.zip keyshift/__main__.py JOB STORE_ROOT OUTPUT_PATH
 
 STORE_ROOT holds the store's tables (``<root>/<table>.parquet``); the job's
 result is written as Parquet to OUTPUT_PATH.  Jobs that write tables of
-their own put them under ``spark.checkpoint.dir``.
+their own put them under ``spark.checkpoint.dir``.  Migrations and streams
+started again under the same run name go on where they stopped.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keyshift.jobs import batchlog, facts, keys, layout, lookups, migration, profiles, streams
+from keyshift.session import RUN_KEY
 
 _MODULES = (batchlog, facts, keys, layout, lookups, migration, profiles, streams)
 
@@ -42,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding the store's tables")
     parser.add_argument("output", nargs="?", help="where the job's result is written as Parquet")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    parser.add_argument("--run", help="name of the run, to resume it when it is started again")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
@@ -52,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"keyshift-{args.job}").getOrCreate()
+    if args.run:
+        spark.conf.set(RUN_KEY, args.run)
     jobs[args.job](spark, args.root).write.mode(args.mode).parquet(args.output)
     return 0
 

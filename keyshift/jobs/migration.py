@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyshift.operators import migrate
 from keyshift.plans import migration as plans
 from keyshift.plans.catalog import BATCH_AUDIT_COLUMNS, BATCH_LOG_SPEC, KEY_FAMILIES
-from keyshift.session import work_path
+from keyshift.session import run_path, work_path
 from keyshift.sources.store import BATCH_LOG_COLUMNS, BATCH_LOG_DEFAULTS, read_table
 
 STORE_TABLES = sorted({c.table for c in KEY_FAMILIES} | {"batch_log_feed"})
@@ -50,7 +50,7 @@ def rollback_key_families(spark: SparkSession, root: str) -> DataFrame:
     store only if every value fits; otherwise write nothing."""
     tables = _tables(spark, root, STORE_TABLES)
     return plans.rollback_key_families(spark, tables, KEY_FAMILIES,
-                                       work_path(spark, "rollback_key_families"), "smallint")
+                                       run_path(spark, "rollback_key_families"), "smallint")
 
 
 ROLLBACK_AUDIT_SQL = _audit_sql(KEY_FAMILIES, -32768, 32767, with_flag=True)
@@ -98,8 +98,9 @@ from batch_log_feed
 
 def widen_store(spark: SparkSession, tables: dict[str, DataFrame], target: str = "bigint") -> DataFrame:
     """Widen every id family (event ids excepted, already wide) of the given
-    store tables, each written to a new location; one report row per column."""
-    return plans.widen_key_families(spark, tables, KEY_FAMILIES, work_path(spark, "widen_key_families"),
+    store tables, each written to a new location; one report row per column.
+    A named run (``spark.keyshift.run``) that stopped resumes with the unfinished tables."""
+    return plans.widen_key_families(spark, tables, KEY_FAMILIES, run_path(spark, "widen_key_families"),
                                     target)
 
 

@@ -21,9 +21,9 @@ def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
     """For each leading prefix of ``columns``: prefix, n_rows, n_distinct, density.
 
     A null is a value equal to other nulls.  density = 1 / n_distinct, null
-    on an empty table.  Exact mode groups by ``rollup(columns)`` and counts
-    the groups of each grouping level, so every prefix comes out of one
-    aggregation with partial aggregation before the shuffle.  Approximate
+    on an empty table.  Exact mode groups by all columns and then derives each
+    shorter prefix from the groups of the longer one, so rows are read and
+    shuffled once and every further step has fewer rows.  Approximate
     mode sketches a hash of each prefix tuple (DataSketches HLL, exact while
     small, standard error 1.04 / sqrt(2^lg_config_k) beyond) in one pass.
     """
@@ -36,27 +36,18 @@ def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
                                       for c in columns[: i + 1]])
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(tuple_hash, lg_config_k)).alias(f"d{i}"))
         one = df.agg(*aggs)
-        rows = F.array(*[F.struct(F.lit(n).alias("prefix"), F.col(f"d{i}").cast("bigint").alias("n_distinct"))
-                         for i, n in enumerate(names)])
-        out = one.select(F.col("n_rows").cast("bigint").alias("n_rows"), F.inline(rows))
     else:
-        k = len(columns)
-        levels = df.rollup(*columns).agg(F.grouping_id().alias("_gid"),
-                                         F.count(F.lit(1)).alias("_n"))
-        # grouping_id sets one bit per rolled-up column, last column lowest:
-        # the prefix of length i has the lowest (k - i) bits set.
-        per_level = levels.groupBy("_gid").agg(F.count(F.lit(1)).alias("n_distinct"),
-                                               F.sum("_n").alias("_rows"))
-        # One row per grouping level (k + 1 rows): the grand-total level
-        # carries the table's row count.
-        per_level = per_level.withColumn("n_rows", F.max(
-            F.when(F.col("_gid") == (1 << k) - 1, F.col("_rows"))).over(Window.partitionBy()))
-        prefixes = df.sparkSession.createDataFrame(
-            [(n, (1 << (k - i - 1)) - 1) for i, n in enumerate(names)], "prefix string, _gid bigint")
-        out = prefixes.join(per_level, on="_gid", how="left").select(
-            "prefix",
-            F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-            F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"))
+        level = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
+        known: list[str] = []
+        for i in range(len(columns) - 1, -1, -1):
+            sums = [F.sum(c).alias(c) for c in ["n_rows", *known]]
+            # One row per tuple of i + 1 columns comes in, one per tuple of i goes out.
+            level = level.groupBy(*columns[:i]).agg(F.count(F.lit(1)).alias(f"d{i}"), *sums)
+            known.append(f"d{i}")
+        one = level.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ["n_rows", *known]])
+    rows = F.array(*[F.struct(F.lit(n).alias("prefix"), F.col(f"d{i}").cast("bigint").alias("n_distinct"))
+                     for i, n in enumerate(names)])
+    out = one.select(F.col("n_rows").cast("bigint").alias("n_rows"), F.inline(rows))
     return out.select(
         "prefix", "n_rows", "n_distinct",
         F.when(F.col("n_rows") > 0, F.lit(1.0) / F.col("n_distinct")).cast("double").alias("density"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.functions.columns import INTEGER_TYPES, integer_type_name, type_width
+from keyshift.operators.fingerprint import differing_buckets, row_hash
 
 
 def attach_batch(facts: DataFrame, log: DataFrame, columns=("org_id", "batch_end_date"),
@@ -88,13 +89,15 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
         raise TypeError(f"cannot compare {a.simpleString()} with {b.simpleString()}") from None
 
 
-def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
+def reconcile(before: DataFrame, after: DataFrame, buckets: int = 1024) -> DataFrame:
     """Rows on only one side, as multisets: ``side`` plus the row, once per surplus copy.
 
-    Integer columns whose widths differ are compared at the wider type.
-    Both sides are tagged +1/-1, unioned and summed per distinct row in one
-    aggregation (null equals null), and each non-zero balance is expanded
-    back into that many rows.  Empty output means nothing was lost or changed.
+    Integer columns whose widths differ are compared at the wider type, and null equals
+    null.  Both sides are first compared by the fingerprints of ``buckets`` parts, which
+    shuffles no rows: equal tables end there.  Only rows of parts that differ are then
+    counted, +1 and -1 per side, and each balance is expanded back into that many rows.
+    Both tables are read more than once, so they should be stored.  Empty output means
+    nothing was lost or changed.
     """
     cols = before.columns
     if sorted(cols) != sorted(after.columns):
@@ -102,8 +105,10 @@ def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
     bt = {f.name: f.dataType for f in before.schema.fields}
     at = {f.name: f.dataType for f in after.schema.fields}
     target = {c: _wider(bt[c], at[c]) for c in cols}
-    b = before.select(*[F.col(c).cast(target[c]).alias(c) for c in cols], F.lit(1).alias("_d"))
-    a = after.select(*[F.col(c).cast(target[c]).alias(c) for c in cols], F.lit(-1).alias("_d"))
+    b, a = (df.select(*[F.col(c).cast(target[c]).alias(c) for c in cols]) for df in (before, after))
+    differing = differing_buckets(b, a, buckets)
+    b, a = (df.filter(F.pmod(row_hash(df), F.lit(buckets)).isin(differing)).withColumn("_d", F.lit(sign))
+            for df, sign in ((b, 1), (a, -1)))
     bal = b.unionByName(a).groupBy(*cols).agg(F.sum("_d").alias("_bal")).filter(F.col("_bal") != 0)
     return bal.select(
         F.when(F.col("_bal") > 0, F.lit("before")).otherwise(F.lit("after")).alias("side"),

@@ -1,11 +1,11 @@
 """Multi-table migrations: widen id families, roll them back, rebuild dependents.
 
 Parquet has no transactions and no in-place type change, so every migration
-writes each table to a new location, checks it against its source
-(:func:`reconcile` must come back empty), and records a marker only after
-the check.  A rerun after a stop skips tables whose marker matches the
-requested change; sources are never touched.  Each attempt writes to its
-own folder, so nothing ever has to be deleted.
+writes each table to a new location, checks that it holds exactly its
+source's rows, and records a marker only after the check.  A rerun after a
+stop skips tables whose marker matches the requested change and the source's
+rows; sources are never touched.  Each attempt writes to its own folder, so
+nothing ever has to be deleted.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshift.functions.columns import integer_type_name, type_width
+from keyshift.operators.fingerprint import fingerprint, fingerprint_of
 from keyshift.operators.keys import check_primary_key, check_unique
 from keyshift.operators.migrate import (
     NarrowingError,
+    NullInRequiredColumn,
     enforce_not_null,
     narrow_columns,
     narrowing_audit,
@@ -30,7 +32,6 @@ from keyshift.operators.migrate import (
     widen_columns,
 )
 from keyshift.operators.profile import prefix_density
-from keyshift.operators.relate import reconcile
 from keyshift.plans.catalog import FamilyColumn, SortedCopy, TableSpec
 from keyshift.session import read_marker, write_marker
 from keyshift.sources.layout import write_clustered, write_covering, write_modulus_partitioned
@@ -83,8 +84,8 @@ def _by_table(changes: Sequence[ColumnChange]) -> dict[str, list[ColumnChange]]:
     return out
 
 
-def _signature(direction: str, changes: Sequence[ColumnChange]) -> str:
-    return json.dumps({"direction": direction,
+def _signature(direction: str, changes: Sequence[ColumnChange], source: Sequence[int]) -> str:
+    return json.dumps({"direction": direction, "source": list(source),
                        "changes": sorted([c.column, integer_type_name(c.target), c.nullable]
                                          for c in changes)})
 
@@ -98,41 +99,67 @@ def migrate_table(df: DataFrame, changes: Sequence[ColumnChange], direction: str
     return enforce_not_null(cast, required) if required else cast
 
 
+def _refuse_wrong_way(tables: Mapping[str, DataFrame], changes: Sequence[ColumnChange], direction: str) -> None:
+    if direction not in ("widen", "narrow"):
+        raise ValueError("direction must be 'widen' or 'narrow'")
+    for ch in changes:
+        old = tables[ch.table].schema[ch.column].dataType
+        narrower = type_width(ch.target) - type_width(old)
+        if narrower < 0 if direction == "widen" else narrower > 0:
+            raise NarrowingError(f"{ch.table}.{ch.column}: {integer_type_name(old)} -> "
+                                 f"{integer_type_name(ch.target)} is not a {direction}")
+
+
+def source_checks(tables: Mapping[str, DataFrame], changes: Sequence[ColumnChange]) -> dict[str, dict]:
+    """Per table, from one scan: its ``fingerprint`` and ``nulls``, the rows with a null in
+    each required column."""
+    grouped = _by_table(changes)
+
+    def one(table: str) -> dict:
+        df = tables[table]
+        required = [c.column for c in grouped[table] if not c.nullable]
+        row = df.agg(fingerprint(df), *[F.count_if(F.col(c).isNull()) for c in required]).first()
+        return {"fingerprint": row[0], "nulls": dict(zip(required, row[1:]))}
+
+    return each_table(one, sorted(grouped))
+
+
 def migrate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], changes: Sequence[ColumnChange],
-                   out: str, direction: str = "widen") -> dict[str, str]:
+                   out: str, direction: str = "widen", checks: Mapping[str, dict] | None = None,
+                   order: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
     """Apply ``changes`` table by table, writing each table under ``out``.
 
     ``direction`` is ``widen`` or ``narrow``; a change going the other way is
-    refused (:class:`NarrowingError`) before anything is written.  For each
-    table: cast, check required columns, write to a new folder, reconcile
-    with the source, then record a marker.  Tables whose marker already
-    records the same change are skipped, so a stopped run resumes where it
-    stopped.  Returns ``{table: location}``.
+    refused (:class:`NarrowingError`) before anything is read.  Then all
+    tables are checked (or ``checks`` from :func:`source_checks` is used), and a null
+    in any required column is refused (:class:`NullInRequiredColumn`) before anything is
+    written.  Each table is then cast, written to a new folder (in the key order
+    that ``order`` names for it), compared with its source by fingerprint and recorded
+    in a marker.  Tables whose marker records the same change of the same rows are
+    skipped, so a stopped run resumes where it stopped.  Returns ``{table: location}``.
     """
-    if direction not in ("widen", "narrow"):
-        raise ValueError("direction must be 'widen' or 'narrow'")
+    _refuse_wrong_way(tables, changes, direction)
     grouped = _by_table(changes)
-    for table, chs in grouped.items():
-        types = {f.name: f.dataType for f in tables[table].schema.fields}
-        for ch in chs:
-            old, new = type_width(types[ch.column]), type_width(ch.target)
-            if (direction == "widen" and new < old) or (direction == "narrow" and new > old):
-                raise NarrowingError(
-                    f"{table}.{ch.column}: {integer_type_name(types[ch.column])} -> "
-                    f"{integer_type_name(ch.target)} is not a {direction}")
+    checks = checks or source_checks(tables, changes)
+    nulls = [f"{table}.{column} ({n})" for table in sorted(grouped)
+             for column, n in checks[table]["nulls"].items() if n]
+    if nulls:
+        raise NullInRequiredColumn(f"nulls in required columns: {', '.join(nulls)}")
 
     def one(table: str) -> str:
-        chs = grouped[table]
-        sig = _signature(direction, chs)
+        source, chs = tables[table], grouped[table]
+        sig = _signature(direction, chs, checks[table]["fingerprint"])
         marker = f"{out}/_committed/{table}.json"
         done = read_marker(spark, marker)
         if done is not None and json.loads(done)["signature"] == sig:
             return json.loads(done)["location"]
-        source = tables[table]
         target = f"{out}/{table}/attempt-{uuid.uuid4().hex[:12]}"
-        migrate_table(source, chs, direction).write.parquet(target)
-        written = spark.read.parquet(target)
-        if not reconcile(source, written).isEmpty():
+        migrated = migrate_table(source, chs, direction)
+        if order and table in order:
+            write_clustered(migrated, target, order[table])
+        else:
+            migrated.write.parquet(target)
+        if fingerprint_of(spark.read.parquet(target)) != checks[table]["fingerprint"]:
             raise MigrationCheckFailed(f"{table}: written rows differ from the source")
         write_marker(spark, marker, json.dumps({"signature": sig, "location": target}))
         return target

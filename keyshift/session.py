@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Names a run, so that starting the same job again under this name resumes it.
+RUN_KEY = "spark.keyshift.run"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -44,6 +46,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/jobs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """Where a job that can resume keeps its tables and markers.
+
+    With the setting ``spark.keyshift.run``, each start of the job under the same run name
+    gets the same folder and goes on where the last one stopped.  Without it, every start
+    is a run of its own.
+    """
+    run = spark.conf.get(RUN_KEY, None)
+    return f"{scratch_root(spark)}/jobs/{name}-run-{run}" if run else work_path(spark, name)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,6 +94,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see either whole or not at all."""
+    write_marker(spark, f"{path}.unfinished", text)
+    fs, source = _fs_path(spark, f"{path}.unfinished")
+    if not fs.rename(source, _fs_path(spark, path)[1]):
+        raise FileExistsError(f"{path} is there already")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker written by :func:`write_marker`, or None."""
     fs, hpath = _fs_path(spark, path)

@@ -5,12 +5,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyshift.jobs import migration as migration_jobs
+from keyshift.jobs import streams as stream_jobs
 from keyshift.operators.batchlog import upsert_feed
+from keyshift.operators.migrate import NullInRequiredColumn
+from keyshift.plans import migration
+from keyshift.plans.catalog import FamilyColumn
 from keyshift.plans.migration import ColumnChange, migrate_tables
+from keyshift.session import RUN_KEY
+from keyshift.sources.store import read_table
 from keyshift.streaming import feed as streams
 
 from oracle import rows_of
@@ -138,20 +146,74 @@ def test_fact_stream_counts_survive_a_restart(spark, scratch, compact_every):
     assert got == want
 
 
-def test_migration_resumes_without_redoing_finished_tables(spark, scratch):
-    good = spark.createDataFrame([(1, 5), (2, None)], "id int, batch_log_id int")
-    bad = spark.createDataFrame([(None, 7), (3, 8)], "id int, batch_log_id int")
-    changes = [ColumnChange("a_good", "batch_log_id", "bigint", nullable=True),
-               ColumnChange("b_bad", "id", "bigint", nullable=False)]
+def _tables(spark, second):
+    return {"a": spark.createDataFrame([(1, 5), (2, None)], "id int, batch_log_id int"),
+            "b": spark.createDataFrame(second, "id int, batch_log_id int")}
+
+
+def _written(path):
+    return sorted(f for f in os.listdir(path) if not f.startswith(".")) if os.path.exists(path) else []
+
+
+def test_migration_resumes_without_redoing_finished_tables(spark, scratch, monkeypatch):
+    changes = [ColumnChange("a", "batch_log_id", "bigint"), ColumnChange("b", "id", "bigint", nullable=False)]
+    out = os.path.join(scratch, "migration")
+    tables = _tables(spark, [(3, 7), (3, 7), (4, None)])
+    whole = migration.migrate_table
+
+    def stopping(df, chs, direction):
+        if chs[0].table == "b":
+            raise Stop("stopped")
+        return whole(df, chs, direction)
+
+    monkeypatch.setattr(migration, "migrate_table", stopping)
+    with pytest.raises(Stop):
+        migrate_tables(spark, tables, changes, out, "widen")
+    assert _written(f"{out}/_committed") == ["a.json"]
+    monkeypatch.setattr(migration, "migrate_table", whole)
+    first = migrate_tables(spark, tables, changes, out, "widen")
+    assert migrate_tables(spark, tables, changes, out, "widen") == first
+    assert len(_written(f"{out}/a")) == len(_written(f"{out}/b")) == 1
+    assert spark.read.parquet(first["b"]).schema["id"].dataType.simpleString() == "bigint"
+    assert rows_of(spark.read.parquet(first["b"])) == rows_of(tables["b"])
+    # A source with one repeat less is another source: only its table is done again.
+    again = migrate_tables(spark, _tables(spark, [(3, 7), (4, None)]), changes, out, "widen")
+    assert again["a"] == first["a"] and again["b"] != first["b"]
+
+
+def test_migration_refuses_nulls_before_it_writes(spark, scratch):
     out = os.path.join(scratch, "migration")
-    with pytest.raises(Exception, match="id"):
-        migrate_tables(spark, {"a_good": good, "b_bad": bad}, changes, out, "widen")
-    finished = [f for f in os.listdir(os.path.join(out, "_committed")) if not f.startswith(".")]
-    assert finished == ["a_good.json"]
-    fixed = bad.fillna({"id": 0})
-    first = migrate_tables(spark, {"a_good": good, "b_bad": fixed}, changes, out, "widen")
-    again = migrate_tables(spark, {"a_good": good, "b_bad": fixed}, changes, out, "widen")
-    assert first == again
-    assert len([f for f in os.listdir(os.path.join(out, "a_good")) if not f.startswith(".")]) == 1
-    assert spark.read.parquet(first["b_bad"]).schema["id"].dataType.simpleString() == "bigint"
-    assert sorted(spark.read.parquet(first["a_good"]).collect()) == sorted(good.collect())
+    changes = [ColumnChange("a", "batch_log_id", "bigint"), ColumnChange("b", "id", "bigint", nullable=False)]
+    with pytest.raises(NullInRequiredColumn, match=r"b.id \(1\)"):
+        migrate_tables(spark, _tables(spark, [(None, 7), (3, 8)]), changes, out, "widen")
+    assert _written(out) == []
+
+
+def test_rollback_narrows_when_all_ids_fit(spark, scratch):
+    out = os.path.join(scratch, "rollback")
+    columns = [FamilyColumn("a", "batch_log_id", "batch"), FamilyColumn("b", "batch_log_id", "batch")]
+    tables = _tables(spark, [(3, 32767), (4, -32768)])
+    assert [r["rolled_back"] for r in migration.rollback_key_families(spark, tables, columns, out).collect()] == [True] * 2
+    place, = _written(f"{out}/b")
+    narrow = spark.read.parquet(f"{out}/b/{place}")
+    assert narrow.schema["batch_log_id"].dataType.simpleString() == "smallint"
+    assert rows_of(narrow) == rows_of(tables["b"])
+
+
+@pytest.fixture()
+def named_run(spark):
+    spark.conf.set(RUN_KEY, uuid.uuid4().hex)
+    yield
+    spark.conf.unset(RUN_KEY)
+
+
+def test_jobs_of_a_named_run_resume(spark, data_dir, named_run, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = {name: read_table(spark, root, name) for name in migration_jobs.STORE_TABLES}
+    first = rows_of(migration_jobs.widen_store(spark, tables))
+    monkeypatch.setattr(migration, "migrate_table", None)  # a table done again would fail
+    assert rows_of(migration_jobs.widen_store(spark, tables)) == first
+
+    counts = rows_of(stream_jobs.fact_stream_batch_counts(spark, root))
+    monkeypatch.setattr(streams, "fact_count_step", lambda batch: pytest.fail("no file is new"))
+    assert rows_of(stream_jobs.fact_stream_batch_counts(spark, root)) == counts
