@@ -19,10 +19,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyshift.jobs import batchlog, facts, keys, layout, lookups, migration, profiles, streams
+from keyshift.jobs import batchlog, changes, facts, keys, layout, lookups, migration, profiles, streams
 from keyshift.session import RUN_KEY
 
-_MODULES = (batchlog, facts, keys, layout, lookups, migration, profiles, streams)
+_MODULES = (batchlog, changes, facts, keys, layout, lookups, migration, profiles, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

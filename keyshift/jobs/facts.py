@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshift.operators import facts as fact_ops
-from keyshift.sources.store import read_facts, read_table, value_type
+from keyshift.operators.relate import union_typed
+from keyshift.sources.store import FACT_TABLES, read_facts, read_table, value_type
 
 VALUES_AS_OF = datetime(2024, 1, 1)
+DELTA_FROM, DELTA_TO = datetime(2024, 1, 1), datetime(2025, 1, 1)
 PIVOT_STATS = [7400, 7401, 7402, 7403, 7404]
 
 
@@ -165,3 +167,55 @@ r as (select *, row_number() over (partition by account_id, stat_id
                                    order by date_activated desc, batch_log_id desc) as rn from pb)
 select account_id, stat_id, batch_log_id, date_activated, stat_value, n_values from r where rn = 1
 """
+
+
+def current_value_delta_export(spark: SparkSession, root: str) -> DataFrame:
+    """What a copy of the current values of 2024-01-01 must apply to get to 2025-01-01: new
+    and changed values of every type."""
+    log = read_table(spark, root, "batch_log")
+    changes = {value_type(t): fact_ops.current_value_changes(df, log, DELTA_FROM, DELTA_TO)
+               for t, df in read_facts(spark, root).items()}
+    return union_typed(changes, ("key_element_id", "stat_id", "change", "batch_log_id"))
+
+
+def _delta_sql() -> str:
+    types = {value_type(t): sql for t, sql in FACT_TABLES.items()}
+
+    def current(table: str, time: str) -> str:
+        return f"""
+  select key_element_id, stat_id, batch_log_id, max(stat_value) as v from (
+    select f.*, rank() over (partition by key_element_id, f.stat_id order by date_activated desc, b.batch_log_id desc) as r
+    from {table} f join batch_log b on f.batch_log_id = b.batch_log_id where date_activated <= timestamp '{time}')
+  where r = 1 group by all"""
+    parts = []
+    for t in FACT_TABLES:
+        values = ", ".join(("b.v" if u == value_type(t) else f"null::{types[u]}") + f" as value_{u}" for u in sorted(types))
+        parts.append(f"""
+select '{value_type(t)}' as value_type, b.key_element_id, b.stat_id,
+       case when a.key_element_id is null then 'new' else 'changed' end as change, b.batch_log_id, {values}
+from ({current(t, "2025-01-01")}) b left join ({current(t, "2024-01-01")}) a
+  on a.key_element_id = b.key_element_id and a.stat_id = b.stat_id
+where a.key_element_id is null or a.v is distinct from b.v""")
+    return "\nunion all\n".join(parts)
+
+
+VALUE_DELTA_SQL = _delta_sql()
+
+
+def execution_event_batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """External runs that started after their batch had finished, or whose row count is not
+    the number of facts that the batch has."""
+    return fact_ops.run_batch_audit(read_table(spark, root, "execution_event"), read_table(spark, root, "batch_log"),
+                                    read_facts(spark, root))
+
+
+RUN_BATCH_AUDIT_SQL = f"""
+with n as (select batch_log_id, count(*) as n from ({" union all ".join(
+    f"select batch_log_id from {t}" for t in FACT_TABLES)}) group by all),
+a as (select execution_event_id, e.batch_log_id, started_at, processing_end_date, rows_written,
+             coalesce(n, 0)::bigint as n_facts, coalesce(processing_end_date < started_at, false) as finished_before,
+             coalesce(rows_written <> coalesce(n, 0), false) as rows_disagree
+      from execution_event e left join batch_log b on e.batch_log_id = b.batch_log_id
+      left join n on n.batch_log_id = e.batch_log_id where e.batch_log_id is not null)
+select * from a where finished_before or rows_disagree
+"""

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keyshift.operators import lookups, relate
+from keyshift.session import work_path
+from keyshift.sources.folders import FolderTable
 from keyshift.sources.store import read_facts, read_table, value_type
 
 # Entities an analyst asks for: the large entity and the placeholder and
@@ -25,8 +27,10 @@ HIGH_WATER_AS_OF = datetime(2025, 1, 1)
 
 
 def entity_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Every money fact of the lookup entities, five columns as stored."""
-    return lookups.entity_lookup(read_table(spark, root, "stat_decimal1602"), LOOKUP_ENTITIES)
+    """Every money fact of the lookup entities, five columns as stored, from a copy of the
+    table in folders by entity, of which only the entities' own are read."""
+    store = FolderTable.create(read_table(spark, root, "stat_decimal1602"), work_path(spark, "entity_lookup"))
+    return lookups.entity_lookup(store.read(store.numbers_of(LOOKUP_ENTITIES)), LOOKUP_ENTITIES)
 
 
 ENTITY_LOOKUP_SQL = """

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyshift.operators import migrate
 from keyshift.plans import migration as plans
-from keyshift.plans.catalog import BATCH_AUDIT_COLUMNS, BATCH_LOG_SPEC, KEY_FAMILIES
+from keyshift.plans.catalog import (
+    BATCH_AUDIT_COLUMNS,
+    BATCH_LOG_SPEC,
+    KEY_FAMILIES,
+    STORE_DEPENDENTS,
+    STORE_ID_COLUMNS,
+)
+from keyshift.plans.dependents import widen_with_dependents
+from keyshift.plans.namespaces import widen_namespaces
 from keyshift.session import run_path, work_path
 from keyshift.sources.store import BATCH_LOG_COLUMNS, BATCH_LOG_DEFAULTS, read_table
 
@@ -110,3 +118,15 @@ def migrate_batch_log(spark: SparkSession, log: DataFrame) -> DataFrame:
     return plans.migrate_with_dependents(
         spark, log, BATCH_LOG_SPEC, {"batch_log_id": "bigint", "batch_process_id": "bigint"},
         work_path(spark, "migrate_batch_log"))
+
+
+def widen_dependent_store(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Widen the ids of the fact, mark and run tables to bigint and rebuild every key, sorted
+    copy and statistics profile that depends on them; one row per rebuilt object."""
+    changes = plans.family_changes(STORE_ID_COLUMNS, "bigint")
+    return widen_with_dependents(spark, tables, changes, STORE_DEPENDENTS, run_path(spark, "widen_dependent_store"))
+
+
+def widen_namespaced_facts(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Widen the batch id of the fact tables by (namespace, value type); one row per table."""
+    return widen_namespaces(spark, tables, run_path(spark, "widen_namespaced_facts"))[0]

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyshift.operators.relate import attach_batch
 from keyshift.operators.sequence import ordered_positions, with_previous
 
 FACT_KEYS = ["key_element_id", "stat_id", "batch_log_id"]
@@ -245,3 +246,72 @@ def stat_group_mismatch(facts: Mapping[str, DataFrame], log: DataFrame,
     return counts.join(groups, "batch_log_id", "inner").filter(
         ~F.col("batch_group_id").eqNullSafe(stat_group)).select(
         "table_name", "batch_log_id", "stat_id", "batch_group_id", stat_group.alias("stat_group_id"), "n_rows")
+
+
+STATES = ["current", "superseded", "pending", "unattributed"]
+
+
+def with_state(facts: DataFrame, log: DataFrame, state: str = "state") -> DataFrame:
+    """Each fact row with its state.
+
+    ``unattributed``: its batch is null or not in the log.  ``pending``: its batch is not
+    activated.  ``current``: of the activated batches with rows for the same entity and
+    statistic, its batch was activated last (ties to the higher id).  ``superseded``: any
+    other row.  The latest batch per entity and statistic comes from an aggregation that
+    combines on every task, and is then joined back, so that a frequent pair can be split.
+    """
+    pair = ["key_element_id", "stat_id"]
+    known = attach_batch(facts, log.select("batch_log_id", "date_activated", F.lit(True).alias("_known")),
+                         ["date_activated", "_known"])
+    order = F.struct("date_activated", "batch_log_id")
+    latest = known.filter("date_activated is not null").groupBy(*[F.col(c).alias(f"_{c}") for c in pair]).agg(
+        F.max(order).alias("_latest"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair]
+    return known.join(latest, same[0] & same[1], "left").select(
+        *facts.columns,
+        F.when(F.col("_known").isNull(), "unattributed").when(F.col("date_activated").isNull(), "pending")
+        .when(order == F.col("_latest"), "current").otherwise("superseded").alias(state))
+
+
+def current_value_changes(facts: DataFrame, log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Entities' statistics whose current value at ``end`` is new or another than at ``start``.
+
+    The current value at a time comes from the batch activated last by then (ties to the
+    higher id): its largest non-null value, or null.  Output: key_element_id, stat_id,
+    change (``new``, or ``changed`` where null and a value differ too), batch_log_id and
+    stat_value at ``end``.  Both times come from one aggregation, so the facts are shuffled
+    once after they met the log.
+    """
+    pair = ["key_element_id", "stat_id"]
+    # Nulls sort lowest, so the greatest row is the latest batch with its largest value.
+    row = F.struct("date_activated", "batch_log_id", "stat_value")
+    before = F.col("date_activated") <= F.lit(start).cast("timestamp_ntz")
+    both = facts.select(*FACT_KEYS, "stat_value").join(activated_batches(log, end), "batch_log_id").groupBy(*pair).agg(
+        F.max(F.when(before, row)).alias("old"), F.max(row).alias("new"))
+    return both.filter(~F.col("old.stat_value").eqNullSafe(F.col("new.stat_value")) | F.col("old").isNull()).select(
+        *pair, F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change"),
+        "new.batch_log_id", "new.stat_value")
+
+
+def run_batch_audit(runs: DataFrame, log: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """External runs that don't agree with the batch they served.
+
+    ``finished_before``: the batch had finished processing before the run started.
+    ``rows_disagree``: the run states another number of rows than the batch has facts of
+    all types (n_facts, 0 if none).  Runs without a batch, and those where neither holds,
+    are left out.  Facts are counted per batch before they meet the runs.
+    """
+    batches = None
+    for df in facts.values():
+        part = df.select("batch_log_id")
+        batches = part if batches is None else batches.unionByName(part)
+    counts = batches.filter("batch_log_id is not null").groupBy("batch_log_id").agg(F.count(F.lit(1)).alias("n_facts"))
+    known = runs.filter("batch_log_id is not null").select(
+        "execution_event_id", "batch_log_id", "started_at", "rows_written").join(
+        log.select("batch_log_id", "processing_end_date"), "batch_log_id", "left").join(counts, "batch_log_id", "left")
+    n_facts = F.coalesce("n_facts", F.lit(0))
+    audited = known.select(
+        "execution_event_id", "batch_log_id", "started_at", "processing_end_date", "rows_written", n_facts.alias("n_facts"),
+        F.coalesce(F.col("processing_end_date") < F.col("started_at"), F.lit(False)).alias("finished_before"),
+        F.coalesce(F.col("rows_written") != n_facts, F.lit(False)).alias("rows_disagree"))
+    return audited.filter("finished_before or rows_disagree")

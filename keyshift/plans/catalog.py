@@ -120,3 +120,62 @@ STATISTICS_OBJECTS: list[tuple[str, tuple[str, ...]]] = [
     ("batch_log", ("batch_process_id", "batch_process_uid")),
     ("batch_log", ("batch_log_id", "stat_group_id")),
 ]
+
+
+@dataclass(frozen=True)
+class Dependent:
+    """Something kept for some columns of a table that has to be rebuilt when they change:
+    an ``index`` (a sorted copy that also carries ``include``), ``statistics`` (a density
+    profile), or a ``primary_key`` or ``unique`` key."""
+
+    table: str
+    kind: str
+    columns: tuple[str, ...]
+    include: tuple[str, ...] = ()
+
+
+# What depends on the ids of the fact, mark and run tables.
+STORE_DEPENDENTS: list[Dependent] = [
+    *[Dependent(t, "index", ("key_element_id",), ("partition_id", "stat_id", "stat_value", "batch_log_id"))
+      for t in FACT_TABLES],
+    *[Dependent(t, "index", ("batch_log_id",), ("stat_id",)) for t in FACT_TABLES],
+    *[Dependent(t, "statistics", columns) for t, columns in STATISTICS_OBJECTS if t in FACT_TABLES],
+    Dependent("batch_log", "primary_key", ("batch_log_id",)),
+    Dependent("execution_event", "primary_key", ("execution_event_id",)),
+    Dependent("batch_type", "primary_key", ("batch_type_id",)),
+    Dependent("stat_group_max_batch", "unique",
+              ("stat_group_id", "stat_group_max_batch_id", "max_batch_log_id", "date_activated")),
+]
+
+# The id columns of those tables, which are widened together.
+STORE_ID_COLUMNS: list[FamilyColumn] = [
+    c for c in KEY_FAMILIES if c.family != "event" and c.table in {d.table for d in STORE_DEPENDENTS}
+]
+
+
+@dataclass(frozen=True)
+class BatchLink:
+    """A column that names a batch, and what happens to its row if the batch is withdrawn:
+    the row is removed (``delete``), or it stays and the column becomes null (``unlink``)."""
+
+    table: str
+    column: str
+    rule: str = "delete"
+
+
+BATCH_LINKS: list[BatchLink] = [
+    BatchLink("batch_log", "batch_log_id"),
+    *[BatchLink(t, "batch_log_id") for t in FACT_TABLES],
+    BatchLink("stat_group_max_batch", "max_batch_log_id"),
+    BatchLink("account_stat_value", "atomic_stat_batch_log_id"),
+    BatchLink("account_stat_value", "batch_log_id", "unlink"),
+    BatchLink("execution_event", "batch_log_id", "unlink"),
+]
+
+# The namespaces that keep fact tables of their own, and the value types whose batch id may
+# be null there; in the namespace named None, that holds for every namespace.
+NAMESPACES = ("stat", "financial", "generic", "partner")
+NULLABLE_BATCH_IDS: dict[str | None, tuple[str, ...]] = {
+    None: ("decimal1602",),
+    "stat": ("decimal1602", "bigint", "nchar100", "date", "bit"),
+}

@@ -111,15 +111,15 @@ def _refuse_wrong_way(tables: Mapping[str, DataFrame], changes: Sequence[ColumnC
 
 
 def source_checks(tables: Mapping[str, DataFrame], changes: Sequence[ColumnChange]) -> dict[str, dict]:
-    """Per table, from one scan: its ``fingerprint`` and ``nulls``, the rows with a null in
-    each required column."""
+    """Per table, from one scan: its ``fingerprint`` (the row count comes first) and
+    ``nulls``, the rows with a null in each column to change."""
     grouped = _by_table(changes)
 
     def one(table: str) -> dict:
         df = tables[table]
-        required = [c.column for c in grouped[table] if not c.nullable]
-        row = df.agg(fingerprint(df), *[F.count_if(F.col(c).isNull()) for c in required]).first()
-        return {"fingerprint": row[0], "nulls": dict(zip(required, row[1:]))}
+        columns = [c.column for c in grouped[table]]
+        row = df.agg(fingerprint(df), *[F.count_if(F.col(c).isNull()) for c in columns]).first()
+        return {"fingerprint": row[0], "nulls": dict(zip(columns, row[1:]))}
 
     return each_table(one, sorted(grouped))
 
@@ -141,8 +141,8 @@ def migrate_tables(spark: SparkSession, tables: Mapping[str, DataFrame], changes
     _refuse_wrong_way(tables, changes, direction)
     grouped = _by_table(changes)
     checks = checks or source_checks(tables, changes)
-    nulls = [f"{table}.{column} ({n})" for table in sorted(grouped)
-             for column, n in checks[table]["nulls"].items() if n]
+    nulls = [f"{c.table}.{c.column} ({n})" for c in changes
+             if not c.nullable and (n := checks[c.table]["nulls"][c.column])]
     if nulls:
         raise NullInRequiredColumn(f"nulls in required columns: {', '.join(nulls)}")
 
@@ -312,7 +312,7 @@ def rebuild_fact_layouts(spark: SparkSession, facts: Mapping[str, DataFrame], ou
                 F.pmod(F.col("key_element_id"), F.lit(n)).cast("int"))).alias("fixed"),
         ).first()
         entity = write_modulus_partitioned(df, f"{out}/{table}/entity", n=n)
-        batch = write_covering(df, f"{out}/{table}/batch", ["batch_log_id"], ["stat_id"])
+        batch = write_covering(df, f"{out}/{table}/batch", ["batch_log_id"], ["stat_id"], spread=True)
         return [(table, "entity", entity.count(), int(counts["fixed"])),
                 (table, "batch", batch.count(), 0)]
 

@@ -57,16 +57,19 @@ def write_clustered_distinct(df: DataFrame, path: str, keys: Sequence[str],
 
 def write_covering(df: DataFrame, path: str, keys: Sequence[str], include: Sequence[str] = (),
                    partition_by: str | None = None, compression: str | None = None,
-                   mode: str = "errorifexists") -> DataFrame:
+                   mode: str = "errorifexists", spread: bool = False) -> DataFrame:
     """Write a sorted copy holding only the key, carried and partition columns.
 
-    Every row is kept (nothing is filtered or deduplicated).  Returns the
-    copy read back, columns in ``keys + include`` order.
+    Every row is kept (nothing is filtered or deduplicated).  Files hold disjoint
+    key ranges.  With ``spread``, for keys of which one value may hold a large part
+    of the table, such a value is split over several tasks and files, which are then
+    disjoint by key and carried columns together.  Returns the copy read back, columns
+    in ``keys + include`` order.
     """
     cols = [*keys, *[c for c in include if c not in keys]]
     if partition_by and partition_by not in cols:
         cols.append(partition_by)
-    sorted_df = _range_sorted(df.select(*cols), list(keys), [c for c in cols if c not in keys])
+    sorted_df = _range_sorted(df.select(*cols), list(keys), cols if spread else ())
     w = _writer(sorted_df, compression, mode)
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -97,6 +100,6 @@ def write_modulus_partitioned(df: DataFrame, path: str, key: str = "key_element_
     order = [partition_col, key, *spread]
     sorted_df = laid.repartitionByRange(*order).sortWithinPartitions(*order)
     _writer(sorted_df, compression, mode).partitionBy(partition_col).parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(laid.schema).parquet(path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType) if c == partition_col else F.col(c)
                          for c in cols])

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from keyshift.jobs import batchlog, facts, keys, layout, lookups, migration, profiles, streams
+from keyshift.jobs import batchlog, changes, facts, keys, layout, lookups, migration, profiles, streams
 from oracle import duck, rows_of, sql_rows
 
 CASES = {
@@ -79,6 +79,12 @@ CASES = {
     "stat_group_mismatch": (facts.stat_group_mismatch, facts.STAT_GROUP_MISMATCH_SQL),
     "account_latest_values": (facts.account_latest_values, facts.ACCOUNT_LATEST_VALUES_SQL),
     "open_batch_report": (batchlog.open_batch_report, batchlog.OPEN_BATCHES_SQL),
+    "rekey_batches": (changes.rekey_batches, changes.REKEY_BATCHES_SQL),
+    "withdraw_batches": (changes.withdraw_batches, changes.WITHDRAW_BATCHES_SQL),
+    "archive_superseded_facts": (changes.archive_superseded_facts, changes.ARCHIVE_FACTS_SQL),
+    "entity_export_and_erase": (changes.entity_export_and_erase, changes.EXPORT_ENTITIES_SQL),
+    "current_value_delta_export": (facts.current_value_delta_export, facts.VALUE_DELTA_SQL),
+    "execution_event_batch_audit": (facts.execution_event_batch_audit, facts.RUN_BATCH_AUDIT_SQL),
 }
 
 SETS = ["sf0.001", "odd"]

@@ -184,6 +184,19 @@ def test_covering_copy_is_compressed_and_keeps_every_row(spark, scratch):
                          for f in files if pq.ParquetFile(f).metadata.num_rows)
 
 
+@pytest.mark.parametrize("spread", [False, True])
+def test_covering_files_share_no_key_unless_spread(spark, scratch, spread):
+    df = spark.range(6_000).selectExpr("id % 5 as k", "id as v")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_covering(df, scratch + "/copy", ["k"], ["v"], spread=spread)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = _file_ranges(scratch + "/copy", "k")
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:])) != spread
+
+
 def test_modulus_layout_recomputes_partition_and_prunes_lookups(spark, scratch):
     path = os.path.join(scratch, "modulus")
     back = write_modulus_partitioned(_facts(spark), path, n=256)
