@@ -10,9 +10,10 @@ Within a group of candidates, similarities are estimated from small
 signatures.  The likeliest pairs are aligned first, k-mer by k-mer within a
 band: those of a maximum spanning tree and each document's closest partners.
 They usually connect all that belongs together.  Estimates err and ignore the
-order of the text, so further rounds align candidates that are still apart,
-the last one all of them.  The similarity is the share of aligned k-mers among
-all k-mers of both.
+order of the text, so a second round takes all candidates that are still apart.
+Its tasks hold their k-mers, skip pairs that share too few whatever their order,
+align the others, and give only links that connect something new.  The similarity
+is the share of aligned k-mers among all k-mers of both.
 """
 
 from __future__ import annotations
@@ -37,16 +38,21 @@ SKETCHES = 12
 SLOTS = 256
 # Estimates below this are no candidates: six standard errors under the threshold.
 MIN_ESTIMATE = 0.65
-# Closest partners that each document is aligned with besides the spanning tree, by round.
-# From the second round on only those that are still apart count; the last takes them all.
-PARTNERS = (2, 8, None)
+# Closest partners that each document is first aligned with besides the spanning tree.
+PARTNERS = 2
+# Rows that a task of the second round gathers: they carry whole k-mer sequences.
+SEQUENCE_ROWS = 4_000
+# K-mers with more places than this in a text are looked up by a mask when texts are aligned.
+MANY_PLACES = 32
+# Words whose hashes a Python worker remembers.
+REMEMBERED_WORDS = 200_000
 
 
 class _WordHashes(dict):
-    """Remembers words' hashes, and starts afresh when it holds a million."""
+    """Remembers words' hashes, and starts afresh when it holds too many."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = digest = xxhash.xxh64_intdigest(word)
         return digest
@@ -76,17 +82,24 @@ def shingles(text: str) -> np.ndarray:
     return out
 
 
-def sketch(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The Order MinHash sketches of a sequence of k-mers, and its signature for estimates."""
+def labelled(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k-mers, each labelled with its number of earlier occurrences, in text order and sorted."""
     order = np.argsort(kmers, kind="stable")
     ranked = kmers[order]
     repeats = np.r_[False, ranked[1:] == ranked[:-1]]
-    if repeats.any():  # label each k-mer with its number of earlier occurrences
+    if repeats.any():
         index = np.arange(len(ranked))
         earlier = np.empty(len(ranked), np.uint64)
         earlier[order] = index - np.maximum.accumulate(np.where(repeats, 0, index))
-        kmers = _mixed(kmers + earlier * np.uint64(0x9E3779B97F4A7C15))
+        # First occurrences keep their hash, as in texts without repeats.
+        kmers = np.where(earlier > 0, _mixed(kmers + earlier * np.uint64(0x9E3779B97F4A7C15)), kmers)
         ranked = np.sort(kmers)
+    return kmers, ranked
+
+
+def sketch(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Order MinHash sketches of a sequence of k-mers, and its signature for estimates."""
+    kmers, ranked = labelled(kmers)
     seeds = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
     keys = []
     for seed in seeds:
@@ -119,14 +132,14 @@ def _estimates(signatures: np.ndarray, component: np.ndarray) -> np.ndarray:
     return alike
 
 
-def _chosen_pairs(alike: np.ndarray, partners: int | None) -> np.ndarray:
-    """Pairs worth aligning: a maximum spanning forest of the estimated similarities and each
-    member's closest ``partners``, or all candidates."""
+def _chosen_pairs(alike: np.ndarray) -> np.ndarray:
+    """The pairs to align first: a maximum spanning forest of the estimated similarities and
+    each member's closest partners."""
     n = len(alike)
-    if partners is None or partners >= n - 1:
+    if PARTNERS >= n - 1:
         return np.argwhere(np.triu(alike >= MIN_ESTIMATE))
     pairs = set()
-    for i, closest in enumerate(np.argpartition(-alike, partners, axis=1)[:, :partners]):
+    for i, closest in enumerate(np.argpartition(-alike, PARTNERS, axis=1)[:, :PARTNERS]):
         pairs.update((min(i, j), max(i, j)) for j in closest.tolist() if alike[i, j] >= MIN_ESTIMATE)
     left = np.ones(n, bool)
     best, source = np.full(n, -1, np.float32), np.zeros(n, int)
@@ -140,19 +153,44 @@ def _chosen_pairs(alike: np.ndarray, partners: int | None) -> np.ndarray:
     return np.array(sorted(pairs), int).reshape(-1, 2)
 
 
-def _comparison(partners: int | None):
-    def compare(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
-        nodes, component = group["node"].to_numpy(), group["component"].to_numpy()
-        signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SLOTS)
-        if (component == component[0]).all():
-            return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
-        alike = _estimates(signatures, component)
-        if first is not None:
-            alike[first[:, None] == first[None, :]] = -1
-        pairs = _chosen_pairs(alike, partners)
-        ends = np.sort(nodes[pairs], axis=1)
-        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
-    return compare
+def _alike(group: pd.DataFrame, first: np.ndarray | None) -> np.ndarray:
+    """The estimated similarities of members that are to meet and still apart, -1 for others."""
+    signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SLOTS)
+    alike = _estimates(signatures, group["component"].to_numpy())
+    if first is not None:
+        alike[first[:, None] == first[None, :]] = -1
+    return alike
+
+
+def likely_pairs(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
+    """The pairs of a group's members to align first."""
+    nodes = group["node"].to_numpy()
+    ends = np.sort(nodes[_chosen_pairs(_alike(group, first))], axis=1)
+    return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def joining_links(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
+    """Near copies among all members that are apart: links that join two components, so fewer
+    than there are members."""
+    alike = _alike(group, first) >= MIN_ESTIMATE
+    places = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
+    nodes, kmers = group["node"].to_numpy(), [np.asarray(k, np.int64).view(np.uint64) for k in group["kmers"]]
+    sizes = np.array([len(k) for k in kmers])
+    sets = [labelled(k)[1] if some else None for k, some in zip(kmers, alike.any(axis=1))]
+    links = []
+    for i in np.flatnonzero(alike.any(axis=1)):
+        others = np.flatnonzero(alike[i, :i] & (places[:i] != places[i]))
+        if not len(others):
+            continue
+        # K-mers in common whatever their order: never fewer than those that align.
+        at = np.minimum(np.searchsorted(sets[i], joined := np.concatenate([sets[j] for j in others])), sizes[i] - 1)
+        common = np.add.reduceat(sets[i][at] == joined, np.r_[0, np.cumsum(sizes[others])[:-1]], dtype=np.int64)
+        share = common / (sizes[i] + sizes[others] - common)
+        for j in others[np.argsort(-share, kind="stable")][:np.count_nonzero(share >= MIN_SIMILARITY)]:
+            if places[i] != places[j] and aligned_similarity(kmers[i], kmers[j]) >= MIN_SIMILARITY:
+                places[places == places[j]] = places[i]
+                links.append((nodes[i], nodes[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = MIN_SIMILARITY) -> float:
@@ -168,15 +206,20 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = MIN_SIMI
     a, b = a[head:len(a) - tail].tolist(), b[head:len(b) - tail].tolist()
     # Aligned pairs at the threshold leave this many k-mers of one side unaligned.
     band = int(total * (1 - threshold) / (1 + threshold)) + 1
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for i, kmer in enumerate(a):
-        places[kmer] = places.get(kmer, 0) | 1 << i
+        places.setdefault(kmer, []).append(i)
+    # Only k-mers with many places get a mask as long as the text.
+    masks = {kmer: sum(1 << i for i in at) for kmer, at in places.items() if len(at) > MANY_PLACES}
     # Longest common subsequence with one bit per k-mer of ``a``: a zero marks an aligned one.
     full = (1 << len(a)) - 1
     row, width = full, (1 << 2 * band + 1) - 1
     for j, kmer in enumerate(b):
-        if match := places.get(kmer, 0):
-            match &= width << j - band if j >= band else width >> band - j
+        if kmer in masks:
+            match = masks[kmer] & (width << j - band if j >= band else width >> band - j)
+        else:
+            match = sum(1 << i for i in places.get(kmer, ()) if abs(i - j) <= band)
+        if match:
             hit = row & match
             row = (row + hit | row - hit) & full
     common = head + tail + len(a) - row.bit_count()
@@ -224,37 +267,38 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     members = shared_keys(keyed, "key", "node").join(contents.select(F.col("content").alias("node"), "signature"), "node")
     members = settled(members.withColumn("component", F.col("node")))
 
-    def aligned(pairs: DataFrame) -> DataFrame:
-        """The pairs that are near copies.  Texts are read again for their documents only, one per content."""
-        sources = settled(pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(
+    def sequences(nodes: DataFrame) -> DataFrame:
+        """content and kmers of the given contents.  Texts are read again for one document of each."""
+        sources = settled(nodes.select(F.col("node").alias("content")).distinct().join(
             contents.select("content", "source"), "content").select("content", "source.*"))
         near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
-        texts = settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
-                                       & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
+        return settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
+                                      & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
             near["content"], sequence(documents["text"]).alias("kmers")).dropDuplicates(["content"]))
-        one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
-        return settled(pairs.join(one, "a").join(other, "b").filter(
-            similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b"))
-
-    links = tried = groups = None
-    for partners in PARTNERS:
-        pairs = compare_groups(members, "key", "node", "a bigint, b bigint", _comparison(partners)).distinct()
-        pairs = settled(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = aligned(pairs)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        if groups is None or not found.isEmpty():
-            groups = settled(components(links))
-        if partners is None:
-            break
-        # Groups whose members are all connected, or were all aligned with each other, are done.
-        members = join_small(members.drop("component"), groups, ["node"]).withColumn(
-            "component", F.coalesce("component", "node"))
-        is_open = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter(
-            "least < most").select("key")
-        members = settled(join_small(members.filter(F.col("n") > partners + 1), is_open, ["key"], "inner"))
-        if members.isEmpty():
-            break
+
+    # First the likeliest pairs, within the blocks of large groups.
+    pairs = settled(compare_groups(members, "key", "node", "a bigint, b bigint", likely_pairs, across=False).distinct())
+    texts = sequences(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
+    links = settled(pairs.join(one, "a").join(other, "b").filter(
+        similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b"))
+    groups = settled(components(links))
+
+    # Then all that is still apart.  Groups of up to three were aligned in full, groups in one
+    # component are done, and of groups with the same members one is enough.
+    members = join_small(members.drop("component"), groups, ["node"]).withColumn(
+        "component", F.coalesce("component", "node"))
+    unfinished = members.filter(F.col("n") > PARTNERS + 1).groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.first("n").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("who")).filter("least < most").groupBy("n", "who").agg(
+        F.min("key").alias("key")).select("key")
+    members = settled(join_small(members, unfinished, ["key"], "inner"))
+    if not members.isEmpty():
+        texts = sequences(members).withColumnRenamed("content", "node")
+        found = settled(compare_groups(members.join(texts, "node"), "key", "node", "a bigint, b bigint", joining_links,
+                                       task_rows=SEQUENCE_ROWS))
+        if not found.isEmpty():
+            groups = settled(components(links.unionByName(found)))
 
     groups = groups.withColumnRenamed("node", "content")
     named = contents.select("content", "first_id").join(groups, "content", "left").withColumn(

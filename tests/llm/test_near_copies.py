@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from keyshift.llm import common, near_copies, vector_links
@@ -80,6 +82,41 @@ def test_near_copies_among_reordered_texts(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(df).collect()} == {i: i % 8 for i in range(16)}
 
 
+def test_a_large_group_of_almost_near_copies_gives_few_links():
+    # All texts share most of a template, so every pair looks promising and hardly any is a near copy.
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(300)]
+    texts = []
+    for number in range(150):
+        words = list(template)
+        for place in rng.sample(range(0, 300, 25), 7):
+            words[place] = f"own{number}"
+        texts.append(words)
+    texts[40], texts[90], texts[91] = ([*texts[7][:-k], *["end"] * k] for k in (2, 9, 20))
+    kmers = [near_copies.shingles(" ".join(t)) for t in texts]
+    near = [(a, b) for a in range(150) for b in range(a)
+            if near_copies.aligned_similarity(kmers[a], kmers[b]) >= near_copies.MIN_SIMILARITY]
+    group = pd.DataFrame({"node": range(150), "component": range(150), "kmers": [k.view(np.int64) for k in kmers],
+                          "signature": [near_copies.sketch(k)[1].tobytes() for k in kmers]})
+    assert near_copies._alike(group, None).max() > near_copies.MIN_ESTIMATE and near
+    for first in (None, np.arange(150) < 60):
+        links = near_copies.joining_links(group, first).to_numpy().tolist()
+        met = [(a, b) for a, b in near if first is None or first[a] != first[b]]
+        assert len(links) < 150 and {tuple(sorted(p, reverse=True)) for p in links} <= set(met)
+        found, root = _classes(links), _classes(met)
+        assert all(found(a) == found(b) for a, b in met) and all(root(a) == root(b) for a, b in links)
+
+
+def test_long_texts_align_within_small_memory():
+    words = [str(i % 40_000) for i in range(60_000)]
+    changed = ["other" if i % 97 == 0 else w for i, w in enumerate(words)]
+    tracemalloc.start()
+    share = near_copies.aligned_similarity(near_copies.shingles(" ".join(words)), near_copies.shingles(" ".join(changed)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert 0.88 < share < 0.92 and peak < 100_000_000
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((15, 24))
