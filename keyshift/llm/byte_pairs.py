@@ -32,7 +32,7 @@ from keyshift.sources.store import read_table
 VOCABULARY = "byte_bpe_50k.json"
 # How the byte-level scheme cuts a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words whose ids a worker remembers before it starts afresh.
+# Words whose ids a worker learns before it forgets those that no longer occur.
 REMEMBERED_WORDS = 100_000
 # Words of texts that are encoded together, new words whose trees are held side by side,
 # and bytes from which a word has a tree of its own.
@@ -73,7 +73,8 @@ class BytePairs:
         self._added_pattern = regex.compile("|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))) \
             if self._added else None
         # The ids of words met so far, four bytes each.
-        self._known: dict[str, bytes] = {}
+        self._known = {content: np.int32(i).tobytes() for content, i in self._added.items()}
+        self._older: dict[str, bytes] = {}
 
     def _long_word(self, word: bytes) -> bytes:
         """The ids of a word of two bytes or more."""
@@ -180,15 +181,25 @@ class BytePairs:
             at = found.end()
         return words + WORDS.findall(text[at:])
 
+    def _remember(self, texts: list[list[str]]) -> set[str]:
+        """Make sure that the ids of the texts' words are known; returns words not met before.
+
+        When too many words are known they become the older ones, of which those that occur
+        again are taken over.  So frequent words stay known and rare ones go.
+        """
+        words = set().union(*texts)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known, self._older = {content: np.int32(i).tobytes() for content, i in self._added.items()}, self._known
+        new = words.difference(self._known)
+        again = new.intersection(self._older)
+        self._known.update(zip(again, map(self._older.__getitem__, again)))
+        new -= again
+        self._learn(new)
+        return new
+
     def _encode_cut(self, texts: list[list[str]]) -> list[np.ndarray]:
+        new = self._remember(texts)
         known = self._known
-        new = set().union(*texts).difference(known)
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = set().union(*texts)
-        known.update((content, np.int32(i).tobytes()) for content, i in self._added.items())
-        new.difference_update(self._added)
-        self._learn(new)
         ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in texts]
         for word in new:
             if len(word) >= LONG_WORD:
