@@ -130,13 +130,8 @@ def _shrunk(groups: DataFrame, above: str) -> DataFrame:
     return groups.withColumn("share", (F.col("total") + weight * F.col(above)) / (F.col("n") + weight))
 
 
-def judged(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
-    """The documents with log_odds (of being bad, by text and site) and rejected.
-
-    Needs doc_id, text and two columns for a document's site and its section there, such as
-    host and path, and labels with doc_id, quality and toxic (0 or 1; null says nothing).
-    Null texts are empty; null sites and sections form groups of their own.  Columns of ``documents`` named like the new ones are replaced.
-    """
+def _scored(documents: DataFrame, labels: DataFrame, site_column: str, section_column: str) -> DataFrame:
+    """The documents with _odds and _shift: the log-odds by the text alone, and what the site adds."""
     model = with_library(documents.sparkSession).sparkContext.broadcast(_fitted(documents, labels))
 
     @F.pandas_udf("double")
@@ -155,15 +150,28 @@ def judged(documents: DataFrame, labels: DataFrame, site_column: str = "source",
     bound = F.lit(MAX_SITE_WEIGHT)
     shift = F.greatest(-bound, F.least(bound, _logit(F.col("share")) - float(np.log(overall / (1 - overall)))))
     prior = levels.select("_site", "_section", shift.alias("_shift"))
+    scored = documents.select("*", site.alias("_site"), section.alias("_section"), text_odds.alias("_odds"))
+    return join_small(scored, prior, ["_site", "_section"])
+
+
+def judged(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
+    """The documents with log_odds (of being bad, by text and site) and rejected.
+
+    Needs doc_id, text and two columns for a document's site and its section there, such as
+    host and path, and labels with doc_id, quality and toxic (0 or 1; null says nothing).
+    Null texts are empty; null sites and sections form groups of their own.  Columns of
+    ``documents`` named like the new ones are replaced.
+    """
+    odds = F.col("_odds") + F.col("_shift")
     kept = [c for c in documents.columns if c not in ("log_odds", "rejected")]
-    scored = documents.select(*kept, site.alias("_site"), section.alias("_section"), text_odds.alias("_odds"))
-    return join_small(scored, prior, ["_site", "_section"]).select(
-        *kept, (F.col("_odds") + F.col("_shift")).alias("log_odds"), (F.col("_odds") + F.col("_shift") > 0).alias("rejected"))
+    return _scored(documents, labels, site_column, section_column).select(
+        *kept, odds.alias("log_odds"), (odds > 0).alias("rejected"))
 
 
 def drop_rejected(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
-    """The documents that are not rejected, with all their columns."""
-    return judged(documents, labels, site_column, section_column).filter(~F.col("rejected")).select(*documents.columns)
+    """The documents that :func:`judged` doesn't reject, with all their own columns."""
+    return _scored(documents, labels, site_column, section_column).filter(
+        F.col("_odds") + F.col("_shift") <= 0).select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
