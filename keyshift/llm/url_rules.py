@@ -87,7 +87,8 @@ def _merged(tree: DataFrame, levels: list[str]) -> DataFrame:
         branches = settled(tree.groupBy(*above, level).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k")))
         parents = branches.groupBy(*above).agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("share"))
         spread = F.sqrt(F.col("n") * F.col("share") * (1 - F.col("share")))
-        alike = F.abs(F.col("k") - F.col("n") * F.col("share")) <= MERGE_ERRORS * spread
+        # Branches without labelled pages are like no other: nothing is known about them.
+        alike = (F.col("n") > 0) & (F.abs(F.col("k") - F.col("n") * F.col("share")) <= MERGE_ERRORS * spread)
         named = join_small(branches, parents, above, "inner").select(
             *above, level, F.when(alike & (F.col(level) != ""), "*").otherwise(F.col(level)).alias(merged))
         tree = tree.join(named, [*above, level])

@@ -80,6 +80,7 @@ def test_url_verdicts(spark):
         ("www.a.org", "/x/1", "a.org/x/", "block"), ("ba.org", "/x/1", "org/", "allow"), ("a.org", "", None, "allow"),
         ("", "", None, "allow"), ("", "", None, "allow"), ("c.net", "/x/", None, "allow")]
     assert got[66] == ("b.com", "/spam/22", None, "block")  # its template is nearly always blocked
+    assert got[67] == ("b.com", "/news/2", None, "allow")  # nothing is known about this branch
     assert url_rules.judge_urls(df.limit(0), rules).count() == 0
     deep = [url_rules.Rule("d.com", "/a/b/c/bad/1", "block"), url_rules.Rule("d.com", "/a/b/c/good/1", "allow")]
     urls = [f"http://d.com/a/b/c/{s}" for s in ["good/22", "bad/22", *[f"bad/1{i}" for i in range(150)], *[f"good/1{i}" for i in range(5)]]]
@@ -102,6 +103,8 @@ def test_quality_on_held_out_documents(spark):
     got = {r["doc_id"]: r["rejected"] for r in quality.judged(docs, labels).collect()}
     assert sum(got[i] == (kinds[i] > 0) for i in range(150, 300)) >= 147
     assert quality.drop_rejected(docs, labels.limit(0)).count() == 301
+    kept = quality.drop_rejected(docs, labels)
+    assert kept.columns == docs.columns and {r["rejected"] for r in kept.collect()} == {1}  # the caller's own column
     by_path = docs.withColumnsRenamed({"source": "host", "lang": "path"})
     assert {r["doc_id"]: r["rejected"] for r in quality.judged(by_path, labels, "host", "path").collect()} == got
 
