@@ -25,22 +25,25 @@ def shared_keys(rows: DataFrame, key: str, member: str) -> DataFrame:
 
 def compare_groups(rows: DataFrame, key: str, member: str, schema: str,
                    compare: Callable[[pd.DataFrame, np.ndarray | None], pd.DataFrame],
-                   across: bool = True, task_rows: int = TASK_ROWS) -> DataFrame:
+                   task_rows: int = TASK_ROWS, details: DataFrame | None = None) -> DataFrame:
     """``compare`` applied to every group of rows with one ``key``.
 
     ``rows`` carries n, the size of its group.  A group above BLOCK_ROWS is cut into
     blocks by a hash of ``member``, and each pair of blocks is compared by its own task,
     so every two members meet once, however large the group, and no task holds more than
     two blocks of it.  ``compare`` gets the members and, for two different blocks, a
-    mask of those in the first; without a mask it compares all with all.  Unless ``across``
-    is set, different blocks don't meet.  A task gathers about ``task_rows`` rows.
+    mask of those in the first; without a mask it compares all with all.  A task gathers
+    about ``task_rows`` rows.  ``details`` has more columns by ``member``, which join the
+    rows on their way to the tasks.
     """
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     dealt = rows.withColumn("_own", F.pmod(F.xxhash64(F.lit(7), member), blocks).cast("int")).withColumn(
-        "_other", F.explode(F.sequence(F.lit(0), blocks - 1)) if across else F.col("_own")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn(
         "_meeting", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_other", "n")
     dealt = settled(dealt)
     tasks = max(1, -(-dealt.count() // task_rows))
+    if details is not None:
+        dealt = dealt.join(details, member)
 
     def run(gathered: pd.DataFrame) -> pd.DataFrame:
         gathered = gathered.sort_values(["_meeting", member], kind="stable", ignore_index=True)

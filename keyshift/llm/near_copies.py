@@ -6,14 +6,11 @@ smallest k-mers and keeps them in text order, so that two documents share a
 sketch when they are similar in content and in sequence.  Documents that share
 one are candidates.
 
-Within a group of candidates, similarities are estimated from small
-signatures.  The likeliest pairs are aligned first, k-mer by k-mer within a
-band: those of a maximum spanning tree and each document's closest partners.
-They usually connect all that belongs together.  Estimates err and ignore the
-order of the text, so a second round takes all candidates that are still apart.
-Its tasks hold their k-mers, skip pairs that share too few whatever their order,
-align the others, and give only links that connect something new.  The similarity
-is the share of aligned k-mers among all k-mers of both.
+Tasks hold the k-mers of whole groups of candidates.  Estimates from small signatures and
+then the exact number of k-mers in common, whatever their order, rule out most pairs.  The
+others are aligned k-mer by k-mer within a band, unless both are connected already, and
+only links that connect something new leave the task.  The similarity is the share of
+aligned k-mers among all k-mers of both.
 """
 
 from __future__ import annotations
@@ -38,10 +35,8 @@ SKETCHES = 12
 SLOTS = 256
 # Estimates below this are no candidates: six standard errors under the threshold.
 MIN_ESTIMATE = 0.65
-# Closest partners that each document is first aligned with besides the spanning tree.
-PARTNERS = 2
-# Rows that a task of the second round gathers: they carry whole k-mer sequences.
-SEQUENCE_ROWS = 4_000
+# Rows that a task gathers: they carry whole k-mer sequences.
+TASK_ROWS = 4_000
 # K-mers with more places than this in a text are looked up by a mask when texts are aligned.
 MANY_PLACES = 32
 # Words whose hashes a Python worker remembers.
@@ -97,93 +92,54 @@ def labelled(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return kmers, ranked
 
 
-def sketch(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The Order MinHash sketches of a sequence of k-mers, and its signature for estimates."""
-    kmers, ranked = labelled(kmers)
-    seeds = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
+def sketch(kmers: np.ndarray) -> np.ndarray:
+    """The Order MinHash sketches of a sequence of k-mers."""
+    kmers, _ = labelled(kmers)
     keys = []
-    for seed in seeds:
+    for seed in _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)):
         values = (kmers ^ seed) * np.uint64(0xD6E8FEB86659FD93)
         values ^= values >> np.uint64(32)
         pair = np.sort(np.argpartition(values, 1)[:2]) if len(values) > 2 else np.arange(len(values))
         keys.append(xxhash.xxh64_intdigest(kmers[pair].tobytes(), int(seed) & 0xFFFFFFFF))
-    # One slot per range of hashes: the smallest hash in it, or 0.
+    return np.array(keys, np.uint64).view(np.int64)
+
+
+def signature(ranked: np.ndarray) -> np.ndarray:
+    """One slot per range of hashes: the smallest of the sorted k-mers in it, or 0."""
     first = np.searchsorted(ranked, np.arange(SLOTS, dtype=np.uint64) << np.uint64(56))
     last = np.r_[first[1:], len(ranked)]
     held = np.append(ranked, np.uint64(0))[np.minimum(first, len(ranked))]
-    signature = np.where(first < last, (held & np.uint64(0xFFFF)) | np.uint64(1), np.uint64(0)).astype(np.uint16)
-    return np.array(keys, np.uint64).view(np.int64), signature
+    return np.where(first < last, (held & np.uint64(0xFFFF)) | np.uint64(1), np.uint64(0)).astype(np.uint16)
 
 
-def _estimates(signatures: np.ndarray, component: np.ndarray) -> np.ndarray:
-    """Estimated similarities of all members in different components; -1 within one."""
-    n = len(signatures)
+def _candidates(signatures: np.ndarray, first: np.ndarray | None) -> np.ndarray:
+    """Which members may be near copies by their signatures, of those that are to meet."""
     used = (signatures > 0).astype(np.float32)
     counts = used.sum(1)
-    alike = np.full((n, n), -1, np.float32)
-    # Members of the largest component only meet those of others.
-    names, sizes = np.unique(component, return_counts=True)
-    for i in np.flatnonzero(component != names[np.argmax(sizes)]):
+    alike = np.zeros((len(signatures),) * 2, bool)
+    for i, own in enumerate(signatures):
         # Used slots are odd, so 2 equals none.
-        same = np.packbits(signatures == np.where(signatures[i] > 0, signatures[i], np.uint16(2)), axis=1)
-        either = counts + counts[i] - used @ used[i]
-        alike[i] = alike[:, i] = np.bitwise_count(same).sum(1) / np.maximum(either, 1)
-    alike[component[:, None] == component[None, :]] = -1
-    return alike
-
-
-def _chosen_pairs(alike: np.ndarray) -> np.ndarray:
-    """The pairs to align first: a maximum spanning forest of the estimated similarities and
-    each member's closest partners."""
-    n = len(alike)
-    if PARTNERS >= n - 1:
-        return np.argwhere(np.triu(alike >= MIN_ESTIMATE))
-    pairs = set()
-    for i, closest in enumerate(np.argpartition(-alike, PARTNERS, axis=1)[:, :PARTNERS]):
-        pairs.update((min(i, j), max(i, j)) for j in closest.tolist() if alike[i, j] >= MIN_ESTIMATE)
-    left = np.ones(n, bool)
-    best, source = np.full(n, -1, np.float32), np.zeros(n, int)
-    for _ in range(n):
-        i = int(np.argmax(np.where(left, best, -2)))
-        if best[i] >= MIN_ESTIMATE:
-            pairs.add((min(i, int(source[i])), max(i, int(source[i]))))
-        left[i] = False
-        closer = alike[i] > best
-        best[closer], source[closer] = alike[i][closer], i
-    return np.array(sorted(pairs), int).reshape(-1, 2)
-
-
-def _alike(group: pd.DataFrame, first: np.ndarray | None) -> np.ndarray:
-    """The estimated similarities of members that are to meet and still apart, -1 for others."""
-    signatures = np.frombuffer(b"".join(group["signature"]), np.uint16).reshape(len(group), SLOTS)
-    alike = _estimates(signatures, group["component"].to_numpy())
-    if first is not None:
-        alike[first[:, None] == first[None, :]] = -1
-    return alike
-
-
-def likely_pairs(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
-    """The pairs of a group's members to align first."""
-    nodes = group["node"].to_numpy()
-    ends = np.sort(nodes[_chosen_pairs(_alike(group, first))], axis=1)
-    return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
+        same = np.packbits(signatures[:i] == np.where(own > 0, own, np.uint16(2)), axis=1)
+        either = counts[:i] + counts[i] - used[:i] @ used[i]
+        alike[i, :i] = np.bitwise_count(same).sum(1) >= MIN_ESTIMATE * either
+    return alike if first is None else alike & (first[:, None] != first)
 
 
 def joining_links(group: pd.DataFrame, first: np.ndarray | None) -> pd.DataFrame:
-    """Near copies among all members that are apart: links that join two components, so fewer
-    than there are members."""
-    alike = _alike(group, first) >= MIN_ESTIMATE
-    places = np.unique(group["component"].to_numpy(), return_inverse=True)[1]
-    nodes, kmers = group["node"].to_numpy(), [np.asarray(k, np.int64).view(np.uint64) for k in group["kmers"]]
-    sizes = np.array([len(k) for k in kmers])
-    sets = [labelled(k)[1] if some else None for k, some in zip(kmers, alike.any(axis=1))]
-    links = []
+    """Near copies among a group's members (node and kmers, 32 bits each): links that each
+    join two components, so fewer than there are members."""
+    nodes = group["node"].to_numpy()
+    kmers = [_mixed(np.asarray(k, np.int32).view(np.uint32).astype(np.uint64)) for k in group["kmers"]]
+    sets, sizes = [labelled(k)[1] for k in kmers], np.array([len(k) for k in kmers])
+    alike = _candidates(np.stack([signature(s) for s in sets]), first)
+    places, links = np.arange(len(nodes)), []
     for i in np.flatnonzero(alike.any(axis=1)):
-        others = np.flatnonzero(alike[i, :i] & (places[:i] != places[i]))
+        others = np.flatnonzero(alike[i] & (places != places[i]))
         if not len(others):
             continue
         # K-mers in common whatever their order: never fewer than those that align.
-        at = np.minimum(np.searchsorted(sets[i], joined := np.concatenate([sets[j] for j in others])), sizes[i] - 1)
+        joined = np.concatenate([sets[j] for j in others])
+        at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
         common = np.add.reduceat(sets[i][at] == joined, np.r_[0, np.cumsum(sizes[others])[:-1]], dtype=np.int64)
         share = common / (sizes[i] + sizes[others] - common)
         for j in others[np.argsort(-share, kind="stable")][:np.count_nonzero(share >= MIN_SIMILARITY)]:
@@ -236,70 +192,46 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     """
     with_library(documents.sparkSession)
 
-    @F.pandas_udf("content bigint, keys array<bigint>, signature binary")
+    @F.pandas_udf("content bigint, keys array<bigint>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             kmers = shingles(text)
             if len(kmers):
-                keys, signature = sketch(kmers)
-                rows.append((xxhash.xxh64_intdigest(kmers.tobytes()) >> 1, keys, signature.tobytes()))
+                rows.append((xxhash.xxh64_intdigest(kmers.tobytes()) >> 1, sketch(kmers)))
             else:
-                rows.append((None, None, None))
-        frame = pd.DataFrame(rows, columns=["content", "keys", "signature"])
+                rows.append((None, None))
+        frame = pd.DataFrame(rows, columns=["content", "keys"])
         return frame.astype({"content": "Int64"})
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def sequence(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([aligned_similarity(x, y) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([(shingles(t) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts], dtype=object)
 
     docs = settled(documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), sketched(text_or_empty(F.col("text"))).alias("s"),
     ).select("doc_id", "text_hash", "s.*"))
     contents = settled(docs.filter("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("source"),
-        F.first("keys").alias("keys"), F.first("signature").alias("signature")))
+        F.first("keys").alias("keys")))
     keyed = contents.select(F.col("content").alias("node"), F.explode("keys").alias("key"))
-    members = shared_keys(keyed, "key", "node").join(contents.select(F.col("content").alias("node"), "signature"), "node")
-    members = settled(members.withColumn("component", F.col("node")))
-
-    def sequences(nodes: DataFrame) -> DataFrame:
-        """content and kmers of the given contents.  Texts are read again for one document of each."""
-        sources = settled(nodes.select(F.col("node").alias("content")).distinct().join(
-            contents.select("content", "source"), "content").select("content", "source.*"))
-        near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
-        return settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
-                                      & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
-            near["content"], sequence(documents["text"]).alias("kmers")).dropDuplicates(["content"]))
-
-    # First the likeliest pairs, within the blocks of large groups.
-    pairs = settled(compare_groups(members, "key", "node", "a bigint, b bigint", likely_pairs, across=False).distinct())
-    texts = sequences(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    one, other = (texts.select(F.col("content").alias(side), F.col("kmers").alias(f"of_{side}")) for side in ("a", "b"))
-    links = settled(pairs.join(one, "a").join(other, "b").filter(
-        similarity("of_a", "of_b") >= MIN_SIMILARITY).select("a", "b"))
+    members = settled(shared_keys(keyed, "key", "node"))
+    # Of groups with the same members one is enough.
+    groups = members.groupBy("key").agg(F.first("n").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).groupBy(
+        "n", "who").agg(F.min("key").alias("key")).select("key")
+    members = settled(join_small(members, groups, ["key"], "inner"))
+
+    # Texts are read again for their members only, one per content.
+    sources = settled(members.select(F.col("node").alias("content")).distinct().join(
+        contents.select("content", "source"), "content").select("content", "source.*"))
+    near = F.broadcast(sources) if sources.count() <= BROADCAST_ROWS else sources
+    texts = settled(documents.join(near, documents["doc_id"].eqNullSafe(near["doc_id"])
+                                   & (F.xxhash64(documents["text"]) == near["text_hash"])).select(
+        near["content"].alias("node"), sequence(documents["text"]).alias("kmers")).dropDuplicates(["node"]))
+    links = settled(compare_groups(members, "key", "node", "a bigint, b bigint", joining_links, task_rows=TASK_ROWS,
+                                   details=texts))
     groups = settled(components(links))
 
-    # Then all that is still apart.  Groups of up to three were aligned in full, groups in one
-    # component are done, and of groups with the same members one is enough.
-    members = join_small(members.drop("component"), groups, ["node"]).withColumn(
-        "component", F.coalesce("component", "node"))
-    unfinished = members.filter(F.col("n") > PARTNERS + 1).groupBy("key").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.first("n").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("who")).filter("least < most").groupBy("n", "who").agg(
-        F.min("key").alias("key")).select("key")
-    members = settled(join_small(members, unfinished, ["key"], "inner"))
-    if not members.isEmpty():
-        texts = sequences(members).withColumnRenamed("content", "node")
-        found = settled(compare_groups(members.join(texts, "node"), "key", "node", "a bigint, b bigint", joining_links,
-                                       task_rows=SEQUENCE_ROWS))
-        if not found.isEmpty():
-            groups = settled(components(links.unionByName(found)))
-
     groups = groups.withColumnRenamed("node", "content")
     named = contents.select("content", "first_id").join(groups, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))

@@ -93,12 +93,11 @@ def test_a_large_group_of_almost_near_copies_gives_few_links():
             words[place] = f"own{number}"
         texts.append(words)
     texts[40], texts[90], texts[91] = ([*texts[7][:-k], *["end"] * k] for k in (2, 9, 20))
-    kmers = [near_copies.shingles(" ".join(t)) for t in texts]
+    short = [(near_copies.shingles(" ".join(t)) >> np.uint64(32)).astype(np.uint32) for t in texts]
+    kmers = [k.astype(np.uint64) for k in short]
     near = [(a, b) for a in range(150) for b in range(a)
             if near_copies.aligned_similarity(kmers[a], kmers[b]) >= near_copies.MIN_SIMILARITY]
-    group = pd.DataFrame({"node": range(150), "component": range(150), "kmers": [k.view(np.int64) for k in kmers],
-                          "signature": [near_copies.sketch(k)[1].tobytes() for k in kmers]})
-    assert near_copies._alike(group, None).max() > near_copies.MIN_ESTIMATE and near
+    group = pd.DataFrame({"node": range(150), "kmers": [k.view(np.int32) for k in short]})
     for first in (None, np.arange(150) < 60):
         links = near_copies.joining_links(group, first).to_numpy().tolist()
         met = [(a, b) for a, b in near if first is None or first[a] != first[b]]
