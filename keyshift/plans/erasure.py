@@ -38,7 +38,7 @@ def erase_entities(store: FolderTable, ids: DataFrame) -> FolderTable:
     take effect: together with the erased rows they must hold exactly what was there.
     """
     key = store.key
-    ids = ids.select(F.col(ids.columns[0]).alias(key)).filter(F.col(key).isNotNull()).distinct()
+    ids = ids.select(F.col(ids.columns[0]).alias(key)).filter(F.col(key).isNotNull())
     hit = entity_lookup(store.read(store.numbers_of(ids)), ids).select(key)
     numbers = store.numbers_of(hit)
     if not numbers:

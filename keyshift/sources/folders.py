@@ -64,8 +64,8 @@ class FolderTable:
         ``n``.  Nulls map to none."""
         if not isinstance(ids, DataFrame):
             return sorted({i % self.n for i in ids if i is not None})
-        key = F.col(ids.columns[0])
-        return sorted(r[0] for r in ids.filter(key.isNotNull()).select(modulus_partition(key, self.n)).distinct().collect())
+        # A set combines on every task, so nothing is shuffled by id.
+        return sorted(ids.agg(F.collect_set(modulus_partition(F.col(ids.columns[0]), self.n))).first()[0])
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given folders, or all rows; other folders are not opened."""
