@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -113,8 +115,7 @@ def test_scores_count_words_and_every_subword_once(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(["a b A", "b\tc", None, "", "é É"] * 4)], "doc_id int, text string")
     rows = language_model.scored(df).collect()
     assert {r["n_tokens"] for r in rows if r["doc_id"] % 5 == 0} == {4} and all(r["score"] < 0 for r in rows)
-    counts = np.ones(50)
-    model = language_model.train([[1, 2, 3] * 40], counts, 49)
+    model = language_model.untrained(np.random.default_rng(5).random((50, 32)))
     text = list(np.random.default_rng(6).integers(0, 49, 100))
     long, step = model.log10([text], 49)[0], language_model.WINDOW - language_model.OVERLAP
     seq, total = np.array([49, *text, 49] + [0] * 40), 0.0
@@ -123,3 +124,26 @@ def test_scores_count_words_and_every_subword_once(spark):
         logs = model.forward(ids[None])[0][0][np.arange(32), model.classes[targets]] + model.log_share[targets]
         total += sum(logs[j] for j in range(0 if start == 0 else language_model.OVERLAP, 32) if start + j < 101)
     assert abs(long - total / np.log(10)) < 1e-2
+
+
+def test_more_training_texts_score_held_out_ones_better(spark):
+    random = np.random.default_rng(8)
+    subjects, verbs = "the cat|a dog|my old horse|her bird".split("|"), "sees|hears|follows".split("|")
+
+    def text() -> str:  # sentences made up for the test, with an order that a model can learn
+        return " ".join(f"{random.choice(subjects)} {random.choice(verbs)} {random.choice(subjects)}." for _ in range(60))
+
+    texts = [text() for _ in range(1_200)]
+    held_out = [i for i in range(1_200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    scores = []
+    for size in (100, 1_200):  # training texts; the held-out ones are the same
+        rows = [(i, t) for i, t in enumerate(texts) if i < size or i in held_out]
+        found = {r["doc_id"]: r for r in language_model.scored(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+        assert [i for i in sorted(found) if found[i]["held_out"]] == held_out
+        scores.append(sum(found[i]["score"] for i in held_out))
+        words = Counter(w for i, t in rows if i not in held_out for w in [*t.split(), None])
+        total = sum(words.values())
+        for i in (held_out[0], 0):
+            base = sum(np.log10((words[w] + 1) / (total + len(words) + 1)) for w in [*texts[i].split(), None])
+            assert found[i]["base_score"] == pytest.approx(base) and found[i]["train_tokens"] == total
+    assert scores[1] > 0.9 * scores[0]
