@@ -219,3 +219,52 @@ a as (select execution_event_id, e.batch_log_id, started_at, processing_end_date
       left join n on n.batch_log_id = e.batch_log_id where e.batch_log_id is not null)
 select * from a where finished_before or rows_disagree
 """
+
+
+def month_close_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Per money statistic and month, what batches activated after the close have changed."""
+    return fact_ops.month_close_restatements(*_money(spark, root))
+
+
+MONTH_CLOSE_SQL = """
+with f as (
+  select key_element_id, stat_id, date_trunc('month', batch_start_date)::date as month, date_activated, batch_log_id, stat_value
+  from stat_decimal1602 join batch_log using (batch_log_id) where date_activated is not null),
+final as (
+  select key_element_id, stat_id, month, stat_value from f qualify row_number() over (
+    partition by key_element_id, stat_id, month order by date_activated desc, batch_log_id desc, stat_value desc nulls last) = 1),
+closed as (
+  select key_element_id, stat_id, month, stat_value, true as found from f where date_activated < month + interval 2 month
+  qualify row_number() over (
+    partition by key_element_id, stat_id, month order by date_activated desc, batch_log_id desc, stat_value desc nulls last) = 1)
+select stat_id, month, count(*)::bigint as n_values, count_if(found is null)::bigint as n_late,
+       count_if(coalesce(found, false) and c.stat_value is distinct from f.stat_value)::bigint as n_restated,
+       sum(c.stat_value)::decimal(26,2) as closed_total, sum(f.stat_value)::decimal(26,2) as final_total
+from final f left join closed c using (key_element_id, stat_id, month) group by stat_id, month
+"""
+
+
+def statistic_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric statistics whose values shifted from one quarter's batches to the next."""
+    facts = read_facts(spark, root, ["stat_decimal1602", "stat_bigint"])
+    return fact_ops.statistic_drift({value_type(t): df for t, df in facts.items()}, read_table(spark, root, "batch_log"))
+
+
+STATISTIC_DRIFT_SQL = """
+with v as (
+  select t as value_type, stat_id, x, date_trunc('quarter', batch_start_date)::date as quarter
+  from (select 'decimal1602' as t, stat_id, stat_value::decimal(38,2) as x, batch_log_id from stat_decimal1602
+        union all select 'bigint', stat_id, stat_value::decimal(38,2), batch_log_id from stat_bigint)
+  join batch_log using (batch_log_id) where x is not null),
+n as (select value_type, stat_id, quarter, count(*) as n from v group by all),
+p as (select a.value_type, a.stat_id, a.quarter, b.n as n_prev, a.n as n_values
+      from n a join n b on a.value_type = b.value_type and a.stat_id = b.stat_id and b.quarter + interval 3 month = a.quarter),
+c as (select p.*, x, count_if(v.quarter = p.quarter) as now, count_if(v.quarter < p.quarter) as before
+      from p join v on v.value_type = p.value_type and v.stat_id = p.stat_id
+                   and (v.quarter = p.quarter or v.quarter + interval 3 month = p.quarter) group by all),
+g as (select *, abs(sum(now) over w / n_values - sum(before) over w / n_prev) as gap
+      from c window w as (partition by value_type, stat_id, quarter order by x))
+select value_type, stat_id, quarter, n_prev, n_values, max(gap) as distance,
+       max(gap) > 1.63 * sqrt((n_prev + n_values) / (n_prev * n_values)) as shifted
+from g group by value_type, stat_id, quarter, n_prev, n_values
+"""

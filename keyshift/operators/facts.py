@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyshift.operators.relate import attach_batch
@@ -315,3 +316,74 @@ def run_batch_audit(runs: DataFrame, log: DataFrame, facts: Mapping[str, DataFra
         F.coalesce(F.col("processing_end_date") < F.col("started_at"), F.lit(False)).alias("finished_before"),
         F.coalesce(F.col("rows_written") != n_facts, F.lit(False)).alias("rows_disagree"))
     return audited.filter("finished_before or rows_disagree")
+
+
+def month_close_restatements(facts: DataFrame, log: DataFrame) -> DataFrame:
+    """How far the values reported at month close were changed by batches activated later.
+
+    A fact belongs to the month in which its batch starts, and a month closes one month after
+    its end.  Per entity, statistic and month, the final value is that of the batch activated
+    last, and the closed value that of the last one activated before the close (ties go to
+    the higher batch id, several values of a batch to the largest).  One row per stat_id and
+    month: n_values (entities), n_late (those without a closed value's batch), n_restated
+    (the others whose values differ), closed_total and final_total.
+    """
+    start, activated = F.col("batch_start_date"), F.col("date_activated")
+    month = F.trunc(start, "month")
+    value = F.struct("date_activated", "batch_log_id", "stat_value")
+    in_time = activated < F.add_months(month, 2).cast("timestamp_ntz")
+    per_entity = attach_batch(facts, log, ["batch_start_date", "date_activated"]).filter(activated.isNotNull()).groupBy(
+        "key_element_id", "stat_id", month.alias("month")).agg(
+        F.max(value).alias("final"), F.max(F.when(in_time, value)).alias("closed"))
+    final, closed = F.col("final.stat_value"), F.col("closed.stat_value")
+    return per_entity.groupBy("stat_id", "month").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.count_if(F.col("closed").isNull()).alias("n_late"),
+        F.count_if(F.col("closed").isNotNull() & ~closed.eqNullSafe(final)).alias("n_restated"),
+        F.sum(closed).alias("closed_total"), F.sum(final).alias("final_total"))
+
+
+def statistic_drift(facts: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:
+    """Statistics whose values are distributed differently than in the quarter before.
+
+    Values count for the quarter in which their batch starts; nulls and unknown batches don't
+    count.  One row per value_type (the key in ``facts``), stat_id and quarter that follows
+    one with values: n_prev, n_values, distance (Kolmogorov-Smirnov: the largest difference
+    between the shares of values up to any number) and shifted (the distance is significant
+    at the 1% level).
+    """
+    parts = [_drift(df, log).select(F.lit(name).alias("value_type"), "*") for name, df in facts.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _drift(facts: DataFrame, log: DataFrame) -> DataFrame:
+    value, pair = F.col("stat_value"), ["stat_id", "quarter"]
+    known = facts.select("stat_id", "stat_value", "batch_log_id").filter(value.isNotNull() & F.col("batch_log_id").isNotNull())
+    counts = attach_batch(known, log, ["batch_start_date"]).filter("batch_start_date is not null").groupBy(
+        "stat_id", F.trunc("batch_start_date", "quarter").alias("quarter"), "stat_value").agg(F.count(F.lit(1)).alias("n"))
+    following = F.add_months("quarter", 3)
+    sizes = counts.groupBy(*pair).agg(F.sum("n").alias("n_values"))
+    pairs = sizes.join(sizes.select("stat_id", following.alias("quarter"), F.col("n_values").alias("n_prev")), pair)
+    # A statistic's values are cut into ranges, so that one with most values is shared by many
+    # tasks.  Where the cuts lie doesn't change the result.
+    cuts = counts.groupBy("stat_id").agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 1_000).alias("cuts"))
+    zero = F.lit(0).cast("bigint")
+    sides = F.array(F.struct(F.col("quarter"), F.col("n").alias("now"), zero.alias("before")),
+                    F.struct(following.alias("quarter"), zero.alias("now"), F.col("n").alias("before")))
+    rows = counts.select("stat_id", "stat_value", F.inline(sides)).join(pairs, pair).join(cuts, "stat_id").withColumn(
+        "range", F.size(F.filter("cuts", lambda cut: cut < value)))
+
+    def gap(window: Window) -> Column:
+        now, before = (F.coalesce(F.sum(side).over(window), F.lit(0)) for side in ("now", "before"))
+        return now / F.col("n_values") - before / F.col("n_prev")
+
+    within = Window.partitionBy(*pair, "range").orderBy("stat_value")
+    ranges = rows.withColumn("gap", gap(within)).groupBy(*pair, "range", "n_prev", "n_values").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("gap").alias("high"), F.min("gap").alias("low"))
+    # At most 64 ranges per statistic and quarter.
+    earlier = Window.partitionBy(*pair).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("start")
+    distance = F.max(F.greatest(F.abs(start + F.col("high")), F.abs(start + F.col("low"))))
+    n, m = F.col("n_prev"), F.col("n_values")
+    return ranges.withColumn("start", gap(earlier)).groupBy(*pair, "n_prev", "n_values").agg(distance.alias("distance")).withColumn(
+        "shifted", F.col("distance") > 1.63 * F.sqrt((n + m) / (n.cast("double") * m)))

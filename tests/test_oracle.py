@@ -57,6 +57,8 @@ CASES = {
     "execution_run_summary": (batchlog.execution_run_summary, batchlog.RUN_SUMMARY_SQL),
     "uid_conflicts": (batchlog.uid_conflicts, batchlog.UID_CONFLICTS_SQL),
     "account_consolidation_lag": (batchlog.account_consolidation_lag, batchlog.CONSOLIDATION_LAG_SQL),
+    "month_close_restatements": (facts.month_close_restatements, facts.MONTH_CLOSE_SQL),
+    "statistic_drift": (facts.statistic_drift, facts.STATISTIC_DRIFT_SQL),
     "feed_arrival_windows": (streams.feed_arrival_windows, streams.ARRIVAL_WINDOWS_SQL),
     "fact_stream_batch_counts": (streams.fact_stream_batch_counts, streams.FACT_STREAM_COUNTS_SQL),
     "feed_quarantine_report": (batchlog.feed_quarantine_report, batchlog.QUARANTINE_SQL),

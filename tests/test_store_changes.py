@@ -8,13 +8,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyshift.operators.facts import current_value_changes, with_state
+from keyshift.operators.facts import current_value_changes, statistic_drift, with_state
 from keyshift.plans import archive, batch_ids
 from keyshift.plans.catalog import BatchLink, Dependent
 from keyshift.plans.dependents import widen_with_dependents
 from keyshift.plans.erasure import export_and_erase
 from keyshift.plans.migration import ColumnChange, MigrationCheckFailed
 from keyshift.plans.namespaces import widen_namespaces
+from keyshift.plans.publication import publication_report, publish
+from keyshift.plans.replica import repair_replica
 from keyshift.sources.folders import FolderTable
 
 from oracle import rows_of
@@ -165,3 +167,49 @@ def test_value_changes_come_from_one_shuffle(spark):
                                       key=str)
     plan = current_value_changes(facts, F.broadcast(log), _day(2), _day(6))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_repair_rewrites_only_folders_that_differ(spark, scratch):
+    rows = [(i, i, 1, None if i == 3 else i, 9) for i in range(8)] + [(5, 5, 1, 5, 9)] * 2
+    other = [r for r in rows if r[0] not in (3, 5)] + [(5, 5, 1, 5, 9), (9, 9, 2, 0, None)]
+    store = FolderTable.create(spark.createDataFrame(rows, FACTS), f"{scratch}/store", n=16)
+    copy = FolderTable.create(spark.createDataFrame(other[::-1], FACTS).repartition(3), f"{scratch}/copy", n=16)
+    found = repair_replica({"facts": store}, {"facts": copy})
+    assert rows_of(found) == [("facts", 3, 1, 0, 1, 0), ("facts", 5, 3, 1, 2, 0), ("facts", 9, 0, 1, 0, 1)]
+    repaired = FolderTable(spark, copy.path)
+    assert rows_of(repaired.read()) == rows_of(store.read())
+    assert {n for n in copy.folders if repaired.folders.get(n) != copy.folders[n]} == {5, 9}
+    assert repair_replica({"facts": store}, {"facts": repaired}).count() == 0
+    assert FolderTable(spark, copy.path).version == repaired.version
+
+
+def test_later_successful_run_replaces_what_its_batch_had_published(spark, scratch):
+    def runs(*rows):
+        return spark.createDataFrame([(i, b, s, _day(d)) for i, b, s, d in rows],
+                                     "execution_event_id int, batch_log_id bigint, status string, started_at timestamp_ntz")
+
+    deliveries = spark.createDataFrame(
+        [(1, 7, "a"), (1, 7, "a"), (1, 7, "b"), (2, 7, "a"), (2, 7, "c"), (3, 8, "d"), (4, 9, "e")],
+        "execution_event_id int, batch_log_id bigint, value string")
+    first = runs((1, 7, " Succeeded", 1), (3, 8, "succeeded", 1), (4, 9, "failed", 1), (5, None, "succeeded", 1))
+    path = f"{scratch}/published"
+    table = publish(first, deliveries, path)
+    assert rows_of(table.read()) == [(1, 7, "a"), (1, 7, "a"), (1, 7, "b"), (3, 8, "d")]
+    assert publish(first, deliveries, path).version == table.version
+    later = first.unionByName(runs((2, 7, "succeeded", 2), (6, 8, "failed", 2)))
+    replaced = publish(later, deliveries, path)
+    assert rows_of(replaced.read()) == [(2, 7, "a"), (2, 7, "c"), (3, 8, "d")]
+    assert replaced.folders[8] == table.folders[8]
+    assert rows_of(publication_report(later, deliveries, replaced)) == [(7, 2, 2, 2, 2), (8, 2, 3, 1, 0), (9, 1, None, 0, 0)]
+
+
+def test_drift_ignores_an_amount_added_to_all_values(spark):
+    log = spark.createDataFrame([(1, dt.datetime(2023, 11, 5)), (2, dt.datetime(2024, 2, 5)), (3, dt.datetime(2024, 8, 5))],
+                                "batch_log_id bigint, batch_start_date timestamp_ntz")
+
+    def drift(amount):
+        rows = [(0, 0, 5, None if i == 7 else i % 40 + 30 * (b == 2) + amount, b) for b in (1, 2, 3) for i in range(200)]
+        facts = spark.createDataFrame(rows, FACTS.replace("stat_value int", "stat_value bigint"))
+        return rows_of(statistic_drift({"bigint": facts}, log))
+
+    assert drift(0) == drift(2**62) == [("bigint", 5, dt.date(2024, 1, 1), 199, 199, round(150 / 199, 6), True)]
