@@ -7,8 +7,9 @@ overlapping windows: each window scores only what the one before has not, with
 the overlap as context, so every subword is scored once.
 
 Training takes in the whole corpus and grows with it.  The subwords' classes come
-from counts of all neighbours.  The weights are fitted in rounds: each task
-descends on windows spread evenly over its texts, and the tasks' weights are averaged.
+from counts of all neighbours.  The weights are fitted in rounds: each task descends
+on its share of the round's windows, and the tasks' weights are averaged.  The rounds
+share out all windows, so every subword of every training text is learnt from once.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ from keyshift.llm.byte_pairs import VOCABULARY, loaded_pairs
 from keyshift.llm.common import settled, text_or_empty, with_library
 from keyshift.sources.store import read_table
 
-# Each round of training takes one window in WINDOW_STRIDE of every text, other ones each time.
-ROUNDS, WINDOW_STRIDE = 3, 96
+# Each round of training takes every third window, other ones each time.
+ROUNDS = 3
 STEP_WINDOWS, STEP_SIZE = 16, 0.1
-# Subwords that one training task reads, so that tasks return far less than they read.
-TASK_SUBWORDS = 32_000_000
+# Subwords that one training task reads, so that tasks return less than they read.
+TASK_SUBWORDS = 8_000_000
 # Subwords a window holds, and how many of them are context already scored.
 WINDOW, OVERLAP = 32, 8
 WIDTH, CLASSES = 16, 32
@@ -143,13 +144,16 @@ def _neighbours(stream: np.ndarray, subwords: int) -> np.ndarray:
 
 
 def descend(model: Attention, windows: np.ndarray, squares: list[np.ndarray]) -> None:
-    """One step of gradient descent (Adagrad) on windows of WINDOW + 1 subwords.  Changes the
-    model's weights and ``squares``, the sums of their squared gradients."""
-    ids, targets = windows[:, :-1], model.classes[windows[:, 1:]]
+    """One step of gradient descent (Adagrad) on windows of WINDOW + 1 subwords; -1 fills up
+    a shorter one.  Changes the model's weights and ``squares``, the sums of their squared
+    gradients."""
+    ids, filling = np.maximum(windows[:, :-1], 0), windows[:, 1:] < 0
+    targets = model.classes[windows[:, 1:]]
     logs, x, q, k, v, attention, hidden = model.forward(ids)
     d = np.exp(logs)
     np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) - 1, 2)
-    d /= targets.size
+    d[filling] = 0
+    d /= filling.size - filling.sum()
     d_hidden = d @ model.output.T
     d_attention = d_hidden @ v.transpose(0, 2, 1)
     d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True))
@@ -215,8 +219,9 @@ def train(encoded: DataFrame, end: int) -> Attention:
             own, squares = Attention(*weights, *shared.value[7:]), [np.full(w.shape, 1e-6, np.float32) for w in weights]
             seen = used = 0
             for stream in streams(frames):
-                count = (len(stream) - 1) // WINDOW
-                taken = np.arange((nth * WINDOW_STRIDE // ROUNDS - seen) % WINDOW_STRIDE, count, WINDOW_STRIDE)
+                count = -(-(len(stream) - 1) // WINDOW)
+                stream = np.r_[stream, np.full(count * WINDOW + 1 - len(stream), -1)]
+                taken = np.arange((nth - seen) % ROUNDS, count, ROUNDS)
                 seen, used = seen + count, used + len(taken)
                 for at in range(0, len(taken), STEP_WINDOWS):
                     descend(own, stream[taken[at:at + STEP_WINDOWS, None] * WINDOW + np.arange(WINDOW + 1)], squares)

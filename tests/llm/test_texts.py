@@ -147,3 +147,12 @@ def test_more_training_texts_score_held_out_ones_better(spark):
             base = sum(np.log10((words[w] + 1) / (total + len(words) + 1)) for w in [*texts[i].split(), None])
             assert found[i]["base_score"] == pytest.approx(base) and found[i]["train_tokens"] == total
     assert scores[1] > 0.9 * scores[0]
+
+
+def test_training_learns_from_every_subword(spark):
+    end = 3_000
+    order = np.random.default_rng(3).permutation(end).astype(np.uint16)  # each subword stands in one text, once
+    texts = [(bytearray(ids.tobytes()),) for ids in np.array_split(order, 7)]
+    model = language_model.train(spark.createDataFrame(texts, "ids binary"), end)
+    start = language_model.untrained(np.zeros((end + 1, 2 * language_model.NEIGHBOURS)))
+    assert (model.embedding != start.embedding).any(axis=1).all()
