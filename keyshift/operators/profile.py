@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyshift.functions.columns import modulus_partition
+from keyshift.functions.tasks import tasks_for
 from keyshift.operators.sequence import ordered_positions
 
 
@@ -23,7 +24,8 @@ def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
     A null is a value equal to other nulls.  density = 1 / n_distinct, null
     on an empty table.  Exact mode groups by all columns and then derives each
     shorter prefix from the groups of the longer one, so rows are read and
-    shuffled once and every further step has fewer rows.  Approximate
+    shuffled once and every further step has fewer rows.  Each step deals them to as
+    many tasks as the table's rows need.  Approximate
     mode sketches a hash of each prefix tuple (DataSketches HLL, exact while
     small, standard error 1.04 / sqrt(2^lg_config_k) beyond) in one pass.
     """
@@ -37,11 +39,14 @@ def prefix_density(df: DataFrame, columns: Sequence[str], approx: bool = False,
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(tuple_hash, lg_config_k)).alias(f"d{i}"))
         one = df.agg(*aggs)
     else:
-        level = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
+        tasks = tasks_for(df)
+        level = df.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
         known: list[str] = []
         for i in range(len(columns) - 1, -1, -1):
             sums = [F.sum(c).alias(c) for c in ["n_rows", *known]]
             # One row per tuple of i + 1 columns comes in, one per tuple of i goes out.
+            if i > 1:  # a single column may have few values, whose rows are better added up before the shuffle
+                level = level.repartition(tasks, *columns[:i])
             level = level.groupBy(*columns[:i]).agg(F.count(F.lit(1)).alias(f"d{i}"), *sums)
             known.append(f"d{i}")
         one = level.select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ["n_rows", *known]])
