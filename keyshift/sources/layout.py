@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyshift.functions.columns import modulus_partition
+from keyshift.functions.tasks import tasks_for
 
 
 def _writer(df: DataFrame, compression: str | None, mode: str):
@@ -50,7 +51,7 @@ def write_clustered_distinct(df: DataFrame, path: str, keys: Sequence[str],
     to sort.  Returns the table read back from ``path``.
     """
     order = [*keys, *[c for c in df.columns if c not in keys]]
-    distinct = df.repartitionByRange(*order).dropDuplicates()
+    distinct = df.repartitionByRange(tasks_for(df), *order).dropDuplicates()
     _writer(distinct.sortWithinPartitions(*order), compression, mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
