@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyshift.functions.tasks import tasks_for
 from keyshift.operators.relate import attach_batch
 from keyshift.operators.sequence import ordered_positions, with_previous
 
@@ -49,9 +50,9 @@ def fact_key_conflicts(df: DataFrame) -> DataFrame:
     Null batch is its own group and a null value counts as a value.  Output:
     the three keys, n_rows, n_values, min_value, max_value (non-null).
     Two aggregation levels (per value, then per key) instead of a distinct
-    count, so each level combines map-side.
+    count.  Both follow one shuffle by key.
     """
-    per_value = df.groupBy(*FACT_KEYS, "stat_value").agg(F.count(F.lit(1)).alias("_n"))
+    per_value = df.repartition(tasks_for(df), *FACT_KEYS).groupBy(*FACT_KEYS, "stat_value").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_value.groupBy(*FACT_KEYS).agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_values"),
