@@ -132,12 +132,12 @@ def entity_latest_values(facts: DataFrame, log: DataFrame, as_of: datetime | Non
     Latest by date_activated, ties to the higher batch id.  Output:
     key_element_id, stat_id, batch_log_id, date_activated, stat_value,
     n_values (as in :func:`values_per_batch`).  With ``as_of``, the value as
-    it stood then.  Each task drops rows of batches that a later one replaces
-    before the facts are shuffled, once, by entity and statistic.
+    it stood then.  The facts are shuffled once, by entity and statistic.
     """
     pair = ["key_element_id", "stat_id"]
     newest_first = Window.partitionBy(*pair).orderBy(F.desc("date_activated"), F.desc("batch_log_id"))
-    latest = facts.select(*FACT_KEYS, "stat_value").join(activated_batches(log, as_of), "batch_log_id").withColumn(
+    visible = facts.select(*FACT_KEYS, "stat_value").join(activated_batches(log, as_of), "batch_log_id")
+    latest = visible.repartition(tasks_for(facts), *pair).withColumn(
         "_rank", F.rank().over(newest_first)).filter("_rank = 1")
     batch = [*pair, "batch_log_id", "date_activated"]
     return latest.groupBy(*batch, "stat_value").agg(F.count(F.lit(1)).alias("_n")).groupBy(*batch).agg(

@@ -369,3 +369,17 @@ def test_latest_values_shuffle_the_facts_once_after_the_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 3  # the join's two sides, then the facts
     assert "WindowGroupLimit" in plan
+
+
+def test_tasks_share_a_table_by_its_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("keyshift.functions.tasks.TASK_ROWS", 1_000)
+    money = spark.range(40_000).selectExpr("id % 20000 as key_element_id", "id % 5 as stat_id", "id % 2 as batch_log_id",
+                                           "cast(id as decimal(16,2)) as stat_value")
+    log = spark.createDataFrame([(i, datetime(2020, 1, 1)) for i in (0, 1)], "batch_log_id bigint, date_activated timestamp_ntz")
+    for result in (facts.fact_key_conflicts(money), facts.entity_latest_values(money, log)):
+        sizes = [r["count"] for r in result.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 1_000
+    plan = prefix_density(money, ["stat_id", "key_element_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and ", 41)" in plan
+    write_clustered_distinct(money, f"{scratch}/distinct", ["key_element_id"])
+    assert len([f for f in os.listdir(f"{scratch}/distinct") if f.endswith(".parquet")]) > 30
