@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyshift.functions.tasks import tasks_for
 from keyshift.operators.fingerprint import fingerprint_of
 from keyshift.plans.migration import MigrationCheckFailed
 from keyshift.sources.folders import FolderTable
@@ -56,14 +57,16 @@ def publish(runs: DataFrame, deliveries: DataFrame, path: str) -> FolderTable:
 def publication_report(runs: DataFrame, deliveries: DataFrame, published: FolderTable) -> DataFrame:
     """One row per batch that any run names: batch_log_id, n_runs, execution_event_id (the
     winning run), n_published and n_lost (rows that another successful run had delivered and
-    the winning one had not; of repeats, the surplus counts)."""
+    the winning one had not; of repeats, the surplus counts).  Offered and published rows
+    are shuffled together, once."""
     values = [c for c in deliveries.columns if c != RUN]
-    offered = deliveries.join(_successful(runs).select(BATCH, RUN), [BATCH, RUN], "left_semi").groupBy(*values, RUN).agg(
-        F.count(F.lit(1)).alias("offered")).groupBy(*values).agg(F.max("offered").alias("offered"))
-    held = published.read().groupBy(*values).agg(F.count(F.lit(1)).alias("held"))
+    offered = deliveries.join(_successful(runs).select(BATCH, RUN), [BATCH, RUN], "left_semi").select(*values, RUN)
+    held = published.read().select(*values)  # has no run here, which tells it from what runs offered
+    both = offered.unionByName(held, allowMissingColumns=True).repartition(tasks_for(deliveries), *values)
     nothing = F.lit(0).cast("bigint")
-    rows = offered.withColumn("held", nothing).unionByName(held.withColumn("offered", nothing)).groupBy(*values).agg(
-        F.max("offered").alias("offered"), F.max("held").alias("held"))
+    rows = both.groupBy(*values, RUN).agg(F.count(F.lit(1)).alias("n")).groupBy(*values).agg(*[
+        F.coalesce(F.max(F.when(side, F.col("n"))), nothing).alias(name)
+        for name, side in (("offered", F.col(RUN).isNotNull()), ("held", F.col(RUN).isNull()))])
     counts = rows.groupBy(BATCH).agg(F.sum("held").alias("n_published"), F.sum(F.col("offered") - F.col("held")).alias("n_lost"))
     return winning_runs(runs).join(counts, BATCH, "left").select(
         BATCH, "n_runs", RUN, *[F.coalesce(c, nothing).alias(c) for c in ("n_published", "n_lost")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +214,14 @@ def test_drift_ignores_an_amount_added_to_all_values(spark):
         return rows_of(statistic_drift({"bigint": facts}, log))
 
     assert drift(0) == drift(2**62) == [("bigint", 5, dt.date(2024, 1, 1), 199, 199, round(150 / 199, 6), True)]
+
+
+def test_publication_report_shuffles_the_rows_once(spark, scratch):
+    runs = spark.createDataFrame([(1, 7, "succeeded", 1), (2, 7, " Succeeded", 2), (3, 7, "failed", 3), (4, 8, "failed", 1)],
+                                 "execution_event_id bigint, batch_log_id bigint, status string, started_at int")
+    rows = [(7, 1, "a"), (7, 1, "a"), (7, 1, None), (7, 2, "a"), (7, 2, "b"), (7, 3, "c"), (8, 4, "d")]
+    deliveries = spark.createDataFrame(rows, "batch_log_id bigint, execution_event_id bigint, stat_value string")
+    report = publication_report(runs, deliveries, publish(runs, deliveries, f"{scratch}/facts"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*stat_value", plan)) == 1
+    assert sorted(map(tuple, report.collect())) == [(7, 3, 2, 2, 2), (8, 1, None, 0, 0)]
