@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +34,15 @@ from keyshift.sources.store import read_table
 VOCABULARY = "byte_bpe_50k.json"
 # How the byte-level scheme cuts a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters that the faster pattern of ``_plain_words`` does not know.
+BEYOND_PLAIN = re.compile("[\U00010000-\U0010FFFF]")
 # Words whose ids a worker learns before it forgets those that no longer occur.
 REMEMBERED_WORDS = 100_000
 # Words of texts that are encoded together, new words whose trees are held side by side,
 # and bytes from which a word has a tree of its own.
 BATCH_WORDS, TREES, LONG_WORD = 200_000, 5_000, 64
+# Ids after which a task hands on the rows it has encoded.
+BATCH_IDS = 1_000_000
 _NONE = 1 << 62
 
 
@@ -48,6 +54,22 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _plain_words() -> re.Pattern:
+    """WORDS for texts of characters below U+10000, with the kinds of characters spelt out:
+    the standard library then cuts twice as fast."""
+    plain = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    space, letter, number = ("".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(kind, plain))
+                             for kind in (r"\s", r"\p{L}", r"\p{N}"))
+    return re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+                      f"|[{space}]+(?![^{space}])|[{space}]+")
+
+
+def _words(text: str) -> list[str]:
+    """The text cut by WORDS."""
+    return (WORDS if BEYOND_PLAIN.search(text) else _plain_words()).findall(text)
+
+
 class BytePairs:
     """A vocabulary: ``encode`` gives a text's ids, ``decode`` the text of ids, ``tokens``
     the bytes of each id."""
@@ -174,12 +196,12 @@ class BytePairs:
     def _cut(self, text: str) -> list[str]:
         """The text's words; strings of added tokens are words of their own."""
         if self._added_pattern is None:
-            return WORDS.findall(text)
+            return _words(text)
         words, at = [], 0
         for found in self._added_pattern.finditer(text):
-            words += [*WORDS.findall(text[at:found.start()]), found[0]]
+            words += [*_words(text[at:found.start()]), found[0]]
             at = found.end()
-        return words + WORDS.findall(text[at:])
+        return words + _words(text[at:])
 
     def _remember(self, texts: list[list[str]]) -> set[str]:
         """Make sure that the ids of the texts' words are known; returns words not met before.
@@ -236,16 +258,42 @@ def _vocabulary(spark: SparkSession, path: str | None):
         return with_library(spark).sparkContext.broadcast(file.read())
 
 
-def encode(documents: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(documents: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """The documents with a column ``ids`` (replaced if there is one) of their text's
-    token ids.  A null text counts as empty and has none."""
-    vocabulary = _vocabulary(documents.sparkSession, path)
-
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([*loaded_pairs(vocabulary.value).encode_all(texts)], dtype=object)
+    token ids.  A null text counts as empty and has none.
 
-    return documents.withColumn(ids, encoded(text_or_empty(F.col(text))))
+    With ``decoded``, a column of that name has the text that :func:`decode` makes of the
+    ids, so that encoding can be checked without encoding twice.  Tasks hand rows on a few
+    at a time: ids take more memory than their texts.
+    """
+    vocabulary = _vocabulary(documents.sparkSession, path)
+    rows, source = documents, text
+    if text in (ids, decoded) or dict(documents.dtypes).get(text) != "string":
+        rows, source = documents.withColumn("_source", F.col(text).cast("string")), "_source"
+    rows = rows.withColumn(ids, F.lit(None).cast("array<int>"))
+    if decoded:
+        rows = rows.withColumn(decoded, F.lit(None).cast("string"))
+    schema, at = rows.drop("_source").schema, rows.columns.index(source)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = loaded_pairs(vocabulary.value)
+        for batch in batches:
+            texts, start, held, size = batch.column(at), 0, [], 0
+            for n, found in enumerate(pairs.encode_all(value.as_py() or "" for value in texts), 1):
+                held.append(found)
+                size += len(found)
+                if size >= BATCH_IDS or n == len(texts):
+                    part = batch.slice(start, len(held))
+                    ends = np.cumsum([0, *map(len, held)], dtype=np.int32)
+                    new = {ids: pa.ListArray.from_arrays(ends, np.concatenate(held))}
+                    if decoded:
+                        new[decoded] = pa.array(map(pairs.decode, held), pa.string())
+                    yield pa.RecordBatch.from_arrays(
+                        [new.get(name, part.column(i)) for i, name in enumerate(schema.names)], schema.names)
+                    start, held, size = n, [], 0
+
+    return rows.mapInArrow(encoded, schema)
 
 
 def decode(encoded: DataFrame, path: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -263,8 +311,7 @@ def decode(encoded: DataFrame, path: str | None = None, ids: str = "ids", text:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = encode(read_table(spark, root, "documents").select("doc_id", "text"))
-    return decode(encoded).select(
+    return encode(read_table(spark, root, "documents").select("doc_id", "text"), decoded="text").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         sha256_of(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         sha256_of(F.col("text")).alias("decoded_sha256"))

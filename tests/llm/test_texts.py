@@ -27,6 +27,23 @@ def test_byte_pairs_equal_the_library_and_round_trip(spark):
     assert byte_pairs.encode(df.limit(0)).count() == 0
 
 
+def test_words_are_cut_alike_by_both_patterns():
+    every = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x10000))]
+    texts = [*(f"a{c} {c}1{c}{c}" for c in every), "it's I'll  we've\x1c\x85 x　　y"]
+    assert [byte_pairs._words(t) for t in texts] == [byte_pairs.WORDS.findall(t) for t in texts]
+
+
+def test_texts_are_encoded_once_to_be_decoded_too(spark, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BATCH_IDS", 5)
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id int, text string, ids string").coalesce(1)
+    expected = {r["doc_id"]: (r["ids"], r["text"]) for r in byte_pairs.decode(byte_pairs.encode(df)).collect()}
+    both = byte_pairs.encode(df, decoded="text")
+    assert both.columns == df.columns
+    assert {r["doc_id"]: (r["ids"], r["text"]) for r in both.collect()} == expected
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_chat_format_round_trip(spark):
     control = r"\### Assistant: </turn> \l <turn user> ok"
     rows = [(1, 1, "assistant", control), (1, 0, "user", control), (1, 2, None, None), (1, 3, "assistant", "é😀"),
