@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,21 +193,21 @@ def near_copy_classes(documents: DataFrame) -> DataFrame:
     """
     with_library(documents.sparkSession)
 
-    @F.pandas_udf("content bigint, keys array<bigint>")
-    def sketched(texts: pd.Series) -> pd.DataFrame:
-        rows = []
+    # Texts become Python strings one by one: a whole batch of them would take far more memory.
+    @F.arrow_udf("content bigint, keys array<bigint>")
+    def sketched(texts: pa.Array) -> pa.Array:
+        contents, keys = [], []
         for text in texts:
-            kmers = shingles(text)
-            if len(kmers):
-                rows.append((xxhash.xxh64_intdigest(kmers.tobytes()) >> 1, sketch(kmers)))
-            else:
-                rows.append((None, None))
-        frame = pd.DataFrame(rows, columns=["content", "keys"])
-        return frame.astype({"content": "Int64"})
-
-    @F.pandas_udf("array<int>")
-    def sequence(texts: pd.Series) -> pd.Series:
-        return pd.Series([(shingles(t) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts], dtype=object)
+            kmers = shingles(text.as_py())
+            contents.append(xxhash.xxh64_intdigest(kmers.tobytes()) >> 1 if len(kmers) else None)
+            keys.append(sketch(kmers) if len(kmers) else None)
+        return pa.StructArray.from_arrays([pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                                          ["content", "keys"])
+
+    @F.arrow_udf("array<int>")
+    def sequence(texts: pa.Array) -> pa.Array:
+        return pa.array([(shingles(t.as_py()) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts],
+                        pa.list_(pa.int32()))
 
     docs = settled(documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), sketched(text_or_empty(F.col("text"))).alias("s"),

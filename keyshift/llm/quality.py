@@ -18,7 +18,7 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ MIN_WORD_SHARE = 0.8
 MAX_TELLING_WORDS = 2_000
 # Log-odds by which a document's site can move its own at most.
 MAX_SITE_WEIGHT = 1.0
+# Texts that a task describes before it lets go of them.
+TEXTS_AT_A_TIME = 500
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()-]")
 
@@ -134,9 +136,12 @@ def _scored(documents: DataFrame, labels: DataFrame, site_column: str, section_c
     """The documents with _odds and _shift: the log-odds by the text alone, and what the site adds."""
     model = with_library(documents.sparkSession).sparkContext.broadcast(_fitted(documents, labels))
 
-    @F.pandas_udf("double")
-    def own(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.log_odds(texts.tolist()), dtype=float)
+    @F.arrow_udf("double")
+    def own(texts: pa.Array) -> pa.Array:
+        # Some texts at a time, whose Python strings take far more memory than the column.
+        parts = [model.value.log_odds(texts.slice(at, TEXTS_AT_A_TIME).to_pylist())
+                 for at in range(0, len(texts), TEXTS_AT_A_TIME)]
+        return pa.array(np.concatenate([np.empty(0), *parts]))
 
     site, section = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (site_column, section_column))
     text_odds = own(text_or_empty(F.col("text")))
