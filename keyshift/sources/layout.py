@@ -70,7 +70,9 @@ def write_covering(df: DataFrame, path: str, keys: Sequence[str], include: Seque
     cols = [*keys, *[c for c in include if c not in keys]]
     if partition_by and partition_by not in cols:
         cols.append(partition_by)
-    sorted_df = _range_sorted(df.select(*cols), list(keys), cols if spread else ())
+    order = [*keys, *[c for c in cols if spread and c not in keys]]
+    # Ranges cut by their compressed size could hold thirty times as much in memory.
+    sorted_df = df.select(*cols).repartitionByRange(tasks_for(df), *order).sortWithinPartitions(*order)
     w = _writer(sorted_df, compression, mode)
     if partition_by:
         w = w.partitionBy(partition_by)

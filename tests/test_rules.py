@@ -197,6 +197,12 @@ def test_covering_files_share_no_key_unless_spread(spark, scratch, spread):
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:])) != spread
 
 
+def test_covering_copy_is_cut_by_its_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr("keyshift.functions.tasks.TASK_ROWS", 100)
+    write_covering(spark.range(2_000), f"{scratch}/many", ["id"])
+    assert len(glob.glob(f"{scratch}/many/*.parquet")) > 15
+
+
 def test_modulus_layout_recomputes_partition_and_prunes_lookups(spark, scratch):
     path = os.path.join(scratch, "modulus")
     back = write_modulus_partitioned(_facts(spark), path, n=256)
