@@ -175,8 +175,9 @@ def judged(documents: DataFrame, labels: DataFrame, site_column: str = "source",
 
 def drop_rejected(documents: DataFrame, labels: DataFrame, site_column: str = "source", section_column: str = "lang") -> DataFrame:
     """The documents that :func:`judged` doesn't reject, with all their own columns."""
-    return _scored(documents, labels, site_column, section_column).filter(
-        F.col("_odds") + F.col("_shift") <= 0).select(*documents.columns)
+    # A plain comparison would make Spark drop null odds before the join, and judge each text twice for it.
+    odds = F.coalesce(F.col("_odds") + F.col("_shift"), F.lit(float("inf")))
+    return _scored(documents, labels, site_column, section_column).filter(odds <= 0).select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,7 @@ def test_quality_on_held_out_documents(spark):
     assert kept.columns == docs.columns and {r["rejected"] for r in kept.collect()} == {1}  # the caller's own column
     by_path = docs.withColumnsRenamed({"source": "host", "lang": "path"})
     assert {r["doc_id"]: r["rejected"] for r in quality.judged(by_path, labels, "host", "path").collect()} == got
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1  # each text is judged once
 
 
 def test_scores_count_words_and_every_subword_once(spark):
