@@ -31,13 +31,15 @@ from keyshift.llm.byte_pairs import VOCABULARY, loaded_pairs
 from keyshift.llm.common import settled, text_or_empty, with_library
 from keyshift.sources.store import read_table
 
+# Subwords a window holds, and how many of them are context already scored.
+WINDOW, OVERLAP = 32, 8
 # Each round of training takes every third window, other ones each time.
 ROUNDS = 3
 STEP_WINDOWS, STEP_SIZE = 16, 0.1
 # Subwords that one training task reads, so that tasks return less than they read.
 TASK_SUBWORDS = 8_000_000
-# Subwords a window holds, and how many of them are context already scored.
-WINDOW, OVERLAP = 32, 8
+# Subwords that a training task unpacks at a time: whole steps of each round.
+PART_SUBWORDS = 512 * WINDOW * ROUNDS * STEP_WINDOWS
 WIDTH, CLASSES = 16, 32
 # Subwords are told apart by how often neighbours of so many kinds stand on each side.
 NEIGHBOURS = 16
@@ -202,9 +204,12 @@ def train(encoded: DataFrame, end: int) -> Attention:
     texts = encoded.select("ids").coalesce(1 + size // kind.itemsize // TASK_SUBWORDS)
 
     def streams(frames: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        """The texts' subwords in parts; each starts with the last subword of the one before."""
         bound = np.array([end], kind).tobytes()
         for frame in frames:
-            yield np.frombuffer(bound + b"".join(ids + bound for ids in frame["ids"]), kind).astype(np.int64)
+            stream = np.frombuffer(b"".join([bound, *(part for ids in frame["ids"] for part in (ids, bound))]), kind)
+            for at in range(0, len(stream) - 1, PART_SUBWORDS):
+                yield stream[at:at + PART_SUBWORDS + 1].astype(np.int64)
 
     def neighbours(frames: Iterator[pd.DataFrame]) -> np.ndarray:
         return sum((_neighbours(stream, end + 1) for stream in streams(frames)), np.zeros((end + 1) * 2 * NEIGHBOURS))

@@ -167,6 +167,21 @@ def test_more_training_texts_score_held_out_ones_better(spark):
     assert scores[1] > 0.9 * scores[0]
 
 
+def test_training_unpacks_texts_in_parts(spark, monkeypatch):
+    end, part = 50, language_model.WINDOW * language_model.ROUNDS * language_model.STEP_WINDOWS
+    ids = np.random.default_rng(4).integers(0, end, 3 * part + 100).astype(np.uint8)
+    texts = spark.createDataFrame([(bytearray(t.tobytes()),) for t in np.array_split(ids, 3)], "ids binary").coalesce(1)
+    whole, count = language_model.train(texts, end), language_model._neighbours
+
+    def count_part(stream, subwords):
+        assert len(stream) <= part + 1
+        return count(stream, subwords)
+
+    monkeypatch.setattr(language_model, "PART_SUBWORDS", part)
+    monkeypatch.setattr(language_model, "_neighbours", count_part)
+    assert all((a == b).all() for a, b in zip(whole, language_model.train(texts, end)))
+
+
 def test_training_learns_from_every_subword(spark):
     end = 3_000
     order = np.random.default_rng(3).permutation(end).astype(np.uint16)  # each subword stands in one text, once
