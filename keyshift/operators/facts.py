@@ -262,14 +262,15 @@ def with_state(facts: DataFrame, log: DataFrame, state: str = "state") -> DataFr
     other row.  The latest batch per entity and statistic comes from an aggregation that
     combines on every task, and is then joined back, so that a frequent pair can be split.
     """
-    pair = ["key_element_id", "stat_id"]
+    # Null equals null.  Grouped by the very keys of the join, the latest batches need no second shuffle.
+    keys = {f"_{c}_{part}": key for c in ("key_element_id", "stat_id")
+            for part, key in (("value", F.coalesce(c, F.lit(0))), ("null", F.col(c).isNull()))}
     known = attach_batch(facts, log.select("batch_log_id", "date_activated", F.lit(True).alias("_known")),
                          ["date_activated", "_known"])
     order = F.struct("date_activated", "batch_log_id")
-    latest = known.filter("date_activated is not null").groupBy(*[F.col(c).alias(f"_{c}") for c in pair]).agg(
-        F.max(order).alias("_latest"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair]
-    return known.join(latest, same[0] & same[1], "left").select(
+    latest = facts.select(*FACT_KEYS).join(activated_batches(log), "batch_log_id").groupBy(
+        *[key.alias(name) for name, key in keys.items()]).agg(F.max(order).alias("_latest"))
+    return known.join(latest, [key == F.col(name) for name, key in keys.items()], "left").select(
         *facts.columns,
         F.when(F.col("_known").isNull(), "unattributed").when(F.col("date_activated").isNull(), "pending")
         .when(order == F.col("_latest"), "current").otherwise("superseded").alias(state))

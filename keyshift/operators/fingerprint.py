@@ -39,8 +39,8 @@ def fingerprint_of(df: DataFrame) -> list[int]:
 
 
 def added(*fingerprints: list[int]) -> list[int]:
-    """The fingerprint of tables put together."""
-    return [sum(values) for values in zip(*fingerprints)]
+    """The fingerprint of tables put together, or of an empty table if there are none."""
+    return [sum(values) for values in zip([0] * (1 + 2 * len(_PARTS)), *fingerprints)]
 
 
 def differing_buckets(before: DataFrame, after: DataFrame, buckets: int) -> list[int]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyshift.operators.facts import STATES, with_state
-from keyshift.operators.fingerprint import fingerprint_of
+from keyshift.operators.fingerprint import added, fingerprint, fingerprint_of
 from keyshift.plans.migration import MigrationCheckFailed, each_table
 
 ARCHIVED = ["superseded"]
@@ -35,11 +35,15 @@ def archive_superseded(spark: SparkSession, facts: Mapping[str, DataFrame], log:
         source, path = facts[table], f"{out}/{table}"
         with_state(source, log).write.partitionBy("state").parquet(path)
         written = read_states(spark, path, source.schema, STATES)
-        if fingerprint_of(written.select(*source.columns)) != fingerprint_of(source):
+        # Both the proof and the report come from one scan of what was written.  The entity is
+        # wrapped so that a null one counts as well.
+        states = written.groupBy("state").agg(
+            fingerprint(written.select(*source.columns)).alias("print"),
+            F.count_distinct(F.struct("key_element_id")).alias("n_entities")).collect()
+        if added(*(r["print"] for r in states)) != fingerprint_of(source):
             raise MigrationCheckFailed(f"{table}: live table and archive differ from the source")
-        counts = written.groupBy("state", "key_element_id").agg(F.count(F.lit(1)).alias("n")).groupBy("state").agg(
-            F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_entities"))
-        found = {r["state"]: (r["n_rows"], r["n_entities"]) for r in counts.collect()}
+        # A fingerprint starts with the number of rows.
+        found = {r["state"]: (r["print"][0], r["n_entities"]) for r in states}
         return [(table, state, *found.get(state, (0, 0))) for state in STATES]
 
     rows = [row for report in each_table(one, facts).values() for row in report]

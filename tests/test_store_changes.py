@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyshift.operators.facts import current_value_changes, statistic_drift, with_state
+from keyshift.operators.fingerprint import fingerprint_of
 from keyshift.plans import archive, batch_ids
 from keyshift.plans.catalog import BatchLink, Dependent
 from keyshift.plans.dependents import widen_with_dependents
@@ -126,6 +127,28 @@ def test_the_live_table_has_nothing_to_archive(spark, scratch):
     assert with_state(facts.limit(0), log).count() == 0
 
 
+def test_states_come_from_one_shuffle_to_each_side_of_the_join(spark):
+    log = F.broadcast(_log(spark, (1, 1), (2, 3), (3, None)))
+    facts = spark.createDataFrame([(0, e, s, 5, b) for e, s in ((1, 100), (None, 100), (None, None)) for b in (1, 2, 2, 3)], FACTS)
+    states = with_state(facts, log)
+    assert rows_of(states.groupBy("key_element_id", "stat_id", "state").count()) == sorted(
+        [(e, s, state, n) for e, s in ((1, 100), (None, 100), (None, None))
+         for state, n in (("current", 2), ("pending", 1), ("superseded", 1))], key=str)
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_archive_reads_what_it_wrote_once(spark, scratch, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(archive, "fingerprint_of", lambda df: scanned.append(df.columns) or fingerprint_of(df))
+    facts = spark.createDataFrame([(0, e, 100, 5, 1) for e in (1, None, None)], FACTS)
+    report = archive.archive_superseded(spark, {"facts": facts, "none": facts.limit(0)}, _log(spark, (1, 1)), scratch)
+    assert rows_of(report.filter("n_rows > 0")) == [("facts", "current", 3, 2)]
+    assert report.count() == 8
+    # Only the sources are scanned for their fingerprint alone.
+    assert len(scanned) == 2
+
+
 def test_erasing_touches_only_the_entities_folders(spark, scratch):
     facts = spark.createDataFrame([(9, k, 100, k, 1) for k in (1, 1, 2, 257, 513, -1, 255)], FACTS)
     log, ids = _log(spark, (1, 1)), spark.createDataFrame([(1,), (-1,), (4,), (None,)], "id bigint")
