statistic_drift: share a statistic's values among tasks

Symptom: Tasks sorted all values of their statistics at once, twice over and each with its list of cuts, and spilled on large tables.
Evidence: On 7.6M facts (0.07 GB) the largest task held 403 MB and an executor 1,957 MB; that stage took most of the time. Nothing spilled at this size.
Fix: Values get their range before they are doubled, and ranges are dealt to tasks by the number of facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2107 -> 1586 s, shuffle 5.99 -> 4.48 GB, spill 0.73 -> 0.00 GB, read 1.32 -> 0.99 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 1460 -> 487 MB; at 6 GB of input CPU 10223 -> 7528 s, shuffle 39.23 -> 28.16 GB, spill 11.99 -> 6.95 GB, read 2.06 -> 2.03 GB, longest task 108 -> 50 s, peak JVM execution memory of a task 1914 -> 1311 MB; with hot keys, at 1 GB of input CPU 2154 -> 1408 s, shuffle 5.54 -> 4.14 GB, spill 0.69 -> 0.00 GB, read 1.31 -> 0.98 GB, longest task 77 -> 23 s, peak JVM execution memory of a task 1478 -> 487 MB.

@@ -363,17 +363,22 @@ def _drift(facts: DataFrame, log: DataFrame) -> DataFrame:
     known = facts.select("stat_id", "stat_value", "batch_log_id").filter(value.isNotNull() & F.col("batch_log_id").isNotNull())
     counts = attach_batch(known, log, ["batch_start_date"]).filter("batch_start_date is not null").groupBy(
         "stat_id", F.trunc("batch_start_date", "quarter").alias("quarter"), "stat_value").agg(F.count(F.lit(1)).alias("n"))
-    following = F.add_months("quarter", 3)
-    sizes = counts.groupBy(*pair).agg(F.sum("n").alias("n_values"))
-    pairs = sizes.join(sizes.select("stat_id", following.alias("quarter"), F.col("n_values").alias("n_prev")), pair)
-    # A statistic's values are cut into ranges, so that one with most values is shared by many
-    # tasks.  Where the cuts lie doesn't change the result.
+    # One row per statistic and quarter: how many values it and its neighbours have, and where
+    # the statistic's values are cut into ranges.  Where the cuts lie doesn't change the result.
+    by_quarter = Window.partitionBy("stat_id").orderBy(F.year("quarter") * 4 + F.quarter("quarter"))
+    near = {name: F.sum("size").over(by_quarter.rangeBetween(step, step)) for name, step in (("earlier", -1), ("later", 1))}
     cuts = counts.groupBy("stat_id").agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 1_000).alias("cuts"))
+    sizes = counts.groupBy(*pair).agg(F.sum("n").alias("size")).withColumns(near).join(cuts, "stat_id")
+    # Ranges are dealt to tasks by their number of rows, so that a statistic with most values is
+    # shared by many tasks.  Rows are doubled, once for their quarter and once for the next, only then.
+    dealt = counts.join(sizes.hint("shuffle_hash"), pair).withColumn(
+        "range", F.size(F.filter("cuts", lambda cut: cut < value))).drop("cuts").repartition(tasks_for(facts), "stat_id", "range")
     zero = F.lit(0).cast("bigint")
-    sides = F.array(F.struct(F.col("quarter"), F.col("n").alias("now"), zero.alias("before")),
-                    F.struct(following.alias("quarter"), zero.alias("now"), F.col("n").alias("before")))
-    rows = counts.select("stat_id", "stat_value", F.inline(sides)).join(pairs, pair).join(cuts, "stat_id").withColumn(
-        "range", F.size(F.filter("cuts", lambda cut: cut < value)))
+    sides = F.array(
+        F.struct("quarter", F.col("n").alias("now"), zero.alias("before"), F.col("size").alias("n_values"), F.col("earlier").alias("n_prev")),
+        F.struct(F.add_months("quarter", 3).alias("quarter"), zero.alias("now"), F.col("n").alias("before"),
+                 F.col("later").alias("n_values"), F.col("size").alias("n_prev")))
+    rows = dealt.select("stat_id", "stat_value", "range", F.inline(sides)).filter("n_values is not null and n_prev is not null")
 
     def gap(window: Window) -> Column:
         now, before = (F.coalesce(F.sum(side).over(window), F.lit(0)) for side in ("now", "before"))

@@ -239,6 +239,20 @@ def test_drift_ignores_an_amount_added_to_all_values(spark):
     assert drift(0) == drift(2**62) == [("bigint", 5, dt.date(2024, 1, 1), 199, 199, round(150 / 199, 6), True)]
 
 
+def test_drift_of_a_frequent_statistic_is_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr("keyshift.functions.tasks.TASK_ROWS", 20)
+    # The quarters of 2023 but the third, and values that repeat within and across them.
+    log = spark.createDataFrame([(b, dt.datetime(2023, month, 5)) for b, month in ((1, 1), (2, 5), (3, 11))],
+                                "batch_log_id bigint, batch_start_date timestamp_ntz")
+    rows = [(0, i, s, None if i % 50 == 0 else i * b % 37, b) for s in (5, None) for b in (1, 2, 3) for i in range(100 * b)]
+    drift = statistic_drift({"int": spark.createDataFrame(rows, FACTS)}, log)
+    before, now = ([r[3] for r in rows if r[2] == 5 and r[4] == b and r[3] is not None] for b in (1, 2))
+    distance = max(abs(sum(v <= x for v in now) / len(now) - sum(v <= x for v in before) / len(before)) for x in range(37))
+    assert rows_of(drift.drop("shifted")) == [("int", 5, dt.date(2023, 4, 1), len(before), len(now), round(distance, 6))]
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(stat_id#\d+, range#\d+, 61\)", plan)
+
+
 def test_publication_report_shuffles_the_rows_once(spark, scratch):
     runs = spark.createDataFrame([(1, 7, "succeeded", 1), (2, 7, " Succeeded", 2), (3, 7, "failed", 3), (4, 8, "failed", 1)],
                                  "execution_event_id bigint, batch_log_id bigint, status string, started_at int")
