@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyshift.functions.columns import modulus_partition
-from keyshift.operators.fingerprint import fingerprint, fingerprint_of
+from keyshift.operators.fingerprint import added, fingerprint, fingerprint_of
 from keyshift.plans.migration import MigrationCheckFailed, each_table
 from keyshift.sources.folders import FolderTable
 
 
-def differing_folders(store: FolderTable, copy: FolderTable) -> list[int]:
-    """The folders that hold different rows, repeats included.  Each side is scanned once and
-    only fingerprints, one per folder, are compared."""
+def differing_folders(store: FolderTable, copy: FolderTable) -> dict[int, list[int]]:
+    """The folders that hold different rows, repeats included, each with the fingerprint that it
+    has in the store.  Each side is scanned once and only fingerprints, one per folder, are
+    compared."""
     def prints(table: FolderTable) -> dict[int, list[int]]:
         rows = table.read()
         folder = modulus_partition(F.col(table.key), table.n).alias("folder")
         return {row["folder"]: row["print"] for row in rows.groupBy(folder).agg(fingerprint(rows).alias("print")).collect()}
 
     ours, theirs = prints(store), prints(copy)
-    return sorted(f for f in ours.keys() | theirs.keys() if ours.get(f) != theirs.get(f))
+    return {f: ours.get(f, added()) for f in sorted(ours.keys() | theirs.keys()) if ours.get(f) != theirs.get(f)}
 
 
 def surplus_rows(store: FolderTable, copy: FolderTable, folders: list[int]) -> DataFrame:
@@ -47,10 +48,11 @@ def repair_replica(stores: Mapping[str, FolderTable], copies: Mapping[str, Folde
     """
     def repair(name: str) -> DataFrame:
         store, copy = stores[name], copies[name]
-        folders = differing_folders(store, copy)
+        differing = differing_folders(store, copy)
+        folders = list(differing)
         if folders:
             def check(written: DataFrame) -> None:
-                if fingerprint_of(written) != fingerprint_of(store.read(folders)):
+                if fingerprint_of(written) != added(*differing.values()):
                     raise MigrationCheckFailed(f"{copy.path}: folders {folders} differ from {store.path} after the repair")
 
             copy.replace(folders, store.read(folders), check)

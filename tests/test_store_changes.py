@@ -207,6 +207,17 @@ def test_repair_rewrites_only_folders_that_differ(spark, scratch):
     assert FolderTable(spark, copy.path).version == repaired.version
 
 
+def test_repair_reads_the_stores_folders_to_copy_and_to_report_them_only(spark, scratch, monkeypatch):
+    store = FolderTable.create(spark.createDataFrame([(0, k, 1, 5, 9) for k in (1, 1, 2, 3)], FACTS), f"{scratch}/store", n=16)
+    copy = FolderTable.create(spark.createDataFrame([(0, k, 1, 5, 9) for k in (1, 2, 4)], FACTS), f"{scratch}/copy", n=16)
+    read, plain = [], FolderTable.read
+    monkeypatch.setattr(FolderTable, "read", lambda table, folders=None: read.append((table.path, folders)) or plain(table, folders))
+    found = repair_replica({"facts": store}, {"facts": copy})
+    assert [folders for path, folders in read if path == store.path] == [None, [1, 3, 4], [1, 3, 4]]
+    assert rows_of(found) == [("facts", 1, 2, 1, 1, 0), ("facts", 3, 1, 0, 1, 0), ("facts", 4, 0, 1, 0, 1)]
+    assert rows_of(plain(FolderTable(spark, copy.path))) == rows_of(plain(store))
+
+
 def test_later_successful_run_replaces_what_its_batch_had_published(spark, scratch):
     def runs(*rows):
         return spark.createDataFrame([(i, b, s, _day(d)) for i, b, s, d in rows],
